@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 from centinela.functions import expressions as X
 from centinela.operators import dimensions as D
+from centinela.operators import ordering as O
 from centinela.operators import quality as Q
 from centinela.operators.staging import Augmentation, check_stride, stage_fact
 from centinela.sources import warehouse_store as store
@@ -265,3 +266,71 @@ def compare_with(candidate: store.Warehouse, reference: store.Warehouse) -> Data
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def _new_members(candidates: DataFrame, existing: DataFrame, natural: str, key: str,
+                 order: list[str]) -> DataFrame:
+    """Dimension rows whose natural key is not yet present, keyed above the current maximum."""
+    fresh = candidates.drop(key).join(existing.select(natural), natural, "left_anti")
+    top = existing.agg(F.coalesce(F.max(key), F.lit(0)).alias("m")).first()["m"]
+    keyed = O.assign_surrogate_keys(fresh, order, key)
+    return keyed.withColumn(key, F.col(key) + F.lit(int(top))).select(*existing.columns)
+
+
+def merge_warehouse_batch(spark: SparkSession, src: dict[str, DataFrame], root: str,
+                          aug: Augmentation = Augmentation(),
+                          progress: Callable[[str], None] | None = None) -> str:
+    """Merges a later batch of transactions into the current version and publishes the result.
+
+    Unseen customers, merchants and timestamps get keys above the current
+    maxima; existing rows and keys are untouched. The new version reuses every
+    previous part and adds one part per table holding only the batch's rows,
+    so nothing already loaded is rewritten. Validation runs before publishing.
+    """
+    note = progress or (lambda _step: None)
+    current = store.read_version(spark, root)
+    check_stride(src["records"], aug)
+    version = store.new_version_id()
+
+    new_customers = _new_members(
+        D.type_customers(D.customer_rows(src).drop("customerid")).withColumn("cliente_key",
+                                                                             F.lit(None)),
+        current.dim_clientes, "customer_id", "cliente_key", ["customer_id"])
+    new_merchants = _new_members(
+        D.build_merchant_dimension(src), current.dim_comercios, "merchant_id", "comercio_key",
+        ["merchant_id"])
+    times = D.calendar_parts(D.staged_timestamps(src, aug)).withColumn("tiempo_key", F.lit(None))
+    new_times = _new_members(times, current.dim_tiempo, "fecha_completa", "tiempo_key",
+                             ["fecha_completa"])
+    for name, df in (("dim_clientes", new_customers), ("dim_comercios", new_merchants),
+                     ("dim_tiempo", new_times)):
+        store.write_table(df, root, version, name)
+        note(f"wrote {name}")
+
+    base = root.rstrip("/")
+    merged = {name: current_df.unionByName(spark.read.schema(store.WAREHOUSE_TABLES[name])
+                                           .parquet(f"{base}/v={version}/{name}"))
+              for name, current_df in (("dim_clientes", current.dim_clientes),
+                                       ("dim_comercios", current.dim_comercios),
+                                       ("dim_tiempo", current.dim_tiempo))}
+    resolved = resolve_keys(stage_fact(src, aug), merged["dim_clientes"], merged["dim_comercios"],
+                            merged["dim_tiempo"]).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        top = current.fact_transacciones.agg(
+            F.coalesce(F.max("transaccion_key"), F.lit(0)).alias("m")).first()["m"]
+        fact = fact_rows(resolved).withColumn(
+            "transaccion_key", F.col("transaccion_key") + F.lit(int(top)))
+        store.write_table(fact, root, version, "fact_transacciones")
+        store.write_table(reject_rows(resolved), root, version, store.REJECTS_TABLE)
+        note("wrote fact_transacciones")
+    finally:
+        resolved.unpersist()
+
+    parts = {name: list(current.parts.get(name, [])) + [f"v={version}/{name}"]
+             for name in [*store.WAREHOUSE_TABLES, store.REJECTS_TABLE]}
+    candidate = store.read_parts(spark, root, parts, version)
+    Q.assert_valid(Q.validation_summary(candidate.tables()))
+    note("validated")
+    store.publish(spark, root, version, current.version, parts)
+    note("published")
+    return version

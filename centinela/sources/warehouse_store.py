@@ -10,12 +10,18 @@ Layout::
 
     <root>/v=<version>/dim_clientes/  dim_comercios/  dim_tiempo/
                        fact_transacciones/  rechazos/
-    <root>/_versions/   (JSON rows: version, published_at, parent)
+    <root>/_versions/   (JSON rows: version, published_at, parent, parts)
+
+A version lists the folders ("parts") that make up each table, relative to the
+root. A full load writes one part per table; an incremental merge publishes a
+version that reuses the previous parts and adds one new part per table, so an
+append never rewrites old rows.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+import json
 import uuid
 from dataclasses import dataclass, field
 
@@ -32,6 +38,7 @@ _LOG_SCHEMA = T.StructType([
     T.StructField("version", T.StringType(), False),
     T.StructField("published_at", T.StringType(), False),
     T.StructField("parent", T.StringType(), True),
+    T.StructField("parts", T.StringType(), True),
 ])
 
 
@@ -45,7 +52,7 @@ class Warehouse:
     fact_transacciones: DataFrame
     rechazos: DataFrame | None = None
     version: str | None = None
-    extra: dict = field(default_factory=dict)
+    parts: dict = field(default_factory=dict)
 
     def tables(self) -> dict[str, DataFrame]:
         return {"dim_clientes": self.dim_clientes, "dim_comercios": self.dim_comercios,
@@ -71,21 +78,39 @@ def write_table(df: DataFrame, root: str, version: str, table: str) -> None:
     df.write.mode("errorifexists").parquet(table_path(root, version, table))
 
 
-def publish(spark: SparkSession, root: str, version: str, parent: str | None = None) -> None:
+def own_parts(version: str, tables: list[str]) -> dict[str, list[str]]:
+    return {t: [f"v={version}/{t}"] for t in tables}
+
+
+def publish(spark: SparkSession, root: str, version: str, parent: str | None = None,
+            parts: dict[str, list[str]] | None = None) -> None:
     """Makes a fully written version current by appending it to the version log."""
-    row = [(version, _dt.datetime.now(_dt.timezone.utc).isoformat(), parent)]
+    parts = parts or own_parts(version, [*WAREHOUSE_TABLES, REJECTS_TABLE])
+    row = [(version, _dt.datetime.now(_dt.timezone.utc).isoformat(), parent, json.dumps(parts))]
     spark.createDataFrame(row, _LOG_SCHEMA).coalesce(1).write.mode("append").json(
         f"{root.rstrip('/')}/{VERSION_LOG}")
 
 
-def published_versions(spark: SparkSession, root: str) -> list[str]:
+def _log(spark: SparkSession, root: str) -> list:
     try:
         log = spark.read.schema(_LOG_SCHEMA).json(f"{root.rstrip('/')}/{VERSION_LOG}")
-        return sorted(r["version"] for r in log.select("version").collect())
+        return log.collect()
     except AnalysisException:
         return []
 
 
+def published_versions(spark: SparkSession, root: str) -> list[str]:
+    return sorted(r["version"] for r in _log(spark, root))
+
+
+def version_parts(spark: SparkSession, root: str, version: str) -> dict[str, list[str]]:
+    for r in _log(spark, root):
+        if r["version"] == version:
+            return json.loads(r["parts"]) if r["parts"] else own_parts(
+                version, [*WAREHOUSE_TABLES, REJECTS_TABLE])
+    return own_parts(version, [*WAREHOUSE_TABLES, REJECTS_TABLE])
+
+
 def current_version(spark: SparkSession, root: str) -> str | None:
     versions = published_versions(spark, root)
     return versions[-1] if versions else None
@@ -100,13 +125,21 @@ def read_version(spark: SparkSession, root: str, version: str | None = None) ->
     version = version or current_version(spark, root)
     if version is None:
         raise FileNotFoundError(f"no published warehouse version under {root}")
-    tables = {name: spark.read.schema(schema).parquet(table_path(root, version, name))
+    return read_parts(spark, root, version_parts(spark, root, version), version)
+
+
+def read_parts(spark: SparkSession, root: str, parts: dict[str, list[str]],
+               version: str | None = None) -> Warehouse:
+    """The tables made of the given part folders (relative to ``root``)."""
+    base = root.rstrip("/")
+    tables = {name: spark.read.schema(schema).parquet(*[f"{base}/{p}" for p in parts[name]])
               for name, schema in WAREHOUSE_TABLES.items()}
     try:
-        rejects = spark.read.schema(REJECTS).parquet(table_path(root, version, REJECTS_TABLE))
+        rejects = spark.read.schema(REJECTS).parquet(
+            *[f"{base}/{p}" for p in parts.get(REJECTS_TABLE, [])])
     except AnalysisException:
         rejects = None
-    return Warehouse(rechazos=rejects, version=version, **tables)
+    return Warehouse(rechazos=rejects, version=version, parts=parts, **tables)
 
 
 def empty_tables(spark: SparkSession) -> dict[str, DataFrame]:
@@ -120,9 +153,11 @@ def write_version(spark: SparkSession, root: str, tables: dict[str, DataFrame],
     version = new_version_id()
     for name, df in tables.items():
         write_table(df, root, version, name)
+    names = list(tables)
     if rejects is not None:
         write_table(rejects, root, version, REJECTS_TABLE)
-    publish(spark, root, version, parent)
+        names.append(REJECTS_TABLE)
+    publish(spark, root, version, parent, own_parts(version, names))
     return version
 
 
