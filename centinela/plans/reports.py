@@ -119,7 +119,9 @@ def purchase_velocity(wh: Warehouse, limit: int = 100) -> DataFrame:
     rows = purchases(wh, ("nombre_comercio",)).select(
         "transaction_id", "customer_id", "nombre_comercio", "fecha_completa", "monto")
     first = rows.orderBy(*order).limit(limit)
-    return _with_gap(first).select(*GAP_COLUMNS).orderBy(*order)
+    # Identical purchases tie on the order; the earlier of them has the earlier previous time.
+    return _with_gap(first).select(*GAP_COLUMNS).orderBy(
+        *order, F.col("fecha_transaccion_anterior").asc_nulls_first())
 
 
 def merchant_groups(wh: Warehouse) -> DataFrame:
