@@ -8,8 +8,12 @@ reuses that published version for every later report in the same session.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from centinela.operators import approx as A
 from centinela.operators import dimensions as D
+from centinela.operators import graph as G
+from centinela.operators import models as M
 from centinela.operators import ordering as O
 from centinela.operators import profiling as P
 from centinela.operators import quality as Q
@@ -212,3 +216,51 @@ purchase_bursts = _report(R.purchase_bursts)
 def base_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """The base staged rows (copy 0) without generating the other copies."""
     return ST.stage_fact(sources(spark, source_dir), ST.BASE_ONLY)
+
+
+# ----------------------------------------------------------------------------- sketches
+
+
+def approx_distinct_customers_per_merchant(spark: SparkSession, source_dir: str) -> DataFrame:
+    return A.distinct_customers_per_merchant(base_rows(spark, source_dir))
+
+
+def approx_score_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return A.score_quantiles(base_rows(spark, source_dir))
+
+
+def approx_top_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return A.heavy_hitters(sources(spark, source_dir)["records"], "customerid")
+
+
+# ----------------------------------------------------------------------------- models, graph
+
+
+def fraud_probability_by_score(spark: SparkSession, source_dir: str) -> DataFrame:
+    return M.fit_score_logistic(base_rows(spark, source_dir))
+
+
+def _base_with_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = sources(spark, source_dir)
+    customers = D.customer_rows(src).select(
+        F.col("customerid").alias("customer_id"), "edad", "es_sospechoso",
+        F.col("saldo_cuenta").alias("saldo"))
+    return ST.stage_fact(src, ST.BASE_ONLY).join(customers, "customer_id", "left")
+
+
+def fraud_classifier(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trains on transactions whose id modulo 5 is not 0 and scores the held-out fifth."""
+    rows = _base_with_customers(spark, source_dir)
+    return M.fraud_classifier(rows, F.pmod(F.col("transaction_id"), F.lit(5)) != 0)
+
+
+def customer_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+    return M.customer_segments(base_rows(spark, source_dir))
+
+
+def fraud_ring_components(spark: SparkSession, source_dir: str) -> DataFrame:
+    return G.fraud_rings(base_rows(spark, source_dir))
+
+
+def merchant_risk_propagation(spark: SparkSession, source_dir: str) -> DataFrame:
+    return G.risk_propagation(base_rows(spark, source_dir))
