@@ -20,9 +20,11 @@ from centinela.operators import quality as Q
 from centinela.operators import staging as ST
 from centinela.plans import reports as R
 from centinela.plans import warehouse as W
+from centinela.schemas import SOURCES
 from centinela.session import scratch_path
 from centinela.sources import extracts as E
 from centinela.sources import warehouse_store as store
+from centinela.streaming import pipelines as SP
 
 _LOADED: dict[tuple[str, str], store.Warehouse] = {}
 
@@ -264,3 +266,45 @@ def fraud_ring_components(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def merchant_risk_propagation(spark: SparkSession, source_dir: str) -> DataFrame:
     return G.risk_propagation(base_rows(spark, source_dir))
+
+
+# ----------------------------------------------------------------------------- streaming
+
+
+def _stream_parts(spark: SparkSession, source_dir: str):
+    src = sources(spark, source_dir)
+    sides = {k: v for k, v in src.items() if k != "records"}
+    records = SP.record_stream(spark, source_dir, f"{SOURCES['records'][0]}*.parquet")
+    return records, sides
+
+
+def streaming_transaction_enrichment(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Streams the records through enrichment into a table and returns the table."""
+    records, sides = _stream_parts(spark, source_dir)
+    work = scratch_path(spark, "stream-enrich")
+    SP.enrich_to_table(records, sides, f"{work}/out", f"{work}/checkpoint")
+    return spark.read.parquet(f"{work}/out")
+
+
+def streaming_category_fraud_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    records, sides = _stream_parts(spark, source_dir)
+    work = scratch_path(spark, "stream-category")
+    SP.run_aggregate(SP.category_counts(SP.enrich(records, sides)), ["categoria"],
+                     f"{work}/out", f"{work}/checkpoint")
+    return SP.category_rates(spark, f"{work}/out")
+
+
+def streaming_merchant_loss(spark: SparkSession, source_dir: str) -> DataFrame:
+    records, sides = _stream_parts(spark, source_dir)
+    work = scratch_path(spark, "stream-merchant")
+    SP.run_aggregate(SP.merchant_counts(SP.enrich(records, sides)), ["merchant_id"],
+                     f"{work}/out", f"{work}/checkpoint")
+    return SP.merchant_losses(spark, f"{work}/out")
+
+
+def streaming_hourly_fraud_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    records, sides = _stream_parts(spark, source_dir)
+    work = scratch_path(spark, "stream-hourly")
+    SP.run_aggregate(SP.hourly_counts(SP.enrich(records, sides)), ["inicio"],
+                     f"{work}/out", f"{work}/checkpoint")
+    return SP.hourly_totals(spark, f"{work}/out")

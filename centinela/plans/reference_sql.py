@@ -470,3 +470,59 @@ FROM merchant_data
 UNION ALL
 SELECT 'dim_tiempo', row_number() OVER (ORDER BY fecha_completa),
        strftime(fecha_completa, '%Y-%m-%d %H:%M:%S') FROM times""")
+
+_BASE_ROWS = "\n, base AS (SELECT * FROM staged WHERE copia = 0)"
+
+STREAMING_TRANSACTION_ENRICHMENT_SQL = _with(STAGED_CTE, _BASE_ROWS + """
+SELECT transaction_id, customer_id, merchant_id, fecha_completa, monto, anomaly_score,
+       categoria, es_fraude, tarjeta_simulada_hash FROM base""")
+
+STREAMING_CATEGORY_FRAUD_RATE_SQL = _with(STAGED_CTE, _BASE_ROWS + """
+, g AS (SELECT categoria, count(*) AS transacciones,
+               count(*) FILTER (WHERE es_fraude = 1) AS fraudes
+        FROM base GROUP BY categoria)
+SELECT categoria, transacciones, fraudes, """ + _pct("fraudes", "transacciones") + """
+       AS porcentaje FROM g""")
+
+STREAMING_MERCHANT_LOSS_SQL = _with(STAGED_CTE, _BASE_ROWS + """
+SELECT merchant_id, count(*) AS transacciones, count(*) FILTER (WHERE es_fraude = 1) AS fraudes,
+       coalesce(sum(monto) FILTER (WHERE es_fraude = 1), 0.0) AS perdida
+FROM base WHERE merchant_id IS NOT NULL GROUP BY merchant_id""")
+
+STREAMING_HOURLY_FRAUD_COUNTS_SQL = _with(STAGED_CTE, _BASE_ROWS + """
+SELECT date_trunc('hour', fecha_completa) AS inicio, count(*) AS transacciones,
+       count(*) FILTER (WHERE es_fraude = 1) AS fraudes
+FROM base WHERE fecha_completa IS NOT NULL GROUP BY 1""")
+
+SOURCE_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{table}' AS tabla, '{column}' AS columna, count(*) AS filas, "
+    f"count(*) FILTER (WHERE {column} IS NULL) AS nulos, count(DISTINCT {column}) AS distintos "
+    f"FROM {table}"
+    for table, columns in (
+        ("transaction_records", ("transactionid", "amount", "customerid")),
+        ("transaction_metadata", ("transactionid", '"timestamp"', "merchantid")),
+        ("amount_data", ("transactionid", "transactionamount")),
+        ("anomaly_scores", ("transactionid", "anomalyscore")),
+        ("fraud_indicators", ("transactionid", "fraudindicator")),
+        ("transaction_category_labels", ("transactionid", "category")),
+        ("customer_data", ("customerid", "name", "age", "address")),
+        ("account_activity", ("customerid", "accountbalance", "lastlogin")),
+        ("suspicious_activity", ("customerid", "suspiciousflag")),
+        ("merchant_data", ("merchantid", "merchantname", "location")))
+    for column in columns).replace("""'"timestamp"'""", "'timestamp'")
+
+CHECK_NOT_NULL_SQL = """
+SELECT * FROM (VALUES
+  ('dim_clientes', 'cliente_key', 0::BIGINT), ('dim_clientes', 'customer_id', 0::BIGINT),
+  ('dim_comercios', 'comercio_key', 0::BIGINT), ('dim_comercios', 'merchant_id', 0::BIGINT),
+  ('dim_tiempo', 'tiempo_key', 0::BIGINT), ('dim_tiempo', 'fecha_completa', 0::BIGINT),
+  ('dim_tiempo', 'anio', 0::BIGINT), ('dim_tiempo', 'mes', 0::BIGINT),
+  ('dim_tiempo', 'dia', 0::BIGINT), ('dim_tiempo', 'hora', 0::BIGINT),
+  ('dim_tiempo', 'minuto', 0::BIGINT), ('dim_tiempo', 'dia_semana', 0::BIGINT),
+  ('dim_tiempo', 'es_fin_de_semana', 0::BIGINT),
+  ('fact_transacciones', 'transaccion_key', 0::BIGINT),
+  ('fact_transacciones', 'transaction_id', 0::BIGINT),
+  ('fact_transacciones', 'cliente_key', 0::BIGINT),
+  ('fact_transacciones', 'comercio_key', 0::BIGINT),
+  ('fact_transacciones', 'tiempo_key', 0::BIGINT), ('fact_transacciones', 'monto', 0::BIGINT)
+) t(tabla, columna, nulos)"""

@@ -62,6 +62,12 @@ CASES = {
     "dormant_reactivation": (ref.DORMANT_REACTIVATION_SQL, False),
     "customer_rolling_spend": (ref.CUSTOMER_ROLLING_SPEND_SQL, False),
     "purchase_bursts": (ref.PURCHASE_BURSTS_SQL, False),
+    "source_profile": (ref.SOURCE_PROFILE_SQL, False),
+    "check_not_null": (ref.CHECK_NOT_NULL_SQL, False),
+    "streaming_transaction_enrichment": (ref.STREAMING_TRANSACTION_ENRICHMENT_SQL, False),
+    "streaming_category_fraud_rate": (ref.STREAMING_CATEGORY_FRAUD_RATE_SQL, False),
+    "streaming_merchant_loss": (ref.STREAMING_MERCHANT_LOSS_SQL, False),
+    "streaming_hourly_fraud_counts": (ref.STREAMING_HOURLY_FRAUD_COUNTS_SQL, False),
 }
 
 
