@@ -301,17 +301,28 @@ def fraud_by_age_band(wh: Warehouse) -> DataFrame:
 
 
 def customer_risk_profile(wh: Warehouse) -> DataFrame:
-    """Per customer: purchases, spend, frauds, fraud loss, active period, tokens, flag."""
+    """Per customer: purchases, spend, frauds, fraud loss, active period, tokens, flag.
+
+    A first aggregate per (customer, token) makes the distinct-token count a
+    plain count in the second, so no row is expanded for a distinct aggregate.
+    """
     rows = wh.fact_transacciones.join(
         wh.dim_tiempo.select("tiempo_key", "fecha_completa"), "tiempo_key")
-    per_key = rows.groupBy("cliente_key").agg(
+    per_token = rows.groupBy("cliente_key", "tarjeta_simulada_hash").agg(
         F.count(F.lit(1)).alias("compras"),
-        F.sum("monto").cast(LOSS).alias("monto_total"),
+        F.sum("monto").alias("monto_total"),
         F.count_if(F.col("es_fraude") == 1).alias("fraudes"),
-        F.sum(X.fraud_loss("monto", "es_fraude")).cast(LOSS).alias("perdida"),
+        F.sum(X.fraud_loss("monto", "es_fraude")).alias("perdida"),
         F.min("fecha_completa").alias("primera"),
-        F.max("fecha_completa").alias("ultima"),
-        F.count_distinct("tarjeta_simulada_hash").alias("tokens"))
+        F.max("fecha_completa").alias("ultima"))
+    per_key = per_token.groupBy("cliente_key").agg(
+        F.sum("compras").cast("long").alias("compras"),
+        F.sum("monto_total").cast(LOSS).alias("monto_total"),
+        F.sum("fraudes").cast("long").alias("fraudes"),
+        F.sum("perdida").cast(LOSS).alias("perdida"),
+        F.min("primera").alias("primera"),
+        F.max("ultima").alias("ultima"),
+        F.count("tarjeta_simulada_hash").alias("tokens"))
     return per_key.join(wh.dim_clientes.select("cliente_key", "customer_id", "es_sospechoso"),
                         "cliente_key").select(
         "customer_id", "compras", "monto_total", "fraudes", _zero_loss(), "primera", "ultima",
