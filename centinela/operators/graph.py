@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from centinela.session import checkpoint_dir
+from centinela.session import checkpoint_dir, written
 
 
 def fraud_edges(rows: DataFrame) -> DataFrame:
@@ -22,42 +22,59 @@ def fraud_edges(rows: DataFrame) -> DataFrame:
             .select("customer_id", "merchant_id").distinct())
 
 
-def fraud_rings(rows: DataFrame, max_iter: int = 1000) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
+    """The smallest reachable node of every node that has an edge: ``node, component``.
+
+    ``edges`` has two columns of ids, in either direction; loops, repeats and nulls are ignored.
+    Alternates two steps until nothing changes: every node hands its larger neighbours to its
+    smallest one, then its smaller neighbours too. Paths shrink geometrically, so the rounds grow
+    with the logarithm of the longest path. No node's neighbours are ever gathered in one place.
+    """
+    a, b = edges.columns
+    low, high = F.least(a, b).alias("low"), F.greatest(a, b).alias("high")
+    links = written(edges.where(F.col(a) != F.col(b)).select(high, low).distinct(), "links")
+    before = None
+    while True:
+        state = links.agg(F.count("high"), F.sum(F.xxhash64("high", "low").cast("decimal(38,0)"))
+                          ).first()
+        if state == before:
+            return links.select(F.col("high").alias("node"), F.col("low").alias("component")).union(
+                links.select("low", "low").distinct())
+        before = state
+        both = links.union(links.select("low", "high"))
+        least = both.groupBy("high").agg(F.least(F.min("low"), F.col("high")).alias("least"))
+        handed = (both.withColumnRenamed("high", "node").where("low > node")
+                  .join(least.withColumnRenamed("high", "node"), "node")
+                  .select(F.col("low").alias("high"), F.col("least").alias("low")).distinct())
+        least = handed.groupBy("high").agg(F.min("low").alias("least"))
+        links = written(
+            handed.join(least, "high").where("low != least").select("low", "least")
+            .union(least).toDF("high", "low").distinct(), "links")
+
+
+def fraud_rings(rows: DataFrame) -> DataFrame:
     """Connected components of the customer-merchant fraud graph.
 
-    Each customer's label starts as its own id; each round a merchant takes the
-    smallest label among its customers and each customer the smallest label
-    among its merchants and itself, until no label changes. Returns one row per
-    customer with an edge: ``customer_id, anillo`` (smallest customer id of its
-    component), ``clientes`` and ``comercios`` (the component's sizes).
+    Customers of one merchant are linked through the smallest customer id there, which keeps
+    the components and needs one edge per customer and merchant. Returns one row per customer
+    with an edge: ``customer_id, anillo`` (smallest customer id of its component), ``clientes``
+    and ``comercios`` (the component's sizes).
     """
-    checkpoint_dir(rows.sparkSession)
-    edges = fraud_edges(rows).checkpoint(eager=True)
-    labels = edges.groupBy("customer_id").agg(F.col("customer_id").alias("anillo")) \
-        .select("customer_id", "anillo")
-    labels = labels.checkpoint(eager=True)
-    merchant_labels = None
-    for _ in range(max_iter):
-        merchant_labels = (edges.join(labels, "customer_id")
-                           .groupBy("merchant_id").agg(F.min("anillo").alias("m_label")))
-        proposed = (edges.join(merchant_labels, "merchant_id")
-                    .groupBy("customer_id").agg(F.min("m_label").alias("proposed")))
-        updated = (labels.join(proposed, "customer_id", "left")
-                   .select("customer_id",
-                           F.least("anillo", F.coalesce("proposed", "anillo")).alias("anillo"),
-                           (F.coalesce("proposed", "anillo") < F.col("anillo")).alias("_moved")))
-        updated = updated.checkpoint(eager=True)
-        moved = updated.where("_moved").limit(1).count()
-        labels = updated.drop("_moved")
-        if moved == 0:
-            break
-    merchant_labels = (edges.join(labels, "customer_id")
-                       .groupBy("merchant_id").agg(F.min("anillo").alias("anillo")))
+    edges = written(fraud_edges(rows), "fraud-edges")
+    merchants = edges.groupBy("merchant_id").agg(F.min("customer_id").alias("first_id"))
+    components = connected_components(
+        edges.join(merchants, "merchant_id").select("customer_id", "first_id"))
+    ring = F.coalesce("component", "customer_id").alias("anillo")
+    labels = (edges.select("customer_id").distinct()
+              .join(components, F.col("customer_id") == F.col("node"), "left")
+              .select("customer_id", ring))
+    merchant_rings = merchants.join(
+        components, F.col("first_id") == F.col("node"), "left").select(
+        F.coalesce("component", "first_id").alias("anillo"))
     customers = labels.groupBy("anillo").agg(F.count(F.lit(1)).alias("clientes"))
-    merchants = merchant_labels.groupBy("anillo").agg(F.count(F.lit(1)).alias("comercios"))
-    return (labels.join(customers, "anillo").join(merchants, "anillo")
-            .select("customer_id", "anillo", F.col("clientes").cast("long"),
-                    F.col("comercios").cast("long")))
+    shops = merchant_rings.groupBy("anillo").agg(F.count(F.lit(1)).alias("comercios"))
+    return (labels.join(customers, "anillo").join(shops, "anillo")
+            .select("customer_id", "anillo", "clientes", "comercios"))
 
 
 def risk_propagation(rows: DataFrame, iterations: int = 10, restart: float = 0.3) -> DataFrame:

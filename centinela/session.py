@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings this library is designed for. ANSI mode makes overflowing casts fail
 # instead of turning into NULL; AQE re-plans joins at run time (broadcast when a
@@ -32,10 +34,15 @@ def checkpoint_dir(spark: SparkSession) -> str:
     Lineage is cut with reliable checkpoints written there, so a lost executor
     never forces recomputation of a sampled range partitioning. The setting is
     read from the session; it must point at storage every executor can reach.
+    Only a local session, whose driver and executors are one process, may leave
+    it unset: it then gets a temporary folder of its own.
     """
     value = spark.conf.get("spark.checkpoint.dir", None)
     if not value:
         value = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    if not value and re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        value = tempfile.mkdtemp(prefix="run-")
+        spark.conf.set("spark.checkpoint.dir", value)
     if not value:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder shared by the cluster"
@@ -49,5 +56,15 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_dir(spark)}/centinela-{label}-{uuid.uuid4().hex[:12]}"
 
 
+def written(df: DataFrame, label: str) -> DataFrame:
+    """Writes ``df`` once below the checkpoint folder and reads it back.
+
+    Cuts the lineage like a checkpoint, but keeps columns prunable and compressed.
+    """
+    path = scratch_path(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
