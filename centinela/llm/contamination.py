@@ -5,7 +5,8 @@ common as sets. Items are therefore split into classes of similar size, and for
 document is read as overlapping windows of about that size. Window and item then are sets of like
 size: an item that lies in a window shares each of its MinHash values with good odds, and one
 shared value makes a candidate. Candidates are settled by the exact share of the item's shingles
-that the whole document holds.
+that the whole document holds. Most documents hold none of the benchmark's shingles, which a bitmap
+shows, and need no windows at all.
 """
 
 from __future__ import annotations
@@ -60,6 +61,19 @@ class BenchmarkIndex:
             self.classes[size] = (keys.ravel()[order],
                                   np.tile(np.array(items), MINHASHES)[order])
 
+        self.all_shingles = np.unique(np.concatenate([np.zeros(0, np.uint64), *self.shingles]))
+        bits = max(10, min(27, (16 * len(self.all_shingles)).bit_length()))
+        self._shift = np.uint64(64 - bits)
+        self._bitmap = np.zeros(1 << bits, dtype=bool)
+        self._bitmap[self.all_shingles >> self._shift] = True
+
+    def _places(self, shingles: np.ndarray) -> np.ndarray:
+        """Where shingles stand that some item has."""
+        places = np.flatnonzero(self._bitmap[shingles >> self._shift])
+        at = np.searchsorted(self.all_shingles, shingles[places])
+        return places[self.all_shingles[np.minimum(at, len(self.all_shingles) - 1)]
+                      == shingles[places]]
+
     def candidates(self, shingles: np.ndarray) -> set[int]:
         """Items that share a MinHash value with some window of a document's shingles."""
         found: set[int] = set()
@@ -82,9 +96,13 @@ class BenchmarkIndex:
         """For each text, the (item number, shared shingles, item's shingles) that it contains."""
         for first, last in text_slices(texts):
             words, ends = word_hashes(texts[first:last])
-            for a, b in zip(ends, ends[1:]):
+            known = np.zeros(0, dtype=np.int64)
+            if len(words) >= self.shingle_words:
+                known = self._places(shingle_hashes(words, self.shingle_words))
+            held = np.diff(np.searchsorted(known, ends))
+            for a, b, n_known in zip(ends, ends[1:], held):
                 found = []
-                if b - a >= self.shingle_words:
+                if n_known and b - a >= self.shingle_words:
                     shingles = shingle_hashes(words[a:b], self.shingle_words)
                     for item in sorted(self.candidates(shingles)):
                         own = self.shingles[item]

@@ -9,6 +9,8 @@ over the same words the rule of the stronger form wins.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -109,8 +111,9 @@ def _rules() -> Column:
               for priority, (form, strength) in enumerate(FORMS)
               for label, keyword, name in LICENSE_NAMES]
     fields = ("base", "label", "keyword", "pattern", "priority", "strength")
-    return F.array(*[F.struct(*[F.lit(v).alias(f) for f, v in zip(fields, rule)])
-                     for rule in rules])
+    return F.from_json(F.lit(json.dumps([dict(zip(fields, rule)) for rule in rules])),
+                       "array<struct<base: boolean, label: string, keyword: string, "
+                       "pattern: string, priority: int, strength: double>>")
 
 
 def _spaces(text: str) -> str:

@@ -22,8 +22,8 @@ from centinela.llm.text_hashing import ALPHANUMERIC, text_slices, word_hashes
 
 STEM_BYTES = 6
 SAMPLE_PER_CLASS = 10_000  # labelled documents of each class that the model is fitted on
-PRIOR_WORDS = 500.0  # strength of the Dirichlet prior, in words
-EVIDENCE = 4.0  # standard errors by which a stem's log-odds must exceed zero
+PRIOR_SHARE = 0.01  # strength of the Dirichlet prior, as a share of all words
+EVIDENCE = 16.0  # likelihood-ratio statistic from which a stem counts as toxic (four sigmas)
 MAX_STEMS = 50_000  # the model's size: the strongest stems are kept
 REJECT_FROM = 0.3
 
@@ -80,44 +80,57 @@ def _stems(texts: pa.Array) -> Iterator[np.ndarray]:
 
 
 def _stem_counts(sample: DataFrame) -> DataFrame:
-    """How often each stem occurs in toxic and in clean texts, rows standing for others weighed in."""
+    """How many words of toxic and of clean texts, and how many texts of each, have a stem.
+
+    Words are weighed by the rows that theirs stands for. The null stem holds the numbers of all texts.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            toxic = batch.column("toxic").to_numpy()
+            toxic = batch.column("toxic").to_numpy() == 1
             weights = batch.column("weight").to_numpy()
-            words = list(_stems(batch.column("text")))
-            sizes = [len(w) for w in words]
-            if not sum(sizes):
-                continue
-            stems, inverse = np.unique(np.concatenate(words), return_inverse=True)
-            counts = [np.bincount(inverse, np.repeat(weights * (toxic == c), sizes), len(stems))
-                      for c in (1, 0)]
-            seen = np.bincount(inverse, minlength=len(stems))
+            words = [np.unique(w, return_counts=True) for w in _stems(batch.column("text"))]
+            sizes = [len(w) for w, _ in words]
+            stems, inverse = np.unique(np.concatenate([w for w, _ in words]), return_inverse=True)
+            uses = np.concatenate([n for _, n in words]) * np.repeat(weights, sizes)
+            inside = np.repeat(toxic, sizes)
+            sums = [np.bincount(inverse, values, len(stems))
+                    for values in (uses * inside, uses * ~inside, inside, ~inside)]
+            texts = [0.0, 0.0, toxic.sum(), (~toxic).sum()]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(stems.view(np.int64)), *map(pa.array, counts), pa.array(seen)],
-                names=["stem", "toxic", "clean", "seen"])
+                [pa.array([None, *stems.view(np.int64)], type=pa.int64()),
+                 *(pa.array(np.concatenate([[t], s])) for t, s in zip(texts, sums))],
+                names=["stem", "toxic", "clean", "toxic_texts", "clean_texts"])
 
-    return (sample.select("text", "toxic", "weight")
-            .mapInArrow(run, "stem long, toxic double, clean double, seen long")
-            .groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"),
-                                 F.sum("seen").alias("seen")))
+    sums = [F.sum(c).alias(c) for c in ("toxic", "clean", "toxic_texts", "clean_texts")]
+    return (sample.select("text", "toxic", "weight").mapInArrow(
+        run, "stem long, toxic double, clean double, toxic_texts double, clean_texts double")
+        .groupBy("stem").agg(*sums))
 
 
 def _strong_stems(counts: DataFrame) -> tuple[np.ndarray, np.ndarray, float]:
-    """Sorted stems with clear toxic log-odds, these log-odds, and the score of any other word."""
-    totals = counts.agg(F.sum("toxic"), F.sum("clean")).first()
-    n_toxic, n_clean = totals[0] or 0.0, totals[1] or 0.0
-    if not n_toxic or not n_clean:
+    """Sorted stems that clearly more toxic texts have, their log-odds, and any other word's score.
+    """
+    totals = counts.agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"), *[
+        F.sum(F.when(F.col("stem").isNull(), F.col(c))).alias(c)
+        for c in ("toxic_texts", "clean_texts")]).first()
+    if not totals["toxic"] or not totals["clean"]:
         return np.zeros(0, dtype=np.uint64), np.zeros(0), 0.0
-    prior = PRIOR_WORDS * (F.col("toxic") + F.col("clean")) / (n_toxic + n_clean)
+    n_toxic, n_clean = totals["toxic"], totals["clean"]
+    prior = PRIOR_SHARE * (F.col("toxic") + F.col("clean"))
+    every = PRIOR_SHARE * (n_toxic + n_clean)
     inside, outside = F.col("toxic") + prior, F.col("clean") + prior
-    log_odds = (F.log(inside / (n_toxic + PRIOR_WORDS - inside))
-                - F.log(outside / (n_clean + PRIOR_WORDS - outside)))
-    strong = (counts.where("seen >= 3")
+    log_odds = (F.log(inside / (n_toxic + every - inside))
+                - F.log(outside / (n_clean + every - outside)))
+    share = totals["toxic_texts"] / (totals["toxic_texts"] + totals["clean_texts"])
+    having = F.col("toxic_texts") + F.col("clean_texts")
+    statistic = 2 * sum(
+        F.when(F.col(c) > 0, F.col(c) * F.log(F.col(c) / (having * part))).otherwise(0.0)
+        for c, part in (("toxic_texts", share), ("clean_texts", 1 - share)))
+    strong = (counts.where("stem is not null")
               .select("stem", "toxic", "clean", log_odds.alias("log_odds"),
-                      (log_odds / F.sqrt(1 / inside + 1 / outside)).alias("z"))
-              .where((F.col("z") >= EVIDENCE) & (F.col("log_odds") >= 1))
-              .orderBy(F.desc("z"), "stem").limit(MAX_STEMS).collect())
+                      statistic.alias("statistic"))
+              .where((F.col("statistic") >= EVIDENCE) & (F.col("log_odds") >= 1))
+              .orderBy(F.desc("statistic"), "stem").limit(MAX_STEMS).collect())
     stems = np.array([r["stem"] for r in strong], dtype=np.int64).view(np.uint64)
     order = np.argsort(stems)
     toxic_share = sum(r["toxic"] for r in strong) / n_toxic
