@@ -67,6 +67,12 @@ def parse(template: str) -> list[tuple]:
     parts = re.split(r"(\{\{.*?\}\}|\{%.*?%\})", template, flags=re.DOTALL)
     at = 0
 
+    def add(nodes: list[tuple], node: tuple) -> None:
+        if node[0] == "text" and nodes and nodes[-1][0] == "text":
+            node = ("text", nodes.pop()[1] + node[1])
+        if node != ("text", ""):
+            nodes.append(node)
+
     def block(ends: tuple[str, ...]) -> tuple[list[tuple], str]:
         nonlocal at
         nodes: list[tuple] = []
@@ -83,17 +89,15 @@ def parse(template: str) -> list[tuple]:
                     then, end = block(("else", "endif"))
                     other = block(("endif",))[0] if end == "else" else []
                     if all(side[0] == "text" for side in sides):
-                        nodes += then if sides[0] == sides[1] else other
+                        for node in then if sides[0] == sides[1] else other:
+                            add(nodes, node)
                         continue
                     node = ("if", *sides, then, other)
                 else:
                     raise TemplateError(f"unknown or misplaced tag: {tag}")
             else:
                 node = _expression(part[2:-2]) if part.startswith("{{") else ("text", part)
-            if node[0] == "text" and nodes and nodes[-1][0] == "text":
-                node = ("text", nodes.pop()[1] + node[1])
-            if node != ("text", ""):
-                nodes.append(node)
+            add(nodes, node)
         if ends:
             raise TemplateError(f"missing {ends[-1]}")
         return nodes, ""

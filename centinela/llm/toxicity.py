@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from centinela.llm.learning import class_sample, fit_logistic, sigmoid
 from centinela.llm.text_hashing import ALPHANUMERIC, text_slices, word_hashes
+from centinela.session import written
 
 STEM_BYTES = 6
 SAMPLE_PER_CLASS = 10_000  # labelled documents of each class that the model is fitted on
@@ -149,7 +150,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame,
     sample = docs.select("doc_id", "text").join(
         F.broadcast(class_sample(labels, "toxic", per_class)), "doc_id").select(
         "text", F.col("toxic").cast("long").alias("toxic"), "weight")
-    stems, log_odds, other = _strong_stems(_stem_counts(sample))
+    stems, log_odds, other = _strong_stems(written(_stem_counts(sample), "stems"))
     model = ToxicityModel(stems, log_odds, other, np.zeros(3))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
