@@ -7,8 +7,8 @@ the full sets.
 
 A band's bucket may hold a large family of copies, so pairs within it are never all written out. The
 member that shares most buckets with others, usually the text that the rest were copied from, is
-compared with the whole bucket first. Members that this leaves in different groups are compared
-further, with more pivots each round, until every bucket is one group or all its pairs are settled.
+compared with the whole bucket first. Members that this leaves outside a bucket's largest group then
+meet the rest of the bucket in blocks of sketches, and only likely pairs come out.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from centinela.llm.text_hashing import mix, shingle_hashes, text_slices, word_hashes
@@ -28,7 +28,7 @@ REGISTERS = 320
 SCALE_BASE = 1.08  # ratio of neighbouring register values
 MISSED_SHARE = 1e-5  # the most links at the threshold that banding may fail to bring together
 _SLACK = 5.0  # standard errors below the threshold at which a sketch rules a pair out
-_BLOCK = 256
+_BLOCK = 256  # shingles hashed at once, and members of a bucket compared at once
 _SALTS = mix(np.arange(1, REGISTERS + 1, dtype=np.uint64))
 _LOW, _HIGH = (_SALTS.astype(np.uint32) | np.uint32(1)), (_SALTS >> np.uint64(32)).astype(np.uint32)
 
@@ -130,11 +130,16 @@ def sketch_documents(docs: DataFrame, shingle_words: int, threshold: float) -> D
              "buckets array<long>")
 
 
+def _least_estimate(threshold: float) -> float:
+    """The estimate below which two sets are surely less similar than the threshold."""
+    return float(threshold - _SLACK * np.sqrt(threshold * (1 - threshold) / REGISTERS))
+
+
 def _likely(pairs: DataFrame, sketches: DataFrame, threshold: float) -> DataFrame:
     """The pairs (a, b) that their sketches don't rule out."""
     sides = [sketches.select(F.col("doc_id").alias(s), F.col("n_shingles").alias(f"n_{s}"),
                              F.col("registers").alias(f"registers_{s}")) for s in ("a", "b")]
-    least = threshold - _SLACK * np.sqrt(threshold * (1 - threshold) / REGISTERS)
+    least = _least_estimate(threshold)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -180,64 +185,89 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, shingle_words: int, percent: i
 
 
 def _bucket_members(sketches: DataFrame) -> DataFrame:
-    """bucket, doc_id, n_shingles and weight for all buckets of two or more distinct sets.
+    """bucket, doc_id and weight for all buckets of two or more distinct sets.
 
     A member's weight is the number of others it meets over all its buckets.
     """
-    placed = sketches.select("doc_id", "n_shingles", F.explode("buckets").alias("bucket"))
+    placed = sketches.select("doc_id", F.explode("buckets").alias("bucket"))
     sizes = placed.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     members = written(placed.join(sizes, "bucket"), "members")
     weights = members.groupBy("doc_id").agg(F.sum("size").alias("weight"))
     return members.drop("size").join(weights, "doc_id")
 
 
-def _pairs(pivots: DataFrame, members: DataFrame, threshold: float) -> DataFrame:
-    """Distinct pairs (smaller id first) of pivots and the members of their buckets.
+def _central_pairs(members: DataFrame) -> DataFrame:
+    """Distinct pairs (smaller id first) of each bucket's members with its most central one.
 
-    Left out are pairs of one component and those whose sizes alone rule them out.
+    That is the member that meets most others, ties to the smaller id.
     """
-    one, other = F.col("doc_id"), F.col("pivot")
-    fits = (F.least("n_shingles", "n_pivot")
-            >= F.greatest("n_shingles", "n_pivot") * F.lit(threshold - 1e-9))
-    return (members.join(pivots, "bucket")
-            .where(fits & (one != other) & (F.col("component") != F.col("pivot_component")))
-            .select(F.least(one, other).alias("a"), F.greatest(one, other).alias("b")).distinct())
-
-
-def _as_pivots(rows: DataFrame) -> DataFrame:
-    return rows.select("bucket", F.col("doc_id").alias("pivot"),
-                       F.col("n_shingles").alias("n_pivot"),
-                       F.col("component").alias("pivot_component"))
-
-
-def _central_members(members: DataFrame) -> DataFrame:
-    """The member of each bucket that meets most others, ties to the smaller id."""
-    best = F.min(F.struct((-F.col("weight")).alias("w"), "doc_id", "n_shingles", "component"))
-    return _as_pivots(members.groupBy("bucket").agg(best.alias("best")).select(
-        "bucket", "best.*"))
-
-
-def _outlying_members(members: DataFrame, most: int) -> DataFrame:
-    """Up to ``most`` members of each bucket from outside its largest component."""
-    parts = members.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("n"))
-    main = parts.groupBy("bucket").agg(
-        F.min(F.struct((-F.col("n")).alias("n"), "component")).alias("main"))
-    order = Window.partitionBy("bucket").orderBy(F.desc("weight"), "doc_id")
-    return _as_pivots(
-        members.join(main, "bucket").where(F.col("component") != F.col("main.component"))
-        .withColumn("place", F.row_number().over(order)).where(F.col("place") <= most))
-
-
-def _open_buckets(members: DataFrame, components: DataFrame, used: DataFrame) -> DataFrame:
-    """Members that may still have unseen links: not yet pivots, in buckets of several components."""
-    left = (members.drop("component")
-            .join(used.select("bucket", F.col("pivot").alias("doc_id")), ["bucket", "doc_id"],
-                  "left_anti")
-            .join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-            .withColumn("component", F.coalesce("component", "doc_id")))
-    mixed = left.groupBy("bucket").agg(
-        F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    return left.join(mixed.select("bucket"), "bucket", "left_semi")
+    best = F.min(F.struct((-F.col("weight")).alias("w"), "doc_id"))
+    pivots = members.groupBy("bucket").agg(best.alias("best")).select(
+        "bucket", F.col("best.doc_id").alias("pivot"))
+    return (members.join(pivots, "bucket").where(F.col("doc_id") != F.col("pivot"))
+            .select(F.least("doc_id", "pivot").alias("a"), F.greatest("doc_id", "pivot").alias("b"))
+            .distinct())
+
+
+def _outlying_pairs(members: DataFrame, components: DataFrame, sketches: DataFrame,
+                    threshold: float) -> DataFrame:
+    """Likely pairs between different components of a bucket.
+
+    One side of each is outside the bucket's largest component. Members travel in blocks of
+    bounded size, and each block of outliers meets every block of its bucket once.
+    """
+    placed = members.select("bucket", "doc_id").join(
+        components.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
+        "component", F.coalesce("component", "doc_id"))
+    parts = placed.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("n"))
+    mixed = parts.groupBy("bucket").agg(
+        F.sum("n").alias("size"), F.count(F.lit(1)).alias("parts"),
+        F.min(F.struct((-F.col("n")).alias("n"), "component"))["component"].alias("main")
+    ).where("parts > 1")
+    rows = placed.join(mixed, "bucket").withColumns({
+        "outside": F.col("component") != F.col("main"),
+        "block": F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("size") / _BLOCK))})
+    columns = ("doc_id", "component", "n_shingles", "registers")
+    blocks = written(
+        rows.join(sketches.select("doc_id", "n_shingles", "registers"), "doc_id")
+        .groupBy("bucket", "outside", "block")
+        .agg(F.collect_list(F.struct(*columns)).alias("rows")), "blocks")
+    outliers = blocks.where("outside").select("bucket", F.col("block").alias("own_block"),
+                                              F.col("rows").alias("own_rows"))
+    least = _least_estimate(threshold)
+
+    def unpack(rows: pa.Array) -> list[np.ndarray]:
+        values = rows.values
+        ids, groups, sizes = (values.field(c).to_numpy() for c in columns[:3])
+        return [ids, groups, sizes, np.frombuffer(
+            b"".join(values.field("registers").to_pylist()), np.uint8).reshape(-1, REGISTERS)]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for own, others in zip(batch.column(0), batch.column(1)):
+                ids, groups, sizes, registers = unpack(own)
+                other_ids, other_groups, other_sizes, other_registers = unpack(others)
+                lefts, rights = [], []
+                for row in range(len(ids)):
+                    near = np.flatnonzero(
+                        (other_groups != groups[row])
+                        & (np.minimum(other_sizes, sizes[row])
+                           >= np.maximum(other_sizes, sizes[row]) * (threshold - 1e-9)))
+                    # Equal registers are at least as frequent as common shingles.
+                    same = (other_registers[near] == registers[row]).mean(axis=1)
+                    near = near[same >= least]
+                    lefts += [row] * len(near)
+                    rights += near.tolist()
+                if lefts:
+                    likely = estimate_similarity(registers[lefts], other_registers[rights],
+                                                 sizes[lefts], other_sizes[rights]) >= least
+                    a, b = ids[lefts][likely], other_ids[rights][likely]
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], names=["a", "b"])
+
+    return (outliers.join(blocks, "bucket")
+            .where(~F.col("outside") | (F.col("block") >= F.col("own_block")))
+            .select("own_rows", "rows").mapInArrow(run, "a long, b long").distinct())
 
 
 def similar_links(docs: DataFrame, sketches: DataFrame, shingle_words: int,
@@ -247,22 +277,12 @@ def similar_links(docs: DataFrame, sketches: DataFrame, shingle_words: int,
     Not every link is listed: two documents that others already connect are not compared again.
     """
     threshold = percent / 100
-    members = written(_bucket_members(sketches).withColumn("component", F.col("doc_id")), "open")
-    pivots = written(_central_members(members), "pivots")
-    links, settled, most = None, None, 8
-    while True:
-        pairs = _pairs(pivots, members, threshold)
-        if settled is not None:
-            pairs = pairs.join(settled, ["a", "b"], "left_anti")
-        pairs = written(pairs, "pairs")
-        settled = pairs if settled is None else settled.union(pairs)
-        likely = written(_likely(pairs, sketches, threshold), "likely")
-        found = written(_confirmed(likely, docs, shingle_words, percent), "links")
-        links = found if links is None else links.union(found)
-        members = written(_open_buckets(members, connected_components(links), pivots), "open")
-        if members.isEmpty():
-            return links
-        pivots, most = written(_outlying_members(members, most), "pivots"), most * 8
+    members = written(_bucket_members(sketches), "members")
+    likely = written(_likely(_central_pairs(members), sketches, threshold), "likely")
+    central = written(_confirmed(likely, docs, shingle_words, percent), "links")
+    rest = written(_outlying_pairs(members, connected_components(central), sketches, threshold)
+                   .join(likely, ["a", "b"], "left_anti"), "likely")
+    return central.union(written(_confirmed(rest, docs, shingle_words, percent), "links"))
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5,
