@@ -164,4 +164,5 @@ def format_count(x: str | Column) -> Column:
 
 def format_score(x: str | Column) -> Column:
     """Exactly 4 decimals, or 'nan' when missing."""
-    return F.coalesce(F.format_string("%.4f", col(x).cast("double")), F.lit("nan"))
+    return F.when(col(x).isNull(), "nan").otherwise(
+        F.format_string("%.4f", col(x).cast("double")))

@@ -1,16 +1,12 @@
 """Approximate aggregates with stated error bounds.
 
 ``approx_count_distinct`` (HyperLogLog++) and ``percentile_approx`` are
-Spark's own mergeable sketches. The heavy-hitter sketch is a Misra-Gries
-summary kept per partition and merged by summing: each count is under-estimated
-by at most ``rows / (capacity + 1)``, whatever the skew.
+Spark's own mergeable sketches. The most frequent values need none: exact counts
+combine before the shuffle.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,31 +30,11 @@ def score_quantiles(rows: DataFrame, accuracy: int = 10_000) -> DataFrame:
         F.col("_q")[2].alias("p99"))
 
 
-def _misra_gries(capacity: int, key: str):
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = pd.Series(dtype="float64")
-        for batch in batches:
-            counts = counts.add(batch[key].value_counts().astype("float64"), fill_value=0.0)
-            if len(counts) > 2 * capacity:
-                cut = counts.nlargest(capacity + 1).iloc[-1]
-                counts = counts - cut
-                counts = counts[counts > 0]
-        if len(counts) > capacity:
-            cut = counts.nlargest(capacity + 1).iloc[-1]
-            counts = counts - cut
-            counts = counts[counts > 0]
-        yield pd.DataFrame({key: counts.index.astype("int64"), "n": counts.values})
-    return summarise
-
-
-def heavy_hitters(df: DataFrame, key: str, k: int = 10, capacity: int = 1000) -> DataFrame:
-    """The ``k`` most frequent non-null values of ``key`` with estimated counts.
+def most_frequent(df: DataFrame, key: str, k: int = 10) -> DataFrame:
+    """The ``k`` most frequent non-null values of ``key`` and their counts, ties to smaller values.
 
-    Each partition keeps a Misra-Gries summary of at most ``capacity`` values,
-    so no task holds more than that many counters; summing the summaries gives
-    counts within ``rows / (capacity + 1)`` below the exact ones.
+    Counts are combined before the shuffle, so a very frequent value costs one row per task.
     """
-    values = df.where(F.col(key).isNotNull()).select(key)
-    summaries = values.mapInPandas(_misra_gries(capacity, key), f"{key} long, n double")
-    merged = summaries.groupBy(key).agg(F.sum("n").alias("compras"))
-    return merged.orderBy(F.col("compras").desc(), F.col(key).asc()).limit(k)
+    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(
+        F.count(F.lit(1)).cast("double").alias("compras"))
+    return counts.orderBy(F.col("compras").desc(), F.col(key).asc()).limit(k)

@@ -8,11 +8,10 @@ from __future__ import annotations
 
 import math
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
@@ -24,7 +23,8 @@ def fit_score_logistic(rows: DataFrame, max_iter: int = 50, tol: float = 1e-12)
     """Unpenalised maximum-likelihood logistic fit of fraud on the anomaly score.
 
     Newton-Raphson: each step is one aggregate of the gradient and the 2x2
-    Hessian over the partitioned rows. Returns ``intercepto, pendiente, filas``.
+    Hessian over the partitioned rows. Returns ``intercepto, pendiente, filas``;
+    fails if the steps have not settled after ``max_iter`` of them.
     """
     data = rows.where(F.col("anomaly_score").isNotNull()).select(
         F.col("anomaly_score").cast("double").alias("x"),
@@ -49,6 +49,8 @@ def fit_score_logistic(rows: DataFrame, max_iter: int = 50, tol: float = 1e-12)
             b0, b1 = b0 + d0, b1 + d1
             if abs(d0) + abs(d1) < tol * (1.0 + abs(b0) + abs(b1)):
                 break
+        else:
+            raise RuntimeError(f"the logistic fit did not converge in {max_iter} steps")
     finally:
         data.unpersist()
     spark = rows.sparkSession
@@ -68,8 +70,9 @@ def _encoded(rows: DataFrame, stats: DataFrame, key: str, name: str, prior: floa
     n = F.coalesce(F.col(f"_{name}_n"), F.lit(0)).cast("double")
     f = F.coalesce(F.col(f"_{name}_f"), F.lit(0)).cast("double")
     if leave_one_out:
-        n = n - F.lit(1.0)
-        f = f - F.col("label")
+        counted = F.col(f"_{name}_n").isNotNull()  # rows without the key are in no count
+        n = n - F.when(counted, 1.0).otherwise(0.0)
+        f = f - F.when(counted, F.col("label")).otherwise(0.0)
     # Smoothed towards the training prior: (frauds + w * prior) / (rows + w).
     rate = (f + F.lit(weight * prior)) / (n + F.lit(weight))
     return joined.withColumn(name, rate).drop(f"_{name}_n", f"_{name}_f")
@@ -93,6 +96,25 @@ def classifier_features(rows: DataFrame) -> DataFrame:
     )
 
 
+def _fitted_probability(model: PipelineModel, numeric: list[str]) -> F.Column:
+    """The fitted regression as a plain expression over the feature columns.
+
+    Scoring then needs none of the pipeline's own functions, only its coefficients.
+    """
+    indexer, *_, scaler, regression = model.stages
+    weights = [c / s if s else 0.0
+               for c, s in zip(regression.coefficients.toArray().tolist(), scaler.std.toArray())]
+    z, at = F.lit(float(regression.intercept)), len(numeric)
+    for name, weight in zip(numeric, weights):
+        z = z + F.lit(float(weight)) * F.col(name)
+    for name, labels in zip(("f_category", "f_hour_bucket"), indexer.labelsArray):
+        own = F.lit(float(weights[at + len(labels)]))  # of labels that training never met
+        for label, weight in zip(labels, weights[at:]):
+            own = F.when(F.col(name) == label, float(weight)).otherwise(own)
+        z, at = z + own, at + len(labels) + 1
+    return F.lit(1.0) / (F.lit(1.0) + F.exp(-z))
+
+
 def fraud_classifier(rows: DataFrame, is_training: F.Column, seed: int = 7) -> DataFrame:
     """Trains on the rows where ``is_training`` holds and scores the others.
 
@@ -134,12 +156,10 @@ def fraud_classifier(rows: DataFrame, is_training: F.Column, seed: int = 7) -> D
     ])
     try:
         model = pipeline.fit(train_enc)
-        scored = model.transform(test_enc)
     finally:
         train_enc.unpersist()
-    return scored.select(
-        F.col("transaction_id"),
-        F.round(vector_to_array("probability")[1], 9).alias("probabilidad"))
+    return test_enc.select(
+        "transaction_id", F.round(_fitted_probability(model, numeric), 9).alias("probabilidad"))
 
 
 def customer_features(rows: DataFrame) -> DataFrame:

@@ -25,21 +25,24 @@ def _order_columns(df: DataFrame, order: list[Column | str]) -> list[Column]:
 
 
 def sequence_rows(df: DataFrame, order: list[Column | str], tiebreak_all: bool = True,
-                  num_partitions: int | None = None) -> DataFrame:
+                  num_partitions: int | None = None, split_ties: bool = True) -> DataFrame:
     """Adds ``_pid`` (range partition) and ``_idx`` (position inside it) in global order.
 
     With ``tiebreak_all`` the remaining columns break ties, so the numbering
     depends only on the rows, never on how the input was split or ordered
-    (fully identical rows are interchangeable). Runs one checkpoint.
+    (fully identical rows are interchangeable). With ``split_ties`` off, rows equal in ``order``
+    stay in one partition, and Spark samples only these columns to find the ranges; use it where
+    ties are few. Runs one checkpoint.
     """
     spark = df.sparkSession
     checkpoint_dir(spark)
     n = num_partitions or shuffle_partitions(spark)
     keys = _order_columns(df, order)
+    ranges = list(keys)
     if tiebreak_all:
         named = {c for c in order if isinstance(c, str)}
         keys += [F.col(f"`{c}`") for c in df.columns if c not in named]
-    laid_out = (df.repartitionByRange(n, *keys)
+    laid_out = (df.repartitionByRange(n, *(keys if split_ties else ranges))
                 .sortWithinPartitions(*keys)
                 .withColumn("_pos", F.monotonically_increasing_id()))
     laid_out = laid_out.checkpoint(eager=True)
@@ -65,7 +68,7 @@ def assign_surrogate_keys(df: DataFrame, natural_key: list[str], key_col: str,
     Equal natural keys are ordered by the remaining columns; identical rows
     take consecutive keys in either order.
     """
-    seq = sequence_rows(df, list(natural_key), True, num_partitions)
+    seq = sequence_rows(df, list(natural_key), True, num_partitions, split_ties=False)
     offsets = _partition_offsets(seq)
     keyed = seq.join(F.broadcast(offsets), "_pid").withColumn(
         key_col, (F.col("_offset") + F.col("_idx") + F.lit(1)).cast("long"))

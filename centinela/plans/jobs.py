@@ -130,7 +130,10 @@ def run_fraud_warehouse_load(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def load_warehouse_tables(spark: SparkSession, source_dir: str) -> DataFrame:
-    return W.loaded_rows(warehouse_for(spark, source_dir))
+    """Loads the extracts as they are now, whatever earlier reports loaded, and reads the fact."""
+    root = scratch_path(spark, "warehouse")
+    W.run_fraud_warehouse_load(spark, source_dir, root)
+    return W.loaded_rows(store.read_version(spark, root))
 
 
 def rejected_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -232,7 +235,7 @@ def approx_score_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def approx_top_customers(spark: SparkSession, source_dir: str) -> DataFrame:
-    return A.heavy_hitters(sources(spark, source_dir)["records"], "customerid")
+    return A.most_frequent(sources(spark, source_dir)["records"], "customerid")
 
 
 # ----------------------------------------------------------------------------- models, graph
@@ -274,7 +277,8 @@ def merchant_risk_propagation(spark: SparkSession, source_dir: str) -> DataFrame
 def _stream_parts(spark: SparkSession, source_dir: str):
     src = sources(spark, source_dir)
     sides = {k: v for k, v in src.items() if k != "records"}
-    records = SP.record_stream(spark, source_dir, f"{SOURCES['records'][0]}*.parquet")
+    # As a pattern the path may be a single file too, which a plain stream path may not.
+    records = SP.record_stream(spark, f"{source_dir}/{SOURCES['records'][0]}.[p]arquet")
     return records, sides
 
 

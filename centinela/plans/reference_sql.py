@@ -351,7 +351,8 @@ SELECT ubicacion, count(DISTINCT merchant_id) AS comercios, {_RATE_COLS}
 FROM loaded GROUP BY ubicacion""")
 
 SCORE_BAND_FRAUD_RATE_SQL = _with(LOADED_CTE, f"""
-, g AS (SELECT CAST(least(floor(anomaly_score * 10), 9) AS INTEGER) AS banda,
+, g AS (SELECT CASE WHEN anomaly_score IS NOT NULL
+                    THEN CAST(least(floor(anomaly_score * 10), 9) AS INTEGER) END AS banda,
                count(*) AS transacciones, count(*) FILTER (WHERE es_fraude = 1) AS fraudes
         FROM loaded GROUP BY 1)
 SELECT banda, transacciones, fraudes, {_pct('fraudes', 'transacciones')} AS porcentaje

@@ -369,9 +369,12 @@ def card_token_summary(wh: Warehouse) -> DataFrame:
 
 
 def score_band_fraud_rate(wh: Warehouse) -> DataFrame:
-    """Observed fraud rate per tenth of the loaded anomaly score (1.0 in band 9)."""
+    """Observed fraud rate per tenth of the loaded anomaly score (1.0 in band 9).
+
+    Rows without a score form a group of their own, with a null band.
+    """
     score = F.col("anomaly_score")
-    banda = F.least(F.floor(score * 10), F.lit(9)).cast("int")
+    banda = F.when(score.isNotNull(), F.least(F.floor(score * 10), F.lit(9))).cast("int")
     grouped = wh.fact_transacciones.groupBy(banda.alias("banda")).agg(
         F.count(F.lit(1)).alias("transacciones"),
         F.count_if(F.col("es_fraude") == 1).alias("fraudes"))

@@ -28,19 +28,16 @@ _COMMIT_SCHEMA = T.StructType([T.StructField("batch", T.LongType(), False),
 _EPOCH = _dt.datetime(1970, 1, 1)
 
 
-def record_stream(spark: SparkSession, folder: str, name_pattern: str | None = None,
+def record_stream(spark: SparkSession, path: str,
                   max_files_per_trigger: int | None = None) -> DataFrame:
-    """Transaction records arriving as Parquet files in ``folder``.
+    """Transaction records arriving as Parquet files in the folder ``path``.
 
-    ``name_pattern`` (a file-name glob) picks the record files when the folder
-    also holds other extracts.
+    ``path`` may also be a pattern that matches single files or whole folders.
     """
     reader = spark.readStream.schema(SOURCES["records"][1])
-    if name_pattern:
-        reader = reader.option("pathGlobFilter", name_pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(path)
 
 
 def enrich(records: DataFrame, sides: dict[str, DataFrame]) -> DataFrame:
