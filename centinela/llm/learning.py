@@ -24,7 +24,7 @@ def class_sample(labelled: DataFrame, label: str, per_class: int) -> DataFrame:
         share = F.when(F.col(label) == F.lit(value), min(1.0, per_class / n)).otherwise(share)
     place = F.pmod(F.xxhash64("doc_id"), F.lit(_STEPS)) / _STEPS
     return rows.withColumn("share", share).where(place < F.col("share")).select(
-        "doc_id", label, (1 / F.col("share")).alias("weight"))
+        "doc_id", label, F.try_divide(F.lit(1.0), "share").alias("weight"))
 
 
 def fit_logistic(features: np.ndarray, labels: np.ndarray, weights: np.ndarray,
