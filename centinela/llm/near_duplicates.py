@@ -29,6 +29,7 @@ SCALE_BASE = 1.08  # ratio of neighbouring register values
 MISSED_SHARE = 1e-5  # the most links at the threshold that banding may fail to bring together
 _SLACK = 5.0  # standard errors below the threshold at which a sketch rules a pair out
 _BLOCK = 256  # shingles hashed at once, and members of a bucket compared at once
+_AGREE_BY_CHANCE = 0.2  # the least share of different registers whose low two bits are equal
 _SALTS = mix(np.arange(1, REGISTERS + 1, dtype=np.uint64))
 _LOW, _HIGH = (_SALTS.astype(np.uint32) | np.uint32(1)), (_SALTS >> np.uint64(32)).astype(np.uint32)
 
@@ -58,6 +59,18 @@ def sketch(shingles: np.ndarray) -> np.ndarray:
     return np.clip(np.floor(1 - np.log(arrival) / np.log(SCALE_BASE)) + 60, 0, 255).astype(np.uint8)
 
 
+def low_bits(registers: np.ndarray) -> np.ndarray:
+    """The lowest bits of a sketch's registers, then the second lowest: a quarter of its size."""
+    return np.concatenate([np.packbits(registers & 1), np.packbits(registers >> 1 & 1)])
+
+
+def agreement(own: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """The share of registers whose low bits in ``own`` equal those in each row of ``others``."""
+    differ = others ^ own
+    half = differ.shape[1] // 2
+    return 1 - np.bitwise_count(differ[:, :half] | differ[:, half:]).sum(axis=1) / REGISTERS
+
+
 def estimate_similarity(left: np.ndarray, right: np.ndarray, n_left: np.ndarray,
                         n_right: np.ndarray) -> np.ndarray:
     """The likeliest Jaccard similarity of sets of known sizes, from rows of their registers.
@@ -98,7 +111,7 @@ def _shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
 
 
 def sketch_documents(docs: DataFrame, shingle_words: int, threshold: float) -> DataFrame:
-    """doc_id, n_shingles, a 128-bit key of the set, its registers and the keys of its bands."""
+    """doc_id, n_shingles, a 128-bit key of the set, its registers, their low bits and its bands."""
     rows = band_rows(threshold)
     bands = REGISTERS // rows
     salts = mix(np.arange(1, rows + 1, dtype=np.uint64)) | np.uint64(1)
@@ -106,7 +119,7 @@ def sketch_documents(docs: DataFrame, shingle_words: int, threshold: float) -> D
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, keys, others, registers, buckets = [], [], [], [], []
+            sizes, keys, others, registers, brief, buckets = [], [], [], [], [], []
             for own in _shingle_sets(batch.column(1), shingle_words):
                 found = sketch(own)
                 values = found[:bands * rows].reshape(bands, rows).astype(np.uint64) + np.uint64(1)
@@ -117,17 +130,19 @@ def sketch_documents(docs: DataFrame, shingle_words: int, threshold: float) -> D
                 keys.append(own.sum(dtype=np.uint64))
                 others.append(mix(own ^ np.uint64(len(own))).sum(dtype=np.uint64))
                 registers.append(found.tobytes())
+                brief.append(low_bits(found).tobytes())
                 buckets.append((bucket + numbers).view(np.int64) if len(own) else [])
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes, type=pa.int64()),
                  *(pa.array(np.array(k, dtype=np.uint64).view(np.int64)) for k in (keys, others)),
-                 pa.array(registers, type=pa.binary()),
+                 *(pa.array(b, type=pa.binary()) for b in (registers, brief)),
                  pa.array(buckets, type=pa.list_(pa.int64()))],
-                names=["doc_id", "n_shingles", "key", "other_key", "registers", "buckets"])
+                names=["doc_id", "n_shingles", "key", "other_key", "registers", "low_bits",
+                       "buckets"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         run, "doc_id long, n_shingles long, key long, other_key long, registers binary, "
-             "buckets array<long>")
+             "low_bits binary, buckets array<long>")
 
 
 def _least_estimate(threshold: float) -> float:
@@ -211,10 +226,11 @@ def _central_pairs(members: DataFrame) -> DataFrame:
 
 def _outlying_pairs(members: DataFrame, components: DataFrame, sketches: DataFrame,
                     threshold: float) -> DataFrame:
-    """Likely pairs between different components of a bucket.
+    """Pairs between different components of a bucket that may be similar.
 
     One side of each is outside the bucket's largest component. Members travel in blocks of
-    bounded size, and each block of outliers meets every block of its bucket once.
+    bounded size, with only the low bits of their registers, and each block of outliers meets every
+    block of its bucket once.
     """
     placed = members.select("bucket", "doc_id").join(
         components.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
@@ -227,43 +243,37 @@ def _outlying_pairs(members: DataFrame, components: DataFrame, sketches: DataFra
     rows = placed.join(mixed, "bucket").withColumns({
         "outside": F.col("component") != F.col("main"),
         "block": F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("size") / _BLOCK))})
-    columns = ("doc_id", "component", "n_shingles", "registers")
+    columns = ("doc_id", "component", "n_shingles", "low_bits")
     blocks = written(
-        rows.join(sketches.select("doc_id", "n_shingles", "registers"), "doc_id")
+        rows.join(sketches.select("doc_id", "n_shingles", "low_bits"), "doc_id")
         .groupBy("bucket", "outside", "block")
         .agg(F.collect_list(F.struct(*columns)).alias("rows")), "blocks")
     outliers = blocks.where("outside").select("bucket", F.col("block").alias("own_block"),
                                               F.col("rows").alias("own_rows"))
-    least = _least_estimate(threshold)
+    agree = threshold + (1 - threshold) * _AGREE_BY_CHANCE
+    least = agree - _SLACK * np.sqrt(agree * (1 - agree) / REGISTERS)
 
     def unpack(rows: pa.Array) -> list[np.ndarray]:
         values = rows.values
         ids, groups, sizes = (values.field(c).to_numpy() for c in columns[:3])
         return [ids, groups, sizes, np.frombuffer(
-            b"".join(values.field("registers").to_pylist()), np.uint8).reshape(-1, REGISTERS)]
+            b"".join(values.field("low_bits").to_pylist()), np.uint64).reshape(len(ids), -1)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for own, others in zip(batch.column(0), batch.column(1)):
-                ids, groups, sizes, registers = unpack(own)
-                other_ids, other_groups, other_sizes, other_registers = unpack(others)
-                lefts, rights = [], []
+                ids, groups, sizes, bits = unpack(own)
+                other_ids, other_groups, other_sizes, other_bits = unpack(others)
                 for row in range(len(ids)):
-                    near = np.flatnonzero(
-                        (other_groups != groups[row])
-                        & (np.minimum(other_sizes, sizes[row])
-                           >= np.maximum(other_sizes, sizes[row]) * (threshold - 1e-9)))
-                    # Equal registers are at least as frequent as common shingles.
-                    same = (other_registers[near] == registers[row]).mean(axis=1)
-                    near = near[same >= least]
-                    lefts += [row] * len(near)
-                    rights += near.tolist()
-                if lefts:
-                    likely = estimate_similarity(registers[lefts], other_registers[rights],
-                                                 sizes[lefts], other_sizes[rights]) >= least
-                    a, b = ids[lefts][likely], other_ids[rights][likely]
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], names=["a", "b"])
+                    fits = ((other_groups != groups[row])
+                            & (np.minimum(other_sizes, sizes[row])
+                               >= np.maximum(other_sizes, sizes[row]) * (threshold - 1e-9))
+                            & (agreement(bits[row], other_bits) >= least))
+                    if fits.any():
+                        near = other_ids[fits]
+                        yield pa.RecordBatch.from_arrays(
+                            [pa.array(np.minimum(near, ids[row])),
+                             pa.array(np.maximum(near, ids[row]))], names=["a", "b"])
 
     return (outliers.join(blocks, "bucket")
             .where(~F.col("outside") | (F.col("block") >= F.col("own_block")))
@@ -280,8 +290,9 @@ def similar_links(docs: DataFrame, sketches: DataFrame, shingle_words: int,
     members = written(_bucket_members(sketches), "members")
     likely = written(_likely(_central_pairs(members), sketches, threshold), "likely")
     central = written(_confirmed(likely, docs, shingle_words, percent), "links")
-    rest = written(_outlying_pairs(members, connected_components(central), sketches, threshold)
-                   .join(likely, ["a", "b"], "left_anti"), "likely")
+    outlying = _outlying_pairs(members, connected_components(central), sketches, threshold)
+    rest = written(_likely(outlying.join(likely, ["a", "b"], "left_anti"), sketches, threshold),
+                   "likely")
     return central.union(written(_confirmed(rest, docs, shingle_words, percent), "links"))
 
 
