@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -69,49 +69,50 @@ def check_foreign_keys(tables: dict[str, DataFrame]) -> DataFrame:
 def check_bounds(tables: dict[str, DataFrame]) -> DataFrame:
     """Values too long or too large for the declared sizes: ``tabla, columna, valor, motivo``.
 
-    Works on the load before rounding: a number violates its limit when its
+    Reads each table once, before rounding: a number violates its limit when its
     magnitude after rounding to the column's scale reaches the limit.
     """
-    parts = []
+    broken: dict[str, list[Column]] = {}
+
+    def rule(table: str, column: str, too_big: Column, reason: str) -> None:
+        broken.setdefault(table, []).append(F.when(too_big, F.struct(
+            F.lit(column).alias("columna"), F.col(column).cast("string").alias("valor"),
+            F.lit(reason).alias("motivo"))))
+
+    present = {(t, c) for t, df in tables.items() for c in df.columns}
     for (table, column), limit in TEXT_LIMITS.items():
-        df = tables.get(table)
-        if df is None or column not in df.columns:
-            continue
-        text = F.col(column).cast("string")
-        parts.append(df.where(F.char_length(text) > limit).select(
-            F.lit(table).alias("tabla"), F.lit(column).alias("columna"),
-            text.alias("valor"), F.lit("longitud").alias("motivo")))
+        if (table, column) in present:
+            rule(table, column, F.char_length(F.col(column).cast("string")) > limit, "longitud")
     for (table, column), (scale, limit) in NUMERIC_LIMITS.items():
-        df = tables.get(table)
-        if df is None or column not in df.columns:
-            continue
-        value = F.col(column)
-        rounded = F.round(value.cast(T.DecimalType(38, 10))
-                          if not isinstance(df.schema[column].dataType, T.DoubleType)
-                          else value, scale)
-        too_big = value.isNotNull() & ~F.isnan(value.cast("double")) & (
-            F.abs(rounded.cast("double")) >= float(limit))
-        parts.append(df.where(too_big).select(
-            F.lit(table).alias("tabla"), F.lit(column).alias("columna"),
-            value.cast("string").alias("valor"), F.lit("desborde").alias("motivo")))
-    return _union(parts, "bounds")
-
-
-def validation_summary(tables: dict[str, DataFrame], bounds_tables: dict[str, DataFrame]
-                       | None = None) -> DataFrame:
+        if (table, column) in present:
+            value = F.col(column)
+            if not isinstance(tables[table].schema[column].dataType, T.DoubleType):
+                value = value.cast(T.DecimalType(38, 10))
+            too_big = ~F.isnan(value.cast("double")) & (
+                F.abs(F.round(value, scale).cast("double")) >= float(limit))
+            rule(table, column, too_big, "desborde")
+    return _union([
+        tables[table].select(F.explode(F.array_compact(F.array(*rules))).alias("b"))
+        .select(F.lit(table).alias("tabla"), "b.columna", "b.valor", "b.motivo")
+        for table, rules in broken.items()], "bounds")
+
+
+CHECKS = {
+    "not_null": lambda tables: check_not_null(tables).where(F.col("nulos") > 0),
+    "unique": check_unique,
+    "foreign_keys": check_foreign_keys,
+    "bounds": check_bounds,
+}
+
+
+def validation_summary(tables: dict[str, DataFrame],
+                       checks: tuple[str, ...] = tuple(CHECKS)) -> DataFrame:
     """One row per check: ``chequeo, violaciones``.
 
     For ``not_null`` only columns with nulls count as violations.
     """
-    nn = check_not_null(tables).where(F.col("nulos") > 0)
-    checks = {
-        "not_null": nn,
-        "unique": check_unique(tables),
-        "foreign_keys": check_foreign_keys(tables),
-        "bounds": check_bounds(bounds_tables or tables),
-    }
-    parts = [df.agg(F.count(F.lit(1)).alias("violaciones")).select(
-        F.lit(name).alias("chequeo"), "violaciones") for name, df in checks.items()]
+    parts = [CHECKS[name](tables).agg(F.count(F.lit(1)).alias("violaciones")).select(
+        F.lit(name).alias("chequeo"), "violaciones") for name in checks]
     return reduce(DataFrame.unionByName, parts)
 
 

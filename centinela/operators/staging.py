@@ -105,14 +105,18 @@ STAGED_COLUMNS = ("transaction_id", "customer_id", "merchant_id", "fecha_complet
 
 
 def stage_fact(src: dict[str, DataFrame], aug: Augmentation = Augmentation(),
-               threshold: float = X.CARD_SCORE_THRESHOLD, keep_copy: bool = False) -> DataFrame:
+               threshold: float = X.CARD_SCORE_THRESHOLD, keep_copy: bool = False,
+               assembled: DataFrame | None = None) -> DataFrame:
     """The staged fact with natural keys: assembled rows, shifted copies and card tokens.
 
     The token is computed once per assembled row, before the copies: the stride
     is even, so every copy has the base id's parity. ``aug=BASE_ONLY`` gives the
-    base rows (copy 0) without generating the other copies.
+    base rows (copy 0) without generating the other copies. ``assembled`` may hold rows that are
+    assembled already; its further columns are carried along.
     """
-    base = assemble_transactions(src).withColumn(
+    rows = assemble_transactions(src) if assembled is None else assembled
+    further = [c for c in rows.columns if c not in ASSEMBLED_COLUMNS]
+    base = rows.withColumn(
         "tarjeta_simulada_hash",
         X.card_token("customerid", "anomalyscore", "transactionid", threshold))
     if aug.copies > 1:
@@ -132,7 +136,7 @@ def stage_fact(src: dict[str, DataFrame], aug: Augmentation = Augmentation(),
     ]
     if keep_copy:
         cols.append(F.col("copia"))
-    return copies.select(*cols)
+    return copies.select(*cols, *further)
 
 
 def card_fingerprints(src: dict[str, DataFrame],

@@ -2,7 +2,7 @@
 
 Reports run over a published warehouse. ``warehouse_for`` loads the extracts
 once per session into a folder below the session's checkpoint folder and
-reuses that published version for every later report in the same session.
+reuses that published version for later reports until an extract changes.
 """
 
 from __future__ import annotations
@@ -22,16 +22,18 @@ from centinela.plans import reports as R
 from centinela.plans import warehouse as W
 from centinela.schemas import SOURCES
 from centinela.session import scratch_path
+from centinela.sources import catalog
 from centinela.sources import extracts as E
 from centinela.sources import warehouse_store as store
 from centinela.streaming import pipelines as SP
 
-_LOADED: dict[tuple[str, str], store.Warehouse] = {}
+_LOADED: dict[tuple[str, str, int], store.Warehouse] = {}
 
 
 def warehouse_for(spark: SparkSession, source_dir: str) -> store.Warehouse:
-    """The warehouse loaded from ``source_dir`` in this session (loaded on first use)."""
-    key = (spark.sparkContext.applicationId, source_dir.rstrip("/"))
+    """The warehouse loaded from the extracts as they are now (loaded on first use)."""
+    key = (spark.sparkContext.applicationId, source_dir.rstrip("/"),
+           E.files_fingerprint(spark, source_dir))
     if key not in _LOADED:
         root = scratch_path(spark, "warehouse")
         W.run_fraud_warehouse_load(spark, source_dir, root)
@@ -136,6 +138,14 @@ def load_warehouse_tables(spark: SparkSession, source_dir: str) -> DataFrame:
     return W.loaded_rows(store.read_version(spark, root))
 
 
+def create_warehouse_schema(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Loads the extracts, names the four tables for SQL and describes their columns."""
+    root = scratch_path(spark, "warehouse")
+    W.run_fraud_warehouse_load(spark, source_dir, root)
+    catalog.register_tables(spark, root)
+    return catalog.describe_tables(spark)
+
+
 def rejected_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
     return warehouse_for(spark, source_dir).rechazos
 
@@ -216,6 +226,11 @@ impossible_travel = _report(R.impossible_travel)
 dormant_reactivation = _report(R.dormant_reactivation)
 customer_rolling_spend = _report(R.customer_rolling_spend)
 purchase_bursts = _report(R.purchase_bursts)
+dashboard_slice_summary = _report(R.dashboard_slice_summary)
+
+
+def common_point_of_compromise(spark: SparkSession, source_dir: str) -> DataFrame:
+    return R.common_point_of_compromise(sources(spark, source_dir))
 
 
 def base_rows(spark: SparkSession, source_dir: str) -> DataFrame:

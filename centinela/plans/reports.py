@@ -476,3 +476,43 @@ def purchase_bursts(wh: Warehouse, minutes: int = 10, min_count: int = 5) -> Dat
     best = S.densest_span(rows, "customer_id", "fecha_completa", minutes * X.MICROS_PER_MINUTE,
                           X.MICROS_PER_HOUR, "max_compras_10min", "inicio")
     return best.where(F.col("max_compras_10min") >= min_count)
+
+
+def dashboard_slice_summary(wh: Warehouse) -> DataFrame:
+    """Totals per category and merchant name, from which any dashboard selection follows.
+
+    The fact is summed by merchant key first, so only small groups meet the merchant names.
+    """
+    fraud = F.col("es_fraude") == 1
+    by_key = wh.fact_transacciones.groupBy("categoria", "comercio_key").agg(
+        F.count(F.lit(1)).alias("total"), F.sum("monto").alias("monto"),
+        F.sum("es_fraude").alias("fraudes"), F.sum(F.when(fraud, F.col("monto"))).alias(
+            "monto_fraude"),
+        F.count("anomaly_score").alias("con_score"), F.sum("anomaly_score").alias("suma_score"))
+    named = by_key.join(wh.dim_comercios.select("comercio_key", "nombre_comercio"), "comercio_key")
+    return named.groupBy("categoria", "nombre_comercio").agg(
+        F.sum("total").alias("total"), F.sum("monto").cast(LOSS).alias("monto"),
+        F.sum("fraudes").alias("fraudes"), F.sum("monto_fraude").cast(LOSS).alias("monto_fraude"),
+        F.sum("con_score").alias("con_score"),
+        F.coalesce(F.sum("suma_score"), F.lit(0)).cast("decimal(16,4)").alias("suma_score"))
+
+
+def common_point_of_compromise(src: dict[str, DataFrame]) -> DataFrame:
+    """Merchants by how many of the customers who bought there before any fraud met one later.
+
+    A customer is exposed at a merchant by a purchase strictly before their first fraud, or by any
+    purchase if they never had one. Repeated rows change nothing.
+    """
+    bought = (src["records"].where("customerid IS NOT NULL").select("transactionid", "customerid")
+              .join(src["metadata"].select("transactionid", "timestamp", "merchantid"),
+                    "transactionid"))
+    frauds = src["fraud_indicators"].where("fraudindicator = 1").select("transactionid")
+    first_fraud = (bought.join(frauds, "transactionid", "left_semi").groupBy("customerid")
+                   .agg(F.min("timestamp").alias("first_fraud"), F.lit(True).alias("victim")))
+    visits = bought.where("merchantid IS NOT NULL").groupBy("merchantid", "customerid").agg(
+        F.min("timestamp").alias("first_visit"))
+    exposed = visits.join(first_fraud, "customerid", "left").where(
+        "victim IS NULL OR first_visit < first_fraud")
+    return exposed.groupBy(F.col("merchantid").alias("merchant_id")).agg(
+        F.count(F.lit(1)).alias("clientes"), F.count("victim").alias("victimas")).withColumn(
+        "pct_victimas", F.lit(100.0) * F.col("victimas") / F.col("clientes"))

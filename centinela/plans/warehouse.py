@@ -12,7 +12,6 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,7 +20,9 @@ from centinela.functions import expressions as X
 from centinela.operators import dimensions as D
 from centinela.operators import ordering as O
 from centinela.operators import quality as Q
-from centinela.operators.staging import Augmentation, check_stride, stage_fact
+from centinela.operators.staging import (Augmentation, assemble_transactions, check_stride,
+                                         stage_fact)
+from centinela.session import written
 from centinela.sources import warehouse_store as store
 from centinela.sources.extracts import read_source_extracts
 
@@ -55,39 +56,35 @@ class PreparedLoad:
                 "dim_tiempo": self.times, "fact_transacciones": self.fact()}
 
 
-def key_lookups(customers: DataFrame, merchants: DataFrame, times: DataFrame
-                ) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Surrogate and natural key pairs of the three dimensions.
+def staged_with_keys(src: dict[str, DataFrame], aug: Augmentation, customers: DataFrame,
+                     merchants: DataFrame) -> DataFrame:
+    """The staged rows with their customer and merchant keys (NULL when unresolved).
 
-    Natural ids are compared as decimal text; for integer ids that equals
-    comparing the integers, which joins on a cheaper key.
+    Neither key depends on the copy, so both are looked up before the copies are made, and those
+    rows are written once: the checks, the fact and the rejected rows all start from them. Joins
+    are left to the planner: a dimension that proves small at run time is broadcast, a large one is
+    sort-merge joined and adaptive execution splits the partitions of hot customers or merchants.
     """
-    return (
-        customers.select("cliente_key", F.col("customer_id").try_cast("long").alias("_cid")),
-        merchants.select("comercio_key", F.col("merchant_id").try_cast("long").alias("_mid")),
-        times.select("tiempo_key", F.col("fecha_completa").alias("_ts")),
-    )
+    keys = (customers.select("cliente_key", F.col("customer_id").try_cast("long")
+                             .alias("customerid")),
+            merchants.select("comercio_key", F.col("merchant_id").try_cast("long")
+                             .alias("merchantid")))
+    base = (assemble_transactions(src).join(keys[0], "customerid", "left")
+            .join(keys[1], "merchantid", "left"))
+    return stage_fact(src, aug, assembled=written(base, "keyed"))
 
 
-def resolve_keys(staged: DataFrame, customers: DataFrame, merchants: DataFrame,
-                 times: DataFrame) -> DataFrame:
-    """Left-joins the staged rows to the three key lookups.
+def with_time_keys(staged: DataFrame, times: DataFrame) -> DataFrame:
+    """Adds the key of each row's timestamp."""
+    return staged.join(times.select("tiempo_key", "fecha_completa"), "fecha_completa", "left")
 
-    Joins are left to the planner: a dimension that proves small at run time is
-    broadcast, a large one is sort-merge joined and adaptive execution splits
-    the partitions of hot customers or merchants.
-    """
-    cust, merch, tim = key_lookups(customers, merchants, times)
-    return (staged
-            .join(cust, staged["customer_id"] == cust["_cid"], "left")
-            .join(merch, staged["merchant_id"] == merch["_mid"], "left")
-            .join(tim, staged["fecha_completa"] == tim["_ts"], "left")
-            .drop("_cid", "_mid", "_ts"))
 
+_UNRESOLVED = "cliente_key IS NULL OR comercio_key IS NULL OR fecha_completa IS NULL"
 
-def _resolved(df: DataFrame) -> DataFrame:
-    return df.where(F.col("cliente_key").isNotNull() & F.col("comercio_key").isNotNull()
-                    & F.col("tiempo_key").isNotNull())
+
+def loadable(staged: DataFrame) -> DataFrame:
+    """The staged rows that belong in the fact. Every staged timestamp is in the time dimension."""
+    return staged.where(f"NOT ({_UNRESOLVED})")
 
 
 def fact_rows(resolved: DataFrame, typed: bool = True) -> DataFrame:
@@ -96,7 +93,7 @@ def fact_rows(resolved: DataFrame, typed: bool = True) -> DataFrame:
     The key is ``monotonically_increasing_id() + 1``: distinct and positive in
     one evaluation; the written table is what fixes it.
     """
-    rows = _resolved(resolved)
+    rows = loadable(resolved)
     money = X.round_money("monto") if typed else F.col("monto")
     score = X.round_score("anomaly_score") if typed else F.col("anomaly_score")
     return rows.select(
@@ -108,12 +105,9 @@ def fact_rows(resolved: DataFrame, typed: bool = True) -> DataFrame:
     )
 
 
-def reject_rows(resolved: DataFrame) -> DataFrame:
+def reject_rows(staged: DataFrame) -> DataFrame:
     """Staged rows left out of the fact, with the reason flags."""
-    return resolved.where(
-        F.col("cliente_key").isNull() | F.col("comercio_key").isNull()
-        | F.col("tiempo_key").isNull()
-    ).select(
+    return staged.where(_UNRESOLVED).select(
         "transaction_id", "customer_id", "merchant_id", "fecha_completa",
         F.col("cliente_key").isNull().alias("sin_cliente"),
         F.col("comercio_key").isNull().alias("sin_comercio"),
@@ -127,9 +121,18 @@ def prepare_load(src: dict[str, DataFrame], aug: Augmentation = Augmentation())
     customers = D.keyed_customers(src)
     merchants = D.build_merchant_dimension(src)
     times = D.build_time_dimension(src, aug)
-    staged = stage_fact(src, aug)
-    return PreparedLoad(customers, merchants, times, resolve_keys(staged, customers, merchants,
-                                                                  times))
+    staged = staged_with_keys(src, aug, customers, merchants)
+    return PreparedLoad(customers, merchants, times, with_time_keys(staged, times))
+
+
+_WRITTEN_CHECKS = ("not_null", "unique", "foreign_keys")
+
+
+def _assert_bounds(customers: DataFrame, merchants: DataFrame, staged: DataFrame) -> None:
+    """Fails on values too large for the warehouse while they are still unrounded."""
+    Q.assert_valid(Q.validation_summary({
+        "dim_clientes": customers, "dim_comercios": merchants,
+        "fact_transacciones": loadable(staged)}, ("bounds",)))
 
 
 def load_warehouse(spark: SparkSession, src: dict[str, DataFrame], root: str,
@@ -147,40 +150,34 @@ def load_warehouse(spark: SparkSession, src: dict[str, DataFrame], root: str,
     check_stride(src["records"], aug)
     version = store.new_version_id()
 
-    customers = D.type_customers(D.keyed_customers(src))
+    customers = D.keyed_customers(src)
     merchants = D.build_merchant_dimension(src)
     times = D.build_time_dimension(src, aug)
-    for name, df in (("dim_clientes", customers), ("dim_comercios", merchants),
+    staged = staged_with_keys(src, aug, customers, merchants)
+    _assert_bounds(customers, merchants, staged)
+    for name, df in (("dim_clientes", D.type_customers(customers)), ("dim_comercios", merchants),
                      ("dim_tiempo", times)):
         store.write_table(df, root, version, name)
         note(f"wrote {name}")
 
-    dims = {name: store.read_table(spark, root, version, name)
-            for name in ("dim_clientes", "dim_comercios", "dim_tiempo")}
-    staged = stage_fact(src, aug)
-    resolved = resolve_keys(staged, dims["dim_clientes"], dims["dim_comercios"],
-                            dims["dim_tiempo"]).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        fact_obs = Observation("fact")
-        store.write_table(fact_rows(resolved).observe(fact_obs, F.count(F.lit(1)).alias("n")),
-                          root, version, "fact_transacciones")
-        note("wrote fact_transacciones")
-        rej_obs = Observation("rejects")
-        store.write_table(reject_rows(resolved).observe(rej_obs, F.count(F.lit(1)).alias("n")),
-                          root, version, store.REJECTS_TABLE)
-        note("wrote rechazos")
-    finally:
-        resolved.unpersist()
-
-    written = store.read_version(spark, root, version)
-    Q.assert_valid(Q.validation_summary(written.tables()))
+    fact = fact_rows(with_time_keys(staged, store.read_table(spark, root, version, "dim_tiempo")))
+    fact_obs, rej_obs = Observation("fact"), Observation("rejects")
+    store.write_table(fact.observe(fact_obs, F.count(F.lit(1)).alias("n")),
+                      root, version, "fact_transacciones")
+    note("wrote fact_transacciones")
+    store.write_table(reject_rows(staged).observe(rej_obs, F.count(F.lit(1)).alias("n")),
+                      root, version, store.REJECTS_TABLE)
+    note("wrote rechazos")
+
+    loaded = store.read_version(spark, root, version)
+    Q.assert_valid(Q.validation_summary(loaded.tables(), _WRITTEN_CHECKS))
     note("validated")
     store.publish(spark, root, version, parent)
     note("published")
 
     fact_n = int(fact_obs.get["n"])
     rej_n = int(rej_obs.get["n"])
-    dims = store.table_counts({k: v for k, v in written.tables().items()
+    dims = store.table_counts({k: v for k, v in loaded.tables().items()
                                if k != "fact_transacciones"}).collect()
     counts = [(r["tabla"], int(r["filas"])) for r in dims] + [
         ("fact_staged", fact_n + rej_n), ("fact_transacciones", fact_n), ("rechazos", rej_n)]
@@ -191,9 +188,13 @@ def load_warehouse(spark: SparkSession, src: dict[str, DataFrame], root: str,
 
 def run_fraud_warehouse_load(spark: SparkSession, source_dir: str, root: str,
                              aug: Augmentation = Augmentation(),
-                             progress: Callable[[str], None] | None = None) -> DataFrame:
-    """Entry point: reads the ten extracts under ``source_dir`` and loads ``root``."""
-    return load_warehouse(spark, read_source_extracts(spark, source_dir), root, aug, progress)
+                             progress: Callable[[str], None] | None = None,
+                             fmt: str = "parquet") -> DataFrame:
+    """Entry point: reads the ten extracts under ``source_dir`` and loads ``root``.
+
+    ``fmt`` is the format of the extracts: 'parquet' or 'csv'.
+    """
+    return load_warehouse(spark, read_source_extracts(spark, source_dir, fmt), root, aug, progress)
 
 
 def loaded_rows(wh: store.Warehouse) -> DataFrame:
@@ -277,6 +278,16 @@ def _new_members(candidates: DataFrame, existing: DataFrame, natural: str, key:
     return keyed.withColumn(key, F.col(key) + F.lit(int(top))).select(*existing.columns)
 
 
+def _loaded_id_range(current: store.Warehouse, aug: Augmentation) -> DataFrame:
+    """The smallest and largest base transaction id of all loaded and rejected rows."""
+    ids = current.fact_transacciones.select(F.col("transaction_id").cast("long").alias("id"))
+    if current.rechazos is not None:
+        ids = ids.unionByName(current.rechazos.select(F.col("transaction_id").alias("id")))
+    last_copy = F.lit((aug.copies - 1) * aug.stride)
+    return ids.agg(F.array(F.min("id"), F.max("id") - last_copy).alias("ends")).select(
+        F.explode("ends").alias("transactionid"))
+
+
 def merge_warehouse_batch(spark: SparkSession, src: dict[str, DataFrame], root: str,
                           aug: Augmentation = Augmentation(),
                           progress: Callable[[str], None] | None = None) -> str:
@@ -285,16 +296,17 @@ def merge_warehouse_batch(spark: SparkSession, src: dict[str, DataFrame], root:
     Unseen customers, merchants and timestamps get keys above the current
     maxima; existing rows and keys are untouched. The new version reuses every
     previous part and adds one part per table holding only the batch's rows,
-    so nothing already loaded is rewritten. Validation runs before publishing.
+    so nothing already loaded is rewritten. The new rows are validated before publishing; ids of
+    the batch must lie within one stride of all loaded ones.
     """
     note = progress or (lambda _step: None)
     current = store.read_version(spark, root)
-    check_stride(src["records"], aug)
+    check_stride(src["records"].select("transactionid").unionByName(
+        _loaded_id_range(current, aug)), aug)
     version = store.new_version_id()
 
     new_customers = _new_members(
-        D.type_customers(D.customer_rows(src).drop("customerid")).withColumn("cliente_key",
-                                                                             F.lit(None)),
+        D.customer_rows(src).drop("customerid").withColumn("cliente_key", F.lit(None)),
         current.dim_clientes, "customer_id", "cliente_key", ["customer_id"])
     new_merchants = _new_members(
         D.build_merchant_dimension(src), current.dim_comercios, "merchant_id", "comercio_key",
@@ -302,34 +314,33 @@ def merge_warehouse_batch(spark: SparkSession, src: dict[str, DataFrame], root:
     times = D.calendar_parts(D.staged_timestamps(src, aug)).withColumn("tiempo_key", F.lit(None))
     new_times = _new_members(times, current.dim_tiempo, "fecha_completa", "tiempo_key",
                              ["fecha_completa"])
-    for name, df in (("dim_clientes", new_customers), ("dim_comercios", new_merchants),
-                     ("dim_tiempo", new_times)):
+    staged = staged_with_keys(
+        src, aug,
+        *(old.select(*pair).unionByName(new.select(*pair)) for old, new, pair in (
+            (current.dim_clientes, new_customers, ("cliente_key", "customer_id")),
+            (current.dim_comercios, new_merchants, ("comercio_key", "merchant_id")))))
+    _assert_bounds(new_customers, new_merchants, staged)
+    for name, df in (("dim_clientes", D.type_customers(new_customers)),
+                     ("dim_comercios", new_merchants), ("dim_tiempo", new_times)):
         store.write_table(df, root, version, name)
         note(f"wrote {name}")
 
-    base = root.rstrip("/")
-    merged = {name: current_df.unionByName(spark.read.schema(store.WAREHOUSE_TABLES[name])
-                                           .parquet(f"{base}/v={version}/{name}"))
-              for name, current_df in (("dim_clientes", current.dim_clientes),
-                                       ("dim_comercios", current.dim_comercios),
-                                       ("dim_tiempo", current.dim_tiempo))}
-    resolved = resolve_keys(stage_fact(src, aug), merged["dim_clientes"], merged["dim_comercios"],
-                            merged["dim_tiempo"]).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        top = current.fact_transacciones.agg(
-            F.coalesce(F.max("transaccion_key"), F.lit(0)).alias("m")).first()["m"]
-        fact = fact_rows(resolved).withColumn(
-            "transaccion_key", F.col("transaccion_key") + F.lit(int(top)))
-        store.write_table(fact, root, version, "fact_transacciones")
-        store.write_table(reject_rows(resolved), root, version, store.REJECTS_TABLE)
-        note("wrote fact_transacciones")
-    finally:
-        resolved.unpersist()
+    all_times = current.dim_tiempo.unionByName(
+        store.read_table(spark, root, version, "dim_tiempo"))
+    top = current.fact_transacciones.agg(
+        F.coalesce(F.max("transaccion_key"), F.lit(0)).alias("m")).first()["m"]
+    fact = fact_rows(with_time_keys(staged, all_times)).withColumn(
+        "transaccion_key", F.col("transaccion_key") + F.lit(int(top)))
+    store.write_table(fact, root, version, "fact_transacciones")
+    store.write_table(reject_rows(staged), root, version, store.REJECTS_TABLE)
+    note("wrote fact_transacciones")
 
     parts = {name: list(current.parts.get(name, [])) + [f"v={version}/{name}"]
              for name in [*store.WAREHOUSE_TABLES, store.REJECTS_TABLE]}
     candidate = store.read_parts(spark, root, parts, version)
-    Q.assert_valid(Q.validation_summary(candidate.tables()))
+    new_fact = store.read_table(spark, root, version, "fact_transacciones")
+    Q.assert_valid(Q.validation_summary(
+        {**candidate.tables(), "fact_transacciones": new_fact}, _WRITTEN_CHECKS))
     note("validated")
     store.publish(spark, root, version, current.version, parts)
     note("published")

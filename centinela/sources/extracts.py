@@ -61,6 +61,16 @@ def read_source_extracts(spark: SparkSession, source_dir: str,
     return {name: read_extract(spark, source_dir, name, fmt) for name in SOURCES}
 
 
+def files_fingerprint(spark: SparkSession, source_dir: str) -> int:
+    """A number that changes when any file of the ten extracts does (by name, size or time)."""
+    try:
+        files = (spark.read.format("binaryFile").option("recursiveFileLookup", True)
+                 .load([source_path(source_dir, name) for name in SOURCES]))
+    except AnalysisException as exc:
+        raise MissingExtractError(f"an extract is missing in {source_dir}: {exc}") from exc
+    return files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
+
+
 def extract_row_counts(sources: dict[str, DataFrame]) -> DataFrame:
     """One row per source: ``fuente`` and ``filas`` (rows read, repeats counted)."""
     parts = [df.agg(F.count(F.lit(1)).alias("filas")).select(
@@ -82,7 +92,9 @@ def read_csv_by_name(spark: SparkSession, path: str, schema: T.StructType,
            .option("header", True)
            .option("inferSchema", False)
            .option("mode", "FAILFAST")
-           .option("multiLine", False)
+           .option("multiLine", True)  # quoted text may hold line breaks
+           .option("quote", '"')
+           .option("escape", '"')
            .csv(path))
     by_lower = {c.strip().lower(): c for c in raw.columns}
     cols: list[Column] = []

@@ -42,6 +42,10 @@ _LOG_SCHEMA = T.StructType([
 ])
 
 
+class StaleVersionError(RuntimeError):
+    """Another version was published since this one was begun."""
+
+
 @dataclass
 class Warehouse:
     """The four published tables of one version (and its rejected staged rows)."""
@@ -84,9 +88,18 @@ def own_parts(version: str, tables: list[str]) -> dict[str, list[str]]:
 
 def publish(spark: SparkSession, root: str, version: str, parent: str | None = None,
             parts: dict[str, list[str]] | None = None) -> None:
-    """Makes a fully written version current by appending it to the version log."""
+    """Makes a fully written version current by appending it to the version log.
+
+    ``parent`` is the version that was current when the load began. If another one has been
+    published since, this one would hide its rows, so it is refused.
+    """
+    current = current_version(spark, root)
+    if current != parent:
+        raise StaleVersionError(
+            f"version {version} was built on {parent}, but {current} is current now; load again")
     parts = parts or own_parts(version, [*WAREHOUSE_TABLES, REJECTS_TABLE])
-    row = [(version, _dt.datetime.now(_dt.timezone.utc).isoformat(), parent, json.dumps(parts))]
+    now = _dt.datetime.now(_dt.timezone.utc).isoformat(timespec="microseconds")
+    row = [(version, now, parent, json.dumps(parts))]
     spark.createDataFrame(row, _LOG_SCHEMA).coalesce(1).write.mode("append").json(
         f"{root.rstrip('/')}/{VERSION_LOG}")
 
@@ -100,7 +113,8 @@ def _log(spark: SparkSession, root: str) -> list:
 
 
 def published_versions(spark: SparkSession, root: str) -> list[str]:
-    return sorted(r["version"] for r in _log(spark, root))
+    """All published versions, the current one last."""
+    return [r["version"] for r in sorted(_log(spark, root), key=lambda r: r["published_at"])]
 
 
 def version_parts(spark: SparkSession, root: str, version: str) -> dict[str, list[str]]:
