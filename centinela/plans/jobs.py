@@ -327,3 +327,13 @@ def streaming_hourly_fraud_counts(spark: SparkSession, source_dir: str) -> DataF
     SP.run_aggregate(SP.hourly_counts(SP.enrich(records, sides)), ["inicio"],
                      f"{work}/out", f"{work}/checkpoint")
     return SP.hourly_totals(spark, f"{work}/out")
+
+
+def streaming_velocity_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Streams the transactions' metadata through the card-cloning rule and returns its alerts."""
+    metadata = SP.record_stream(spark, f"{source_dir}/{SOURCES['metadata'][0]}.[p]arquet",
+                                source="metadata")
+    work = scratch_path(spark, "stream-velocity")
+    SP.run_aggregate(SP.velocity_groups(metadata, sources(spark, source_dir)["records"]),
+                     ["customer_id", "hora"], f"{work}/out", f"{work}/checkpoint")
+    return SP.raised_alerts(spark, f"{work}/out")

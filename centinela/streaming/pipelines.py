@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
@@ -28,13 +28,13 @@ _COMMIT_SCHEMA = T.StructType([T.StructField("batch", T.LongType(), False),
 _EPOCH = _dt.datetime(1970, 1, 1)
 
 
-def record_stream(spark: SparkSession, path: str,
-                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Transaction records arriving as Parquet files in the folder ``path``.
+def record_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
+                  source: str = "records") -> DataFrame:
+    """Transaction records, or another extract, arriving as Parquet files in the folder ``path``.
 
     ``path`` may also be a pattern that matches single files or whole folders.
     """
-    reader = spark.readStream.schema(SOURCES["records"][1])
+    reader = spark.readStream.schema(SOURCES[source][1])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(path)
@@ -138,6 +138,59 @@ def hourly_counts(enriched: DataFrame, lateness: str = "72 hours") -> DataFrame:
     return counts.select(inicio.alias("inicio"), "transacciones", "fraudes")
 
 
+def velocity_groups(metadata: DataFrame, records: DataFrame, max_minutes: int = 10,
+                    lateness: str = "72 hours") -> DataFrame:
+    """Alerts per customer and hour: a purchase soon after the previous one, at another merchant.
+
+    A group holds one hour of a customer's purchases and the ``max_minutes`` before it, which is all
+    that an alert in this hour depends on; so no customer's history has to sit in one group, and a
+    group's state goes once the watermark has passed it. A late purchase changes its group's alerts,
+    and the group is then given again as a whole. Repeated rows count once.
+    """
+    instant = F.timestamp_micros(X.epoch_micros("timestamp"))
+    hours = F.window("_t", f"{60 + max_minutes} minutes", "60 minutes", f"{60 - max_minutes} minutes")
+    purchase = F.struct(F.col("timestamp").alias("at"), F.col("transactionid").alias("id"),
+                        F.col("merchantid").alias("merchant"))
+    known = records.where("customerid IS NOT NULL").select("transactionid", "customerid").distinct()
+    groups = (metadata.where("timestamp IS NOT NULL AND merchantid IS NOT NULL")
+              .withColumn("_t", instant).withWatermark("_t", lateness)
+              .join(known, "transactionid")
+              .groupBy(F.col("customerid").alias("customer_id"), hours.alias("w"))
+              .agg(F.array_sort(F.collect_set(purchase)).alias("purchases")))
+    hour_start = F.unix_micros("w.start") + F.lit(max_minutes * X.MICROS_PER_MINUTE)
+
+    def alert(own: Column, place: Column) -> Column:
+        before = F.get("purchases", place - 1)
+        minutes = X.minutes_between(own["at"], before["at"])
+        return F.when(
+            (before["merchant"] != own["merchant"]) & (minutes <= max_minutes)
+            & (X.epoch_micros(own["at"]) >= hour_start),
+            F.struct(own["id"].alias("transaction_id"), own["at"].alias("fecha_completa"),
+                     own["merchant"].alias("merchant_id"),
+                     before["merchant"].alias("comercio_anterior"), minutes.alias("minutos")))
+
+    return groups.where(F.size("purchases") > 1).select(
+        "customer_id", F.unix_micros("w.start").alias("hora"),
+        F.array_compact(F.transform("purchases", alert)).alias("alertas"))
+
+
+_VELOCITY_SCHEMA = (
+    "customer_id long, hora long, alertas array<struct<transaction_id: long, fecha_completa: "
+    "timestamp_ntz, merchant_id: long, comercio_anterior: long, minutos: double>>")
+
+
+def velocity_alerts(groups: DataFrame) -> DataFrame:
+    """One row per alert of the groups."""
+    return groups.select("customer_id", F.explode("alertas").alias("a")).select(
+        "a.transaction_id", "customer_id", "a.fecha_completa", "a.merchant_id",
+        "a.comercio_anterior", "a.minutos")
+
+
+def raised_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """The alerts that the stream writing to ``root`` has raised and not withdrawn."""
+    return velocity_alerts(read_upserted(spark, root, _VELOCITY_SCHEMA))
+
+
 def run_aggregate(aggregated: DataFrame, keys: list[str], root: str, checkpoint: str) -> None:
     run_to_end(aggregated.writeStream.outputMode("update")
                .foreachBatch(upsert_sink(root, keys)), checkpoint)

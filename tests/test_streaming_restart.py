@@ -45,3 +45,46 @@ def test_restart_neither_loses_nor_repeats_rows(spark, sf_odd):
     batch = want.groupBy("categoria").agg(F.count(F.lit(1)), F.count_if(F.col("es_fraude") == 1))
     assert not compare_rows([tuple(r) for r in totals.collect()],
                             [tuple(r) for r in batch.collect()])
+
+
+def test_late_purchases_and_a_restart_give_the_alerts_of_the_whole(spark, sf_small):
+    src = read_source_extracts(spark, sf_small)
+    # Made-up purchases: at 12:58 and 13:08 in two merchants, exactly ten minutes apart, and a
+    # later arrival at 13:02 between them, which takes over as the previous purchase.
+    made_up = spark.sql("""
+        SELECT id, timestamp_ntz'2024-03-31 12:58:00' + make_dt_interval(0, 0, m, 0) AS timestamp, s
+        FROM VALUES (-91L, 0, 1L), (-93L, 10, 2L), (-92L, 4, 2L) AS x(id, m, s)""").toDF(
+        "transactionid", "timestamp", "merchantid")
+    records = src["records"].select("transactionid", "customerid").unionByName(
+        made_up.selectExpr("transactionid", "-5L AS customerid"))
+    metadata = src["metadata"].select(*made_up.columns)
+    middle = metadata.selectExpr("percentile(transactionid, 0.5)").first()[0]
+    first = F.col("transactionid") <= middle
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+
+    def arrive_and_run(part, rows):
+        rows.coalesce(1).write.parquet(f"{work}/in/part{part}")
+        stream = SP.record_stream(spark, f"{work}/in/*", source="metadata")
+        SP.run_aggregate(SP.velocity_groups(stream, records), ["customer_id", "hora"],
+                         f"{work}/out", f"{work}/checkpoint")
+        return SP.raised_alerts(spark, f"{work}/out")
+
+    arrive_and_run(1, metadata.where(first))
+    raised = arrive_and_run(2, metadata.where(~first).unionByName(
+        made_up.where("transactionid <> -92")))
+    assert [r["minutos"] for r in raised.where("customer_id = -5").collect()] == [10.0]
+    raised = arrive_and_run(3, made_up.where("transactionid = -92"))
+    assert [tuple(r)[0::5] for r in raised.where("customer_id = -5").collect()] == [(-92, 4.0)]
+
+    rows = (metadata.unionByName(made_up).join(records, "transactionid").distinct()
+            .where("customerid IS NOT NULL AND merchantid IS NOT NULL AND timestamp IS NOT NULL"))
+    want, last = [], {}
+    for r in sorted(rows.collect(), key=lambda r: (r["timestamp"], r["transactionid"])):
+        before = last.get(r["customerid"])
+        minutes = before and (r["timestamp"] - before["timestamp"]).total_seconds() / 60
+        if before and minutes <= 10 and before["merchantid"] != r["merchantid"]:
+            want.append((r["transactionid"], r["customerid"], r["timestamp"], r["merchantid"],
+                         before["merchantid"], minutes))
+        last[r["customerid"]] = r
+    assert len(want) > 1
+    assert not compare_rows([tuple(r) for r in raised.collect()], want)
