@@ -8,7 +8,9 @@ the full sets.
 A band's bucket may hold a large family of copies, so pairs within it are never all written out. The
 member that shares most buckets with others, usually the text that the rest were copied from, is
 compared with the whole bucket first. Members that this leaves outside a bucket's largest group then
-meet the rest of the bucket in blocks of sketches, and only likely pairs come out.
+meet the rest of the bucket in blocks. There each set is a row of parity bits, whose differences count
+the shingles that two sets don't share: sharp enough to tell apart copies of one text that each differ
+from the other by a little more than the threshold allows. Only likely pairs come out.
 """
 
 from __future__ import annotations
@@ -29,7 +31,7 @@ SCALE_BASE = 1.08  # ratio of neighbouring register values
 MISSED_SHARE = 1e-5  # the most links at the threshold that banding may fail to bring together
 _SLACK = 5.0  # standard errors below the threshold at which a sketch rules a pair out
 _BLOCK = 256  # shingles hashed at once, and members of a bucket compared at once
-_AGREE_BY_CHANCE = 0.2  # the least share of different registers whose low two bits are equal
+_PARITIES = 4096  # parity bits of a set, a power of two
 _SALTS = mix(np.arange(1, REGISTERS + 1, dtype=np.uint64))
 _LOW, _HIGH = (_SALTS.astype(np.uint32) | np.uint32(1)), (_SALTS >> np.uint64(32)).astype(np.uint32)
 
@@ -59,16 +61,27 @@ def sketch(shingles: np.ndarray) -> np.ndarray:
     return np.clip(np.floor(1 - np.log(arrival) / np.log(SCALE_BASE)) + 60, 0, 255).astype(np.uint8)
 
 
-def low_bits(registers: np.ndarray) -> np.ndarray:
-    """The lowest bits of a sketch's registers, then the second lowest: a quarter of its size."""
-    return np.concatenate([np.packbits(registers & 1), np.packbits(registers >> 1 & 1)])
+def parities(shingles: np.ndarray) -> np.ndarray:
+    """Whether an odd number of distinct shingles fell on each of a row of places, as packed bits.
+
+    The exclusive or of two such rows is the row of the shingles that only one of the sets has.
+    """
+    places = (shingles % np.uint64(_PARITIES)).astype(np.int64)
+    return np.packbits((np.bincount(places, minlength=_PARITIES) & 1).astype(np.uint8))
 
 
-def agreement(own: np.ndarray, others: np.ndarray) -> np.ndarray:
-    """The share of registers whose low bits in ``own`` equal those in each row of ``others``."""
-    differ = others ^ own
-    half = differ.shape[1] // 2
-    return 1 - np.bitwise_count(differ[:, :half] | differ[:, half:]).sum(axis=1) / REGISTERS
+def most_odd_places(n_shingles: np.ndarray, threshold: float) -> np.ndarray:
+    """The most places at which two sets as similar as the threshold differ in parity.
+
+    ``n_shingles`` is the sum of their sizes, which bounds the shingles d that they don't share.
+    Never more than d places differ; where many shingles meet on one, fewer do, and the bound is
+    the expected number and some standard errors.
+    """
+    apart = np.floor(n_shingles * (1 - threshold) / (1 + threshold) + 1e-6)
+    one, two = (1 - 2 / _PARITIES) ** apart, (1 - 4 / _PARITIES) ** apart
+    variance = _PARITIES / 4 * (1 - one ** 2 + (_PARITIES - 1) * (two - one ** 2))
+    expected = _PARITIES / 2 * (1 - one)
+    return np.minimum(apart, expected + _SLACK * np.sqrt(np.maximum(variance, 0)) + 1)
 
 
 def estimate_similarity(left: np.ndarray, right: np.ndarray, n_left: np.ndarray,
@@ -111,7 +124,7 @@ def _shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
 
 
 def sketch_documents(docs: DataFrame, shingle_words: int, threshold: float) -> DataFrame:
-    """doc_id, n_shingles, a 128-bit key of the set, its registers, their low bits and its bands."""
+    """doc_id, n_shingles, a 128-bit key of the set, its registers, its parities and its bands."""
     rows = band_rows(threshold)
     bands = REGISTERS // rows
     salts = mix(np.arange(1, rows + 1, dtype=np.uint64)) | np.uint64(1)
@@ -119,7 +132,7 @@ def sketch_documents(docs: DataFrame, shingle_words: int, threshold: float) -> D
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, keys, others, registers, brief, buckets = [], [], [], [], [], []
+            sizes, keys, others, registers, odd, buckets = [], [], [], [], [], []
             for own in _shingle_sets(batch.column(1), shingle_words):
                 found = sketch(own)
                 values = found[:bands * rows].reshape(bands, rows).astype(np.uint64) + np.uint64(1)
@@ -130,19 +143,19 @@ def sketch_documents(docs: DataFrame, shingle_words: int, threshold: float) -> D
                 keys.append(own.sum(dtype=np.uint64))
                 others.append(mix(own ^ np.uint64(len(own))).sum(dtype=np.uint64))
                 registers.append(found.tobytes())
-                brief.append(low_bits(found).tobytes())
+                odd.append(parities(own).tobytes())
                 buckets.append((bucket + numbers).view(np.int64) if len(own) else [])
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes, type=pa.int64()),
                  *(pa.array(np.array(k, dtype=np.uint64).view(np.int64)) for k in (keys, others)),
-                 *(pa.array(b, type=pa.binary()) for b in (registers, brief)),
+                 *(pa.array(b, type=pa.binary()) for b in (registers, odd)),
                  pa.array(buckets, type=pa.list_(pa.int64()))],
-                names=["doc_id", "n_shingles", "key", "other_key", "registers", "low_bits",
+                names=["doc_id", "n_shingles", "key", "other_key", "registers", "parities",
                        "buckets"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         run, "doc_id long, n_shingles long, key long, other_key long, registers binary, "
-             "low_bits binary, buckets array<long>")
+             "parities binary, buckets array<long>")
 
 
 def _least_estimate(threshold: float) -> float:
@@ -229,7 +242,7 @@ def _outlying_pairs(members: DataFrame, components: DataFrame, sketches: DataFra
     """Pairs between different components of a bucket that may be similar.
 
     One side of each is outside the bucket's largest component. Members travel in blocks of
-    bounded size, with only the low bits of their registers, and each block of outliers meets every
+    bounded size, with only the parities of their sets, and each block of outliers meets every
     block of its bucket once.
     """
     placed = members.select("bucket", "doc_id").join(
@@ -243,21 +256,19 @@ def _outlying_pairs(members: DataFrame, components: DataFrame, sketches: DataFra
     rows = placed.join(mixed, "bucket").withColumns({
         "outside": F.col("component") != F.col("main"),
         "block": F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("size") / _BLOCK))})
-    columns = ("doc_id", "component", "n_shingles", "low_bits")
+    columns = ("doc_id", "component", "n_shingles", "parities")
     blocks = written(
-        rows.join(sketches.select("doc_id", "n_shingles", "low_bits"), "doc_id")
+        rows.join(sketches.select("doc_id", "n_shingles", "parities"), "doc_id")
         .groupBy("bucket", "outside", "block")
         .agg(F.collect_list(F.struct(*columns)).alias("rows")), "blocks")
     outliers = blocks.where("outside").select("bucket", F.col("block").alias("own_block"),
                                               F.col("rows").alias("own_rows"))
-    agree = threshold + (1 - threshold) * _AGREE_BY_CHANCE
-    least = agree - _SLACK * np.sqrt(agree * (1 - agree) / REGISTERS)
 
     def unpack(rows: pa.Array) -> list[np.ndarray]:
         values = rows.values
         ids, groups, sizes = (values.field(c).to_numpy() for c in columns[:3])
         return [ids, groups, sizes, np.frombuffer(
-            b"".join(values.field("low_bits").to_pylist()), np.uint64).reshape(len(ids), -1)]
+            b"".join(values.field("parities").to_pylist()), np.uint64).reshape(len(ids), -1)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -265,12 +276,14 @@ def _outlying_pairs(members: DataFrame, components: DataFrame, sketches: DataFra
                 ids, groups, sizes, bits = unpack(own)
                 other_ids, other_groups, other_sizes, other_bits = unpack(others)
                 for row in range(len(ids)):
-                    fits = ((other_groups != groups[row])
-                            & (np.minimum(other_sizes, sizes[row])
-                               >= np.maximum(other_sizes, sizes[row]) * (threshold - 1e-9))
-                            & (agreement(bits[row], other_bits) >= least))
-                    if fits.any():
-                        near = other_ids[fits]
+                    fits = np.flatnonzero(
+                        (other_groups != groups[row])
+                        & (np.minimum(other_sizes, sizes[row])
+                           >= np.maximum(other_sizes, sizes[row]) * (threshold - 1e-9)))
+                    odd = np.bitwise_count(other_bits[fits] ^ bits[row]).sum(axis=1)
+                    near = other_ids[fits[odd <= most_odd_places(
+                        other_sizes[fits] + sizes[row], threshold)]]
+                    if len(near):
                         yield pa.RecordBatch.from_arrays(
                             [pa.array(np.minimum(near, ids[row])),
                              pa.array(np.maximum(near, ids[row]))], names=["a", "b"])

@@ -5,8 +5,8 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from centinela.llm.near_duplicates import (band_rows, estimate_similarity, near_duplicate_groups,
-                                           sketch)
+from centinela.llm.near_duplicates import (band_rows, estimate_similarity, most_odd_places,
+                                           near_duplicate_groups, parities, sketch)
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -91,3 +91,22 @@ def test_bands_meet_at_the_threshold():
     for threshold in (0.5, 0.8, 0.85):
         rows = band_rows(threshold)
         assert (1 - threshold ** rows) ** (320 // rows) <= 1e-5
+
+
+@pytest.mark.parametrize("size", [1, 20, 300, 3000, 30000])
+def test_parities_keep_all_pairs_at_the_threshold(size):
+    """Sets exactly as similar as allowed pass; where there is room to tell, less similar ones don't."""
+    rng = np.random.default_rng(size)
+    for threshold in (0.8, 0.85):
+        for similarity, passes in ((threshold, True), (threshold - 0.07, False)):
+            for _ in range(20):
+                apart = int(2 * size * (1 - similarity) / (1 + similarity))
+                values = rng.integers(0, 2 ** 64, size + (apart + 1) // 2, dtype=np.uint64)
+                a, b = values[:size], values[apart // 2:]
+                odd = np.bitwise_count(parities(a) ^ parities(b)).sum()
+                within = odd <= most_odd_places(np.array([len(a) + len(b)]), threshold)[0]
+                shared = len(a) + len(b) - len(values)
+                if shared >= threshold * len(values):
+                    assert within
+                elif not passes and 300 <= size <= 3000:
+                    assert not within
