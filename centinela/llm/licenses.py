@@ -96,18 +96,38 @@ FORMS = [
     ("(?:re)?(?:licensed|released|distributed|published|available|provided) under (?:the )?"
      "(?:terms of )?(?:the )?{name}(?: licen[cs]e)?", 1.0),
     ("spdx license identifier {name}", 0.95),
-    ("(?:subject to|governed by|covered by|see) the {name}(?: licen[cs]e)?", 0.8),
+    ("(?:subject to|governed by|covered by) the {name}(?: licen[cs]e)?", 0.8),
+    ("see the {name}(?: licen[cs]e)?", 0.8),
     ("{name} licen[cs]e", 0.6),
 ]
 
-_MENTIONS = r" (?:(?:re|un)?licen[cs]|spdx |released under |(?:general|mozilla|eclipse) public )"
+# Labels of licences named like other things: "see the PostgreSQL manual" names no licence, so
+# after "see the" these need the word licence or a version.
+AMBIGUOUS = {"bsd", "bsl-1.0", "busl-1.1", "cpl-1.0", "ecl-2.0", "eupl-1.2", "isc", "mit", "ms-pl",
+             "ms-rl", "ncsa", "odbl-1.0", "ofl-1.1", "openssl", "osl-3.0", "postgresql", "psf-2.0",
+             "sspl-1.0", "upl-1.0", "zlib"}
+
+
+def mention_pattern() -> str:
+    """Matches every text that a rule can match: what each form has before its name, or after it."""
+    parts = [f" {phrase} " for phrase in BASE_PHRASES]
+    for form, _ in FORMS:
+        before, after = form.split("{name}")
+        parts.append(f" {before}" if before else f"{after} ")
+    return "|".join(parts)
+
+
+def _form_pattern(form: str, label: str, name: str) -> str:
+    if form.startswith("see ") and label in AMBIGUOUS:
+        form = form.replace("(?: licen[cs]e)?", "(?: licen[cs]e| [0-9]+ [0-9]+)")
+    return f" {form.format(name=name)}(?= )"
 
 
 def _rules() -> Column:
     """All rules as one constant array, ordered by priority."""
     rules = [(True, label, f" {phrase.split()[0]} ", f" {phrase}(?= )", 0, 0.6)
              for phrase, label in BASE_PHRASES.items()]
-    rules += [(False, label, keyword, f" {form.format(name=name)}(?= )", priority, strength)
+    rules += [(False, label, keyword, _form_pattern(form, label, name), priority, strength)
               for priority, (form, strength) in enumerate(FORMS)
               for label, keyword, name in LICENSE_NAMES]
     fields = ("base", "label", "keyword", "pattern", "priority", "strength")
@@ -133,7 +153,7 @@ def detect_licenses(docs: DataFrame) -> DataFrame:
         F.concat(F.lit(" "), F.lower(F.regexp_replace(F.coalesce("text", F.lit("")), blanks, " ")),
                  F.lit(" ")).alias("padded")).select(
         "row", "doc_id", F.regexp_replace("padded", "^ +| +$", " ").alias("words"))
-    asked = F.when(F.col("words").rlike(_MENTIONS),
+    asked = F.when(F.col("words").rlike(mention_pattern()),
                    F.filter(_rules(), lambda r: F.contains(F.col("words"), r["keyword"])))
     matched = texts.select(
         "row", "doc_id", "words", F.expr(f"greatest({_spaces('words')} - 1, 0)").cast("long")

@@ -112,3 +112,22 @@ def test_licences(spark):
     assert found[2]["labels"] == "gpl,gpl-3.0"
     assert found[7]["labels"] == "bsd-3-clause"
     assert licenses.license_summary(docs.where("doc_id < 0")).collect() == []
+
+
+def labels_of(spark, texts):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["doc_id"]: r["labels"] for r in licenses.license_summary(docs).collect()}
+    return [found[i] for i in range(len(texts))]
+
+
+def test_every_way_to_name_a_licence_is_found(spark):
+    openings = [f"{verb} under the terms of the" for verb in (
+        "licensed", "relicensed", "released", "distributed", "published", "available", "provided")]
+    openings += ["SPDX-License-Identifier:", "subject to the", "governed by the", "covered by the",
+                 "see the"]
+    texts = [f"This file: {opening} Apache 2.0." for opening in openings] + ["An Apache 2.0 licence"]
+    assert labels_of(spark, texts) == ["apache-2.0"] * len(texts)
+    assert labels_of(spark, [
+        "Distributed under the terms of BSD 3-Clause", "Available under CC BY-SA 4.0",
+        "Covered by the GPL v3", "See the Boost 1.0", "see the PostgreSQL manual",
+        "see the boost in sales"]) == ["bsd-3-clause", "cc-by-sa", "gpl-3.0", "bsl-1.0", "", ""]
