@@ -23,7 +23,8 @@ LICENSE_NAMES = [
     ("afl-3.0", "academic", "academic free(?: license)?(?: version| v)? ?3 0"),
     ("agpl-3.0", "affero", "(?:gnu )?affero general public license(?: version| v)? ?3(?: 0)?"),
     ("agpl", "affero", "(?:gnu )?affero general public license"),
-    ("agpl-3.0", "agpl", "agpl ?v?3(?: 0)?"),
+    ("agpl-3.0", "agpl", "(?:gnu )?agpl(?: version)? ?v? ?3(?: 0)?"),
+    ("agpl", "agpl", "(?:gnu )?agpl"),
     ("apache-1.1", "apache", "apache(?: software)?(?: license)?(?: version)? 1 1"),
     ("apache-2.0", "apache", "apache(?: software)?(?: license)?(?: version)? 2(?: 0)?"),
     ("apsl-2.0", "apple", "apple public source(?: license)?(?: version)? 2 0"),
@@ -55,17 +56,26 @@ LICENSE_NAMES = [
     ("ecl-2.0", "educational", "educational community(?: license)?(?: version)?(?: 2 0)?"),
     ("epl-1.0", "eclipse", "eclipse public(?: license)?(?: version| v)? ?1 0"),
     ("epl-2.0", "eclipse", "eclipse public(?: license)?(?: version| v)? ?2 0"),
+    ("epl", "eclipse", "eclipse public(?: license)?"),
+    ("epl-1.0", "epl", "epl(?: version)? ?v? ?1(?: 0)?"),
+    ("epl-2.0", "epl", "epl(?: version)? ?v? ?2(?: 0)?"),
+    ("epl", "epl", "epl"),
     ("eupl-1.2", "european", "european union public(?: licen[cs]e)?(?: version| v)?(?: ?1 2)?"),
     ("gfdl-1.3", "documentation", "(?:gnu )?free documentation license(?: version 1 [1-3])?"),
     ("gpl-2.0", "general", "(?:gnu )?general public license(?: version| v)? ?2(?: 0)?"),
     ("gpl-3.0", "general", "(?:gnu )?general public license(?: version| v)? ?3(?: 0)?"),
     ("gpl", "general", "(?:gnu )?general public license"),
-    ("gpl-2.0", "gpl", "(?:gnu )?gpl v?2(?: 0)?"),
-    ("gpl-3.0", "gpl", "(?:gnu )?gpl v?3(?: 0)?"),
+    ("gpl-2.0", "gpl", "(?:gnu )?gpl(?: version)? ?v? ?2(?: 0)?"),
+    ("gpl-3.0", "gpl", "(?:gnu )?gpl(?: version)? ?v? ?3(?: 0)?"),
+    ("gpl", "gpl", "(?:gnu )?gpl"),
     ("isc", "isc", "isc"),
     ("lgpl-2.1", "lesser", "(?:gnu )?lesser general public license(?: version| v)? ?2 1"),
     ("lgpl-3.0", "lesser", "(?:gnu )?lesser general public license(?: version| v)? ?3(?: 0)?"),
     ("lgpl", "lesser", "(?:gnu )?lesser general public license"),
+    ("lgpl-2.0", "lgpl", "(?:gnu )?lgpl(?: version)? ?v? ?2(?: 0)?"),
+    ("lgpl-2.1", "lgpl", "(?:gnu )?lgpl(?: version)? ?v? ?2 1"),
+    ("lgpl-3.0", "lgpl", "(?:gnu )?lgpl(?: version)? ?v? ?3(?: 0)?"),
+    ("lgpl", "lgpl", "(?:gnu )?lgpl"),
     ("lgpl-2.0", "library", "(?:gnu )?library general public license(?: version| v)?(?: ?2 0)?"),
     ("lppl-1.3c", "latex", "latex project public(?: license)?(?: version)?(?: 1 3c?)?"),
     ("mit-0", "mit", "mit (?:no attribution|0)"),
@@ -73,6 +83,10 @@ LICENSE_NAMES = [
     ("mit", "expat", "expat"),
     ("mpl-1.1", "mozilla", "mozilla public(?: license)?(?: version| v)? ?1 1"),
     ("mpl-2.0", "mozilla", "mozilla public(?: license)?(?: version| v)? ?2 0"),
+    ("mpl", "mozilla", "mozilla public(?: license)?"),
+    ("mpl-1.1", "mpl", "mpl(?: version)? ?v? ?1 1"),
+    ("mpl-2.0", "mpl", "mpl(?: version)? ?v? ?2(?: 0)?"),
+    ("mpl", "mpl", "mpl"),
     ("ms-pl", "microsoft", "microsoft public"),
     ("ms-rl", "microsoft", "microsoft reciprocal"),
     ("ncsa", "illinois", "university of illinois(?: ncsa)?(?: open source)?"),
@@ -103,9 +117,9 @@ FORMS = [
 
 # Labels of licences named like other things: "see the PostgreSQL manual" names no licence, so
 # after "see the" these need the word licence or a version.
-AMBIGUOUS = {"bsd", "bsl-1.0", "busl-1.1", "cpl-1.0", "ecl-2.0", "eupl-1.2", "isc", "mit", "ms-pl",
-             "ms-rl", "ncsa", "odbl-1.0", "ofl-1.1", "openssl", "osl-3.0", "postgresql", "psf-2.0",
-             "sspl-1.0", "upl-1.0", "zlib"}
+AMBIGUOUS = {"bsd", "bsl-1.0", "busl-1.1", "cpl-1.0", "ecl-2.0", "epl", "eupl-1.2", "isc", "mit",
+             "ms-pl", "ms-rl", "ncsa", "odbl-1.0", "ofl-1.1", "openssl", "osl-3.0", "postgresql",
+             "psf-2.0", "sspl-1.0", "upl-1.0", "zlib"}
 
 
 def mention_pattern() -> str:

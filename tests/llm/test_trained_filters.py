@@ -125,9 +125,25 @@ def test_every_way_to_name_a_licence_is_found(spark):
         "licensed", "relicensed", "released", "distributed", "published", "available", "provided")]
     openings += ["SPDX-License-Identifier:", "subject to the", "governed by the", "covered by the",
                  "see the"]
-    texts = [f"This file: {opening} Apache 2.0." for opening in openings] + ["An Apache 2.0 licence"]
+    texts = [f"This file: {opening} Apache 2.0." for opening in openings]
+    texts.append("An Apache 2.0 licence")
     assert labels_of(spark, texts) == ["apache-2.0"] * len(texts)
     assert labels_of(spark, [
         "Distributed under the terms of BSD 3-Clause", "Available under CC BY-SA 4.0",
         "Covered by the GPL v3", "See the Boost 1.0", "see the PostgreSQL manual",
         "see the boost in sales"]) == ["bsd-3-clause", "cc-by-sa", "gpl-3.0", "bsl-1.0", "", ""]
+
+
+def test_short_names_with_and_without_versions(spark):
+    labels = {
+        "Licensed under the GPL": "gpl", "GNU GPL license": "gpl",
+        "Released under GPLv2": "gpl-2.0", "See the GPL version 3.": "gpl-3.0",
+        "Licensed under the AGPL": "agpl",
+        "Released under the LGPL": "lgpl", "Licensed under the LGPL v2": "lgpl-2.0",
+        "Licensed under the LGPL v2.1": "lgpl-2.1", "SPDX-License-Identifier: LGPL-3.0": "lgpl-3.0",
+        "MPL license": "mpl", "Covered by the MPL 1.1": "mpl-1.1",
+        "Licensed under MPL 2.0": "mpl-2.0",
+        "Licensed under the Mozilla Public License": "mpl", "Released under the EPL": "epl",
+        "Licensed under EPL-1.0": "epl-1.0", "Provided under the EPL v2.0": "epl-2.0",
+        "Subject to the Eclipse Public License": "epl", "See the EPL results": ""}
+    assert labels_of(spark, list(labels)) == list(labels.values())
