@@ -113,8 +113,8 @@ class BenchmarkIndex:
 
 
 def _benchmark_indexes(benchmark: DataFrame, shingle_words: int) -> Iterator[BenchmarkIndex]:
-    """Indexes over blocks of bounded size that together hold all usable items."""
-    items = benchmark.select(F.col("item_id").cast("long"), "text").where(
+    """Indexes over blocks of bounded size that together hold all usable items in lower case."""
+    items = benchmark.select(F.col("item_id").cast("long"), F.lower("text").alias("text")).where(
         F.col("text").isNotNull() & F.col("item_id").isNotNull())
     total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = -(-total // ITEM_BYTES_AT_ONCE)
@@ -133,9 +133,10 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame,
     """Pairs of document and benchmark item where the document holds the item.
 
     ``docs`` has doc_id and text, ``benchmark`` item_id and text. A pair is returned if at least
-    ``containment`` of the item's distinct word shingles occur anywhere in the document. Items of
-    fewer words than a shingle can't be told from ordinary text and match nothing, and neither do
-    null or empty texts. Documents are read whole and never leave their task.
+    ``containment`` of the item's distinct word shingles occur anywhere in the document, whatever
+    the case of their letters. Items of fewer words than a shingle can't be told from ordinary text
+    and match nothing, and neither do null or empty texts. Documents are read whole and never leave
+    their task.
     """
     def search(index: BenchmarkIndex):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -155,7 +156,7 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame,
                     names=["doc_id", "item_id", "containment", "n_shared", "n_item_shingles"])
         return run
 
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    texts = docs.select(F.col("doc_id").cast("long"), F.lower("text").alias("text"))
     passes = [texts.mapInArrow(search(index), _MATCHES)
               for index in _benchmark_indexes(benchmark, shingle_words)]
     return (reduce(DataFrame.union, passes) if passes
@@ -173,5 +174,5 @@ def without_contaminated(docs: DataFrame, benchmark: DataFrame, containment: flo
         return holds_none
 
     for index in _benchmark_indexes(benchmark, shingle_words):
-        docs = docs.where(clean(index)(F.col("text")))
+        docs = docs.where(clean(index)(F.lower("text")))
     return docs

@@ -72,3 +72,12 @@ def test_empty_tables(tables):
     assert contaminated_documents(docs, items.where("item_id < 0")).collect() == []
     assert contaminated_documents(docs.where("doc_id < 0"), items).collect() == []
     assert without_contaminated(docs, items.where("item_id < 0")).count() == docs.count()
+
+
+def test_case_of_accented_letters_does_not_matter(spark):
+    item = "La Canción del niño Ángel ya empezó"
+    docs = spark.createDataFrame([(1, f"x {item.upper()} y"), (2, item.lower()), (3, "otra cosa")],
+                                 "doc_id long, text string")
+    items = spark.createDataFrame([(7, item)], "item_id long, text string")
+    assert sorted(r["doc_id"] for r in contaminated_documents(docs, items).collect()) == [1, 2]
+    assert [tuple(r) for r in without_contaminated(docs, items).collect()] == [(3, "otra cosa")]
