@@ -135,9 +135,8 @@ def _best_completion(free: int, counts: dict[int, int], lengths: list[int],
     return best
 
 
-def complete_bins(histogram: dict[int, int], capacity: int = CAPACITY,
-                  max_nodes: int = 400) -> list[Filling]:
-    """Packs ``histogram[length]`` pieces of each length into sequences of ``capacity``.
+def _greedy_fillings(histogram: dict[int, int], capacity: int, max_nodes: int) -> list[Filling]:
+    """A packing without second thoughts.
 
     Always completes the sequence around the largest piece left, and repeats a filling for as
     long as the counts allow. ``max_nodes`` bounds the search for one filling; when it runs
@@ -161,6 +160,93 @@ def complete_bins(histogram: dict[int, int], capacity: int = CAPACITY,
     return fillings
 
 
+def _undominated(free: int, counts: dict[int, int], budget: list[int]) -> list[dict[int, int]]:
+    """Ways to fill ``free`` that no other way dominates, least waste first.
+
+    A filling is dominated if some of its pieces, or none, can make room for a larger or equal
+    piece that is left. ``budget`` holds the steps that may still be taken, and is drawn on.
+    """
+    lengths = sorted(length for length, n in counts.items() if n and length <= free)
+    found = []
+
+    def dominated(free: int, uses: dict[int, int]) -> bool:
+        sums = 1  # bit s: some pieces shorter than the length at hand have the sum s
+        for length in lengths:
+            own = uses.get(length, 0)
+            if counts[length] > own and (sums & (2 << length) - 1) >> max(0, length - free):
+                return True
+            for _ in range(own):
+                sums |= sums << length
+        return False
+
+    def visit(free: int, below: int, uses: dict[int, int]) -> None:
+        budget[0] -= 1 + len(lengths)
+        if not dominated(free, uses):
+            found.append((free, dict(uses)))
+        for i in range(min(below, bisect_right(lengths, free)) - 1, -1, -1):
+            for n in range(min(counts[lengths[i]], free // lengths[i]), 0, -1):
+                if budget[0] <= 0:
+                    return
+                visit(free - n * lengths[i], i, {**uses, lengths[i]: n})
+
+    visit(free, len(lengths), {})
+    return [uses for _, uses in sorted(found, key=lambda f: f[0])]
+
+
+def complete_bins(histogram: dict[int, int], capacity: int = CAPACITY, max_nodes: int = 400,
+                  max_steps: int = 5_000_000) -> list[Filling]:
+    """Packs ``histogram[length]`` pieces of each length into as few sequences as it can.
+
+    Starts from the greedy packing. Unless that meets the bound of total length by capacity, it
+    branches over the undominated fillings of each largest piece and how often each is repeated,
+    and drops branches that can't beat the best packing so far. Packings that depart once from the
+    first choice come first, then those that do so twice, and so on. The search ends at the bound,
+    when nothing is left to try, or after ``max_steps``, with the best packing found.
+    """
+    best = _greedy_fillings(histogram, capacity, max_nodes)
+    fewest = sum(filling.copies for filling in best)
+    counts = {length: n for length, n in histogram.items() if n > 0}
+    total = sum(length * n for length, n in counts.items())
+    budget, departures, cut_off = [max_steps], 0, True
+    while cut_off and fewest > -(-total // capacity):
+        departures, cut_off = departures + 1, False
+        stack = [(counts, total, 0, (), {}, 0, departures)]
+        while stack:
+            left, rest, used, chosen, uses, copies, allowed = stack.pop()
+            if used - (-rest // capacity) >= fewest:
+                continue
+            if budget[0] <= 0:
+                return best
+            left = {length: n - copies * uses.get(length, 0) for length, n in left.items()
+                    if n > copies * uses.get(length, 0)}
+            budget[0] -= 1 + len(left)
+            if copies:
+                chosen = (chosen, Filling(copies, uses))
+            if not left:
+                fewest, best = used, []
+                while chosen:
+                    chosen, filling = chosen
+                    best.insert(0, filling)
+                continue
+            largest = max(left)
+            others = {**left, largest: left[largest] - 1}
+            branches = []
+            for nth, uses in enumerate(_undominated(capacity - largest, others, budget)):
+                uses[largest] = uses.get(largest, 0) + 1
+                size = sum(length * n for length, n in uses.items())
+                most = copies = min(left[length] // n for length, n in uses.items())
+                while copies:
+                    after = allowed - (nth > 0) - (copies < most)
+                    if after < 0:
+                        cut_off = True
+                        break
+                    branches.append((left, rest - copies * size, used + copies, chosen, uses,
+                                     copies, after))
+                    copies //= 2
+            stack += reversed(branches)
+    return best
+
+
 def _places(fillings: list[Filling]) -> np.ndarray:
     """Rows (length, first rank, pieces per sequence, first sequence, offset), sorted.
 

@@ -73,6 +73,21 @@ def test_bins_hold_every_piece_and_are_few(sizes):
     assert sum(f.copies for f in fillings) <= fewest_bins(sizes, 20) + 1
 
 
+@settings(max_examples=60, deadline=None)
+@given(st.lists(st.integers(1, 20), min_size=1, max_size=9))
+def test_few_pieces_need_the_fewest_bins(sizes):
+    fillings = complete_bins({size: sizes.count(size) for size in sizes}, 20)
+    assert sum(f.copies for f in fillings) == fewest_bins(sizes, 20)
+
+
+def test_large_groups_of_copies_fill_their_bins():
+    histogram = dict.fromkeys((27, 26, 23, 22, 19, 9, 2), 1000)
+    fillings = complete_bins(histogram, 64)
+    assert sum(f.copies for f in fillings) == 2000
+    assert all(sum(f.copies * f.uses.get(length, 0) for f in fillings) == n
+               for length, n in histogram.items())
+
+
 def test_documents_are_packed_without_gaps(spark, tokenizer):
     texts = [None, "", "one two three", "word " * 900, "a b c", "word " * 900, *ODD_TEXTS]
     docs = spark.createDataFrame([(i, t, "x", 5) for i, t in enumerate(texts)],
