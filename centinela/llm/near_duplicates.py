@@ -333,3 +333,26 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5,
             .select("doc_id", "n_shingles", own.alias("component_id"))
             .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"),
                                            F.lit(True))))
+
+
+def without_near_duplicates(docs: DataFrame, shingle_words: int = 5,
+                            percent: int = 80) -> DataFrame:
+    """The rows of ``docs`` (doc_id, text) with one of every group of near duplicates.
+
+    That is the one with the smallest doc_id, nulls last. Ids may repeat or be null, since rows are
+    told apart by numbers of their own. Texts without words are no duplicates of each other, except
+    in rows with the same doc_id.
+    """
+    rows = written(docs.select(F.monotonically_increasing_id().alias("row"),
+                               F.struct("*").alias("document")), "rows")
+    ids = rows.select("row", F.col("document.doc_id").alias("doc_id"))
+    groups = near_duplicate_groups(
+        rows.select(F.col("row").alias("doc_id"), F.col("document.text").alias("text")),
+        shingle_words, percent).withColumnRenamed("doc_id", "row").join(ids, "row")
+    repeated = (F.col("n_shingles") == 0) & F.col("doc_id").isNotNull()
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row"))
+    kept = groups.groupBy(F.when(~repeated, F.col("component_id")),
+                          F.when(repeated, F.col("doc_id"))).agg(first.alias("first")).select(
+        F.col("first.row").alias("row"))
+    dropped = ids.select("row").join(kept, "row", "left_anti")
+    return rows.join(dropped, "row", "left_anti").select("document.*")

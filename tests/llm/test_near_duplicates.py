@@ -4,9 +4,11 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from centinela.llm.near_duplicates import (band_rows, estimate_similarity, most_odd_places,
-                                           near_duplicate_groups, parities, sketch)
+                                           near_duplicate_groups, parities, sketch,
+                                           without_near_duplicates)
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -110,3 +112,16 @@ def test_parities_keep_all_pairs_at_the_threshold(size):
                     assert within
                 elif not passes and 300 <= size <= 3000:
                     assert not within
+
+
+def test_one_row_stays_of_repeated_and_unnamed_copies(spark):
+    text = "one two three four five six seven"
+    other = "other words that nobody else has written"
+    rows = [(5, text), (5, text), (9, text), (None, text), (5, other), (None, "a b c d e f"),
+            (None, "a b c d e f"), (7, ""), (7, ""), (8, None), (None, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("row", F.lit("x"))
+    left = without_near_duplicates(docs)
+    assert left.columns == docs.columns
+    assert (sorted(((r["doc_id"], r["text"]) for r in left.collect()), key=str)
+            == sorted([(5, text), (5, other), (None, "a b c d e f"), (7, ""), (8, None),
+                       (None, "")], key=str))
