@@ -7,8 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from centinela.llm import (chat_templates, contamination, language, licenses, near_duplicates,
-                           neighbours, packing, quality, token_counts, toxicity)
+from centinela.llm import (chat_templates, contamination, fingerprints, language, licenses,
+                           near_duplicates, neighbours, packing, quality, ranked_search,
+                           token_counts, tokenizer_alignment, toxicity)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -84,3 +85,21 @@ def score_document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     return docs.select("doc_id", apart.alias("held_out"),
                        toxicity.toxicity_score(model, F.col("text")).alias("score")).withColumn(
         "predicted", (F.col("score") >= toxicity.REJECT_FROM).cast("int"))
+
+
+def fingerprint_similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's SimHash fingerprint and its group of nearly equal fingerprints."""
+    return fingerprints.fingerprint_groups(_table(spark, folder, "documents"))
+
+
+def align_document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and a sentencepiece vocabulary align in every document."""
+    return tokenizer_alignment.align_tokenizers(
+        _table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.tiktoken"),
+        tokenizer_file("piece_bpe_32k.model"))
+
+
+def rank_documents_for_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item's words best."""
+    return ranked_search.rank_documents(_table(spark, folder, "documents"),
+                                        _table(spark, folder, "benchmark"))
