@@ -18,6 +18,7 @@ import hashlib
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -44,10 +45,11 @@ class PieceEncoding:
     the ids of a text are those of its words, each with the blanks before it.
     """
     _WORDS = re.compile(r"\n| *[^ \n]+| +")
-    _MOST_WORDS = 1 << 19
+    _MOST_WORDS, _LONGEST_WORD = 1 << 19, 64  # remembered
 
     def __init__(self, model_path: str) -> None:
         self._model = sentencepiece.SentencePieceProcessor(model_file=model_path)
+        self._break = self._model.encode("\n")[-1]
         self._known: dict[str, list[int]] = {}
         pieces = [self._model.id_to_piece(i) for i in range(self._model.get_piece_size())]
         if any(re.search("[^▁]▁|.\n|\n.", piece) for piece in pieces):
@@ -55,21 +57,35 @@ class PieceEncoding:
         self.bytes = [bytes([int(piece[3:5], 16)]) if self._model.is_byte(i)
                       else piece.replace("▁", " ").encode() for i, piece in enumerate(pieces)]
 
-    def _encode_word(self, word: str) -> list[int]:
-        # The model puts a blank before every text; a line break keeps it apart from the word.
-        ids = self._model.encode("\n" + word)[2:]
-        if len(word) < 64:
-            if len(self._known) >= self._MOST_WORDS:
-                self._known.clear()
-            self._known[word] = ids
-        return ids
-
-    def encode(self, text: str) -> list[int]:
-        """The ids of ``text`` as it stands, without a blank put before it."""
-        known, ids = self._known, []
-        for word in self._WORDS.findall(text):
-            ids += known.get(word) or self._encode_word(word)
-        return ids
+    def _joined(self, ids: list[int]) -> bytes:
+        return b"".join([self.bytes[i] for i in ids])
+
+    def encode(self, text: str) -> list[int] | None:
+        """The ids of ``text`` as it stands, without a blank put before it.
+
+        None if they don't spell it, as when it holds the sign that stands for a blank in pieces.
+        """
+        known = self._known
+        known["\n"] = [self._break]
+        words = self._WORDS.findall(text)
+        new = list(set(words).difference(known))
+        if new:
+            # All at once, with a line break before each word. The model puts a blank before all.
+            lines = "".join(["\n" + word for word in new])
+            found = self._model.encode(lines)
+            spelt = self._joined(found) == f" {lines}".encode()
+            breaks = [i for i, piece in enumerate(found) if piece == self._break]
+            for word, first, last in zip(new, breaks, [*breaks[1:], len(found)]):
+                ids = found[first + 1:last]
+                known[word] = ids if spelt or self._joined(ids) == word.encode() else [-1]
+        ids = list(chain.from_iterable(map(known.__getitem__, words)))
+        if len(known) > self._MOST_WORDS:
+            known.clear()
+        elif new:
+            for word in new:
+                if len(word) > self._LONGEST_WORD:
+                    del known[word]
+        return None if -1 in ids else ids
 
 
 @lru_cache(maxsize=2)
@@ -103,36 +119,34 @@ def _group_texts(groups: list[np.ndarray], ids: list[np.ndarray], owners: np.nda
 
 def _links(groups: list[np.ndarray], ids: list[np.ndarray], owners: np.ndarray
            ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """(owner, a, b, times) of all linked token pairs, a token's links in one part.
-
-    Equal tokens of a group are counted first, so that a long group of junk stays small.
-    """
-    sides = [np.unique(g << _ID_BITS | i, return_counts=True) for g, i in zip(groups, ids)]
-    (a_keys, a_times), (b_keys, b_times) = sides
+    """(owner, a, b, times) of all linked token pairs, in order, a token's links in one part."""
     low = (1 << _ID_BITS) - 1
-    a_groups, b_groups = a_keys >> _ID_BITS, b_keys >> _ID_BITS
-    order = np.lexsort((a_keys & low, owners[a_groups]))
-    a_groups, a_ids, a_times = a_groups[order], (a_keys & low)[order], a_times[order]
-    firsts = np.searchsorted(b_groups, a_groups)
-    partners = np.searchsorted(b_groups, a_groups, side="right") - firsts
-    tokens = owners[a_groups] << _ID_BITS | a_ids
-    begins = np.flatnonzero(np.append(True, tokens[1:] != tokens[:-1]))
-    before = np.append(0, np.cumsum(partners))
-    first = 0
-    while first < len(a_ids):
-        # As many whole tokens as fit, at least one.
-        fits = begins[np.searchsorted(before[begins], before[first] + _MOST_LINKS, "right") - 1]
-        later = begins[np.searchsorted(begins, first, "right"):]
-        last = fits if fits > first else (later[0] if len(later) else len(a_ids))
-        if before[-1] - before[first] <= _MOST_LINKS:
-            last = len(a_ids)
-        at = np.repeat(np.arange(first, last), partners[first:last])
-        b_at = firsts[at] + np.arange(len(at)) - (before[at] - before[first])
-        keys = tokens[at] << _ID_BITS | b_keys[b_at] & low
-        found, own = np.unique(keys, return_inverse=True)
-        times = np.bincount(own, a_times[at] * b_times[b_at], len(found)).astype(np.int64)
-        yield found >> 2 * _ID_BITS, found >> _ID_BITS & low, found & low, times
-        first = last
+    times = [np.ones(len(own), dtype=np.int64) for own in ids]
+    cuts = np.array([0, len(ids[0])])
+    if (np.bincount(groups[0]) * np.bincount(groups[1])).sum() > _MOST_LINKS:
+        # Equal tokens of a group count as one, so that a long group of junk stays small.
+        keys, times = zip(*(np.unique(g << _ID_BITS | i, return_counts=True)
+                            for g, i in zip(groups, ids)))
+        groups, ids = [k >> _ID_BITS for k in keys], [k & low for k in keys]
+        order = np.lexsort((ids[0], owners[groups[0]]))
+        groups[0], ids[0], times = groups[0][order], ids[0][order], (times[0][order], times[1])
+        # Parts end where another token begins, soon after the links have reached their number.
+        tokens = owners[groups[0]] << _ID_BITS | ids[0]
+        begins = np.flatnonzero(np.diff(tokens)) + 1
+        before = np.cumsum(np.bincount(groups[1])[groups[0]])[begins - 1]
+        part = before // _MOST_LINKS
+        cuts = np.concatenate([[0], begins[np.diff(part, prepend=0) > 0], [len(tokens)]])
+    partners = np.bincount(groups[1])
+    firsts = np.cumsum(partners) - partners
+    for first, last in zip(cuts, cuts[1:]):
+        own = groups[0][first:last]
+        n = partners[own]
+        at = np.repeat(np.arange(first, last), n)
+        b_at = np.repeat(firsts[own] - np.cumsum(n) + n, n) + np.arange(len(at))
+        keys = (owners[groups[0][at]] << _ID_BITS | ids[0][at]) << _ID_BITS | ids[1][b_at]
+        found, place = np.unique(keys, return_inverse=True)
+        linked = np.bincount(place, times[0][at] * times[1][b_at]).astype(np.int64)
+        yield found >> 2 * _ID_BITS, found >> _ID_BITS & low, found & low, linked
 
 
 def align_documents(docs: DataFrame, ranks_path: str, model_path: str) -> DataFrame:
@@ -154,8 +168,8 @@ def align_documents(docs: DataFrame, ranks_path: str, model_path: str) -> DataFr
             ids, kept, sizes = ([], []), [], ([], [])
             for place, text in enumerate(texts.to_pylist()):
                 whole = " " + (text or "")
-                own = pieces.encode(whole) if text else []
-                if own and b"".join([pieces.bytes[i] for i in own]) == whole.encode():
+                own = pieces.encode(whole) if text else None
+                if own:
                     # Byte-level tokens always join to the text itself.
                     for side, found in enumerate((encoding.encode_ordinary(whole), own)):
                         ids[side].extend(found)
@@ -168,8 +182,11 @@ def align_documents(docs: DataFrame, ranks_path: str, model_path: str) -> DataFr
             if kept:
                 ids = [np.array(i, dtype=np.int64) for i in ids]
                 ends = [np.cumsum(table[i]) for table, i in zip((lengths, piece_lengths), ids)]
-                shared = np.intersect1d(*ends, assume_unique=True)
-                groups = [np.searchsorted(shared, e) for e in ends]
+                marks = np.zeros(ends[0][-1] + 1, dtype=np.int8)
+                for own in ends:
+                    marks[own] += 1
+                shared = [marks[own] == 2 for own in ends]
+                groups = [np.cumsum(own) - own for own in shared]
                 last_group = groups[0][np.cumsum(sizes[0]) - 1]
                 n_groups = np.diff(last_group, prepend=-1)
                 owners = np.repeat(np.arange(len(kept)), n_groups)
