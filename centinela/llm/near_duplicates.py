@@ -191,25 +191,21 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, shingle_words: int, percent: i
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [s.tobytes() for s in _shingle_sets(batch.column(1), shingle_words)]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(found, type=pa.binary())], names=["doc_id", "set"])
-
-    full = texts.mapInArrow(sets, "doc_id long, set binary")
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = []
-            for left, right in zip(batch.column("set_a"), batch.column("set_b")):
-                left, right = (np.frombuffer(s.as_buffer(), np.uint64) for s in (left, right))
-                shared = len(np.intersect1d(left, right, assume_unique=True))
-                found.append(100 * shared >= percent * (len(left) + len(right) - shared))
-            yield batch.select(["a", "b"]).filter(pa.array(found, type=pa.bool_()))
-
+            for first, last in text_slices(batch.column(1)):
+                found = [own.view(np.int64)
+                         for own in _shingle_sets(batch.column(1)[first:last], shingle_words)]
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0)[first:last], pa.array(found, type=pa.list_(pa.int64()))],
+                    names=["doc_id", "set"])
+
+    full = texts.mapInArrow(sets, "doc_id long, set array<long>")
     for side in ("a", "b"):
         pairs = pairs.join(full.select(F.col("doc_id").alias(side),
                                        F.col("set").alias(f"set_{side}")), side)
-    return pairs.mapInArrow(compare, "a long, b long")
+    # Compared row by row in Spark itself: a batch of pairs with full sets could have any size.
+    shared = F.size(F.array_intersect("set_a", "set_b")).cast("long")
+    return pairs.where(100 * shared >= percent * (
+        F.size("set_a").cast("long") + F.size("set_b") - shared)).select("a", "b")
 
 
 def _bucket_members(sketches: DataFrame) -> DataFrame:

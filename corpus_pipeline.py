@@ -14,8 +14,15 @@ from centinela.llm.jobs import tokenizer_file
 from centinela.session import written
 
 
+ROWS_PER_BATCH = "1000"  # whole documents that a Python worker gets at once
+
+
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents whose text and source make good quality unlikely."""
+    """Drops documents whose text and source make good quality unlikely.
+
+    As the first stage, it also sets how many documents travel to Python workers at once.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", ROWS_PER_BATCH)
     return quality.without_low_quality(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
 
 
