@@ -18,6 +18,7 @@ from centinela.operators import ordering as O
 from centinela.operators import profiling as P
 from centinela.operators import quality as Q
 from centinela.operators import staging as ST
+from centinela.plans import analytical_statements as AS
 from centinela.plans import reports as R
 from centinela.plans import warehouse as W
 from centinela.schemas import SOURCES
@@ -139,10 +140,16 @@ def load_warehouse_tables(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def create_warehouse_schema(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Loads the extracts, names the four tables for SQL and describes their columns."""
+    """Loads the extracts, names the four tables for SQL, runs the three analytical statements on
+    these names and describes the tables' columns."""
     root = scratch_path(spark, "warehouse")
     W.run_fraud_warehouse_load(spark, source_dir, root)
     catalog.register_tables(spark, root)
+    for name, statement in (("purchase velocity", AS.PURCHASE_VELOCITY),
+                            ("merchant risk ranking", AS.MERCHANT_RISK_RANKING),
+                            ("category fraud rate", AS.CATEGORY_FRAUD_RATE)):
+        print(f"{name}:")
+        AS.run_statement(spark, statement).show(5, truncate=False)
     return catalog.describe_tables(spark)
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from centinela.functions import expressions as X
 from centinela.operators import ordering as O
 from centinela.operators import sequences as S
+from centinela.session import written
 from centinela.sources.warehouse_store import Warehouse
 
 LOSS = T.DecimalType(22, 2)
@@ -73,6 +74,11 @@ def purchases(wh: Warehouse, merchant_cols: tuple[str, ...] = ()) -> DataFrame:
             .join(wh.dim_tiempo.select("tiempo_key", "fecha_completa"), "tiempo_key"))
 
 
+def _bought(wh: Warehouse, columns: list[str], merchant_cols: tuple[str, ...] = ()) -> DataFrame:
+    """The purchases with some of their columns, joined once and written for repeated reading."""
+    return written(purchases(wh, merchant_cols).select(*columns), "purchases")
+
+
 def select_categories(df: DataFrame, categories: list[str | None] | None) -> DataFrame:
     """The slicer: ``None`` keeps every row, a list keeps exact matches (a ``None``
     member keeps NULL categories) and an empty list keeps nothing."""
@@ -90,9 +96,8 @@ def select_categories(df: DataFrame, categories: list[str | None] | None) -> Dat
 
 def purchase_gaps(wh: Warehouse) -> DataFrame:
     """Every purchase with the customer's previous purchase time and the minutes since it."""
-    rows = purchases(wh, ("nombre_comercio",)).select(
-        "transaction_id", "customer_id", "nombre_comercio", "fecha_completa", "monto")
-    return _with_gap(rows)
+    return _with_gap(_bought(wh, ["transaction_id", "customer_id", "nombre_comercio",
+                                  "fecha_completa", "monto"], ("nombre_comercio",)))
 
 
 def _with_gap(rows: DataFrame, carry: list[str] | None = None) -> DataFrame:
@@ -118,7 +123,7 @@ def purchase_velocity(wh: Warehouse, limit: int = 100) -> DataFrame:
              F.col("transaction_id").asc()]
     rows = purchases(wh, ("nombre_comercio",)).select(
         "transaction_id", "customer_id", "nombre_comercio", "fecha_completa", "monto")
-    first = rows.orderBy(*order).limit(limit)
+    first = written(rows.orderBy(*order).limit(limit), "first-purchases")
     # Identical purchases tie on the order; the earlier of them has the earlier previous time.
     return _with_gap(first).select(*GAP_COLUMNS).orderBy(
         *order, F.col("fecha_transaccion_anterior").asc_nulls_first())
@@ -417,8 +422,7 @@ def fraud_loss_concentration(wh: Warehouse) -> DataFrame:
 
 def velocity_alerts(wh: Warehouse, max_minutes: float = 10.0) -> DataFrame:
     """Purchases at a different merchant within ``max_minutes`` of the customer's previous one."""
-    rows = purchases(wh).select("transaction_id", "customer_id", "fecha_completa",
-                                "merchant_id")
+    rows = _bought(wh, ["transaction_id", "customer_id", "fecha_completa", "merchant_id"])
     prev = S.previous_rows(rows, "customer_id", "fecha_completa", "transaction_id",
                            ["merchant_id"])
     gap = X.minutes_between("fecha_completa", "prev_fecha_completa")
@@ -436,8 +440,8 @@ def impossible_travel(wh: Warehouse, max_minutes: float = 60.0) -> DataFrame:
     The previous purchase is chosen by time and transaction id alone; its
     location is carried along, not used to order.
     """
-    rows = purchases(wh, ("ubicacion",)).select(
-        "transaction_id", "customer_id", "fecha_completa", "ubicacion")
+    rows = _bought(wh, ["transaction_id", "customer_id", "fecha_completa", "ubicacion"],
+                   ("ubicacion",))
     prev = S.previous_rows(rows, "customer_id", "fecha_completa", "transaction_id",
                            ["ubicacion"])
     gap = X.minutes_between("fecha_completa", "prev_fecha_completa")
@@ -452,8 +456,7 @@ def impossible_travel(wh: Warehouse, max_minutes: float = 60.0) -> DataFrame:
 
 def dormant_reactivation(wh: Warehouse, days: int = 30) -> DataFrame:
     """Purchases that follow more than ``days`` days without a purchase by the same customer."""
-    rows = purchases(wh).select("transaction_id", "customer_id", "fecha_completa", "monto",
-                                "es_fraude")
+    rows = _bought(wh, ["transaction_id", "customer_id", "fecha_completa", "monto", "es_fraude"])
     gaps = _with_gap(rows)
     return gaps.where(F.col("minutos_desde_ultima_compra") > F.lit(days * 1440.0)).select(
         "transaction_id", "customer_id", "fecha_completa", "monto", "es_fraude",
@@ -462,7 +465,7 @@ def dormant_reactivation(wh: Warehouse, days: int = 30) -> DataFrame:
 
 def customer_rolling_spend(wh: Warehouse, hours: int = 24) -> DataFrame:
     """Per purchase: the customer's purchases and spend in the ``hours`` up to and including it."""
-    rows = purchases(wh).select("transaction_id", "customer_id", "fecha_completa", "monto")
+    rows = _bought(wh, ["transaction_id", "customer_id", "fecha_completa", "monto"])
     out = S.trailing_window(rows, "customer_id", "fecha_completa", "monto",
                             hours * X.MICROS_PER_HOUR, "compras_24h", "gasto_24h")
     return out.select("transaction_id", "customer_id", "fecha_completa", "monto",
