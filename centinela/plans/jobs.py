@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from centinela.operators import approx as A
+from centinela.operators import dense_groups as DG
 from centinela.operators import dimensions as D
 from centinela.operators import graph as G
+from centinela.operators import histories as H
 from centinela.operators import models as M
 from centinela.operators import ordering as O
 from centinela.operators import profiling as P
@@ -240,6 +242,16 @@ def common_point_of_compromise(spark: SparkSession, source_dir: str) -> DataFram
     return R.common_point_of_compromise(sources(spark, source_dir))
 
 
+def merchant_state_at_purchase(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every purchase with its merchant's fraud history as it stood just before."""
+    return H.merchant_state_at_purchase(H.known_purchases(sources(spark, source_dir)))
+
+
+def fraud_dense_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers and merchants by how dense the group of frauds around them is."""
+    return DG.fraud_dense_groups(H.known_purchases(sources(spark, source_dir)))
+
+
 def base_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """The base staged rows (copy 0) without generating the other copies."""
     return ST.stage_fact(sources(spark, source_dir), ST.BASE_ONLY)
