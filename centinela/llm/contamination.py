@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from centinela.llm.text_hashing import mix, shingle_hashes, text_slices, word_hashes
 
 SHINGLE_WORDS = 5
+LEAST_WORDS = 3  # of an item; one word or two are ordinary text
 CONTAINMENT = 0.8
 MINHASHES = 32
 ITEM_BYTES_AT_ONCE = 8 << 20  # of benchmark text sent to all tasks; more takes more passes
@@ -52,6 +53,11 @@ class BenchmarkIndex:
         for item, own in enumerate(self.shingles):
             if len(own):
                 classes.setdefault(1 << (len(own) - 1).bit_length(), []).append(item)
+        self.short: dict[int, dict[int, list[int]]] = {}
+        for item, (a, b) in enumerate(zip(ends, ends[1:])):
+            if LEAST_WORDS <= b - a < shingle_words:
+                whole = int(shingle_hashes(words[a:b], b - a)[0])
+                self.short.setdefault(int(b - a), {}).setdefault(whole, []).append(item)
         self.classes = {}
         for size, items in classes.items():
             values = np.concatenate([_minima(self.shingles[i], np.zeros(1, dtype=np.int64))
@@ -91,6 +97,16 @@ class BenchmarkIndex:
                 found.update(items[at:last].tolist())
         return found
 
+    def _short_matches(self, words: np.ndarray, ends: np.ndarray) -> dict[int, set[int]]:
+        """By text, the items of fewer words than a shingle that stand in it word for word."""
+        found: dict[int, set[int]] = {}
+        for size, items in self.short.items():
+            runs = shingle_hashes(words, size) if len(words) >= size else words[:0]
+            for place in np.flatnonzero(np.isin(runs, np.array(list(items), dtype=np.uint64))):
+                text = int(np.searchsorted(ends, place, side="right")) - 1
+                if place + size <= ends[text + 1]:
+                    found.setdefault(text, set()).update(items[int(runs[place])])
+        return found
 
     def matches(self, texts: pa.Array, containment: float) -> Iterator[list[tuple[int, int, int]]]:
         """For each text, the (item number, shared shingles, item's shingles) that it contains."""
@@ -100,8 +116,9 @@ class BenchmarkIndex:
             if len(words) >= self.shingle_words:
                 known = self._places(shingle_hashes(words, self.shingle_words))
             held = np.diff(np.searchsorted(known, ends))
-            for a, b, n_known in zip(ends, ends[1:], held):
-                found = []
+            short = self._short_matches(words, ends)
+            for text, (a, b, n_known) in enumerate(zip(ends, ends[1:], held)):
+                found = [(item, 1, 1) for item in sorted(short.get(text, ()))]
                 if n_known and b - a >= self.shingle_words:
                     shingles = shingle_hashes(words[a:b], self.shingle_words)
                     for item in sorted(self.candidates(shingles)):
@@ -123,7 +140,7 @@ def _benchmark_indexes(benchmark: DataFrame, shingle_words: int) -> Iterator[Ben
         rows = own.orderBy("item_id", "text").collect()
         index = BenchmarkIndex([r["item_id"] for r in rows], [r["text"] for r in rows],
                                shingle_words)
-        if index.classes:
+        if index.classes or index.short:
             yield index
 
 
@@ -134,8 +151,9 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame,
 
     ``docs`` has doc_id and text, ``benchmark`` item_id and text. A pair is returned if at least
     ``containment`` of the item's distinct word shingles occur anywhere in the document, whatever
-    the case of their letters. Items of fewer words than a shingle can't be told from ordinary text
-    and match nothing, and neither do null or empty texts. Documents are read whole and never leave
+    the case of their letters. An item of three or more words that is shorter than a shingle has to stand
+    there word for word. Items of one or two words can't be told from ordinary text and match nothing,
+    and neither do null or empty texts. Documents are read whole and never leave
     their task.
     """
     def search(index: BenchmarkIndex):

@@ -29,6 +29,7 @@ from centinela.session import written
 
 CAPACITY = 2048
 END_OF_TEXT = 0  # follows the tokens of every document
+END_OF_TEXT_SIGN = "<|endoftext|>"  # one token where it stands in a text
 
 # How this byte-level vocabulary splits text before merging: contractions, then runs of
 # letters, digits or other signs with at most one leading blank, then white space.
@@ -48,11 +49,21 @@ class Filling:
 
 @lru_cache(maxsize=2)
 def load_encoding(ranks_path: str) -> tiktoken.Encoding:
-    """The byte-pair encoding of a rank file: one base64 token and its id per line."""
+    """The byte-pair encoding of a rank file: one base64 token and its id per line.
+
+    The id after the last one is that of ``<|endoftext|>``.
+    """
     with open(ranks_path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
     return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks,
-                             special_tokens={})
+                             special_tokens={END_OF_TEXT_SIGN: len(ranks)})
+
+
+def token_ids(encoding: tiktoken.Encoding, text: str) -> list[int]:
+    """The ids of a text, in which special tokens are read as such."""
+    if END_OF_TEXT_SIGN in text:
+        return encoding.encode(text, allowed_special="all")
+    return encoding.encode_ordinary(text)
 
 
 def cut(n_tokens: int, capacity: int) -> Iterator[tuple[int, int]]:
@@ -81,7 +92,7 @@ def tokenize_pieces(docs: DataFrame, ranks_path: str, capacity: int = CAPACITY,
         for batch in batches:
             rows: list[list] = [[] for _ in range(7 + with_ids)]
             for doc_id, text in zip(batch.column(0), batch.column(1)):
-                ids = np.array([*encoding.encode_ordinary(text.as_py() or ""), END_OF_TEXT],
+                ids = np.array([*token_ids(encoding, text.as_py() or ""), END_OF_TEXT],
                                dtype="<u4")
                 for piece, (start, length) in enumerate(cut(len(ids), capacity)):
                     own = ids[start:start + length]

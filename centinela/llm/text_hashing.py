@@ -93,11 +93,11 @@ def _next_cut(data: np.ndarray, at: int, is_word: np.ndarray) -> int:
 
 
 def word_hashes(texts: pa.Array, is_word: np.ndarray = BLANK_SEPARATED,
-                stem_bytes: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+                stem_letters: int | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words, A-Z lower-cased, and each text's range in them.
 
     Text ``i`` owns ``hashes[offsets[i]:offsets[i + 1]]``. Null and empty texts own none.
-    With ``stem_bytes`` only that many first bytes of a word count, which joins its inflections.
+    With ``stem_letters`` only that many first characters of a word count, which joins its inflections.
     """
     data, offsets = bytes_and_offsets(texts)
     hashes, starts_seen = [], []
@@ -114,11 +114,11 @@ def word_hashes(texts: pa.Array, is_word: np.ndarray = BLANK_SEPARATED,
         if len(starts):
             up, down = _power_tables(len(part))
             values = _VALUES[part]
-            if stem_bytes:
-                kept = opens.copy()
-                for place in range(1, min(stem_bytes, len(part))):
-                    kept[place:] |= opens[:-place]
-                inside = inside & kept
+            if stem_letters:
+                # Characters up to each byte, and up to the start of its word.
+                letters = np.cumsum((part & 0xC0) != 0x80, dtype=np.int32)
+                before = np.maximum.accumulate(np.where(opens, letters, 0))
+                inside = inside & (letters - before < stem_letters)
             values[~inside] = 0
             values *= up[:len(part)]
             hashes.append(mix(np.add.reduceat(values, starts) * down[starts]))

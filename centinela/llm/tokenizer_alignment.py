@@ -97,7 +97,7 @@ def load_pieces(model_path: str) -> PieceEncoding:
 def _token_lengths(ranks_path: str) -> np.ndarray:
     encoding = load_encoding(ranks_path)
     return np.array([len(encoding.decode_single_token_bytes(i))
-                     for i in range(encoding.max_token_value + 1)])
+                     for i in range(encoding.max_token_value)])
 
 
 def _numbered(n_ids: int) -> np.ndarray:

@@ -21,11 +21,10 @@ from centinela.llm.learning import class_sample, fit_logistic, sigmoid
 from centinela.llm.text_hashing import ALPHANUMERIC, text_slices, word_hashes
 from centinela.session import written
 
-STEM_BYTES = 6
+STEM_LETTERS = 6
 SAMPLE_PER_CLASS = 10_000  # labelled documents of each class that the model is fitted on
 PRIOR_SHARE = 0.01  # strength of the Dirichlet prior, as a share of all words
 EVIDENCE = 16.0  # likelihood-ratio statistic from which a stem counts as toxic (four sigmas)
-MAX_STEMS = 50_000  # the model's size: the strongest stems are kept
 REJECT_FROM = 0.3
 
 
@@ -75,7 +74,7 @@ class ToxicityModel:
 
 def _stems(texts: pa.Array) -> Iterator[np.ndarray]:
     for first, last in text_slices(texts):
-        words, ends = word_hashes(texts[first:last], ALPHANUMERIC, STEM_BYTES)
+        words, ends = word_hashes(texts[first:last], ALPHANUMERIC, STEM_LETTERS)
         for a, b in zip(ends, ends[1:]):
             yield words[a:b]
 
@@ -110,6 +109,8 @@ def _stem_counts(sample: DataFrame) -> DataFrame:
 
 def _strong_stems(counts: DataFrame) -> tuple[np.ndarray, np.ndarray, float]:
     """Sorted stems that clearly more toxic texts have, their log-odds, and any other word's score.
+
+    There are at most as many as the bounded sample has words.
     """
     totals = counts.agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"), *[
         F.sum(F.when(F.col("stem").isNull(), F.col(c))).alias(c)
@@ -131,7 +132,7 @@ def _strong_stems(counts: DataFrame) -> tuple[np.ndarray, np.ndarray, float]:
               .select("stem", "toxic", "clean", log_odds.alias("log_odds"),
                       statistic.alias("statistic"))
               .where((F.col("statistic") >= EVIDENCE) & (F.col("log_odds") >= 1))
-              .orderBy(F.desc("statistic"), "stem").limit(MAX_STEMS).collect())
+              .select("stem", "toxic", "clean", "log_odds").collect())
     stems = np.array([r["stem"] for r in strong], dtype=np.int64).view(np.uint64)
     order = np.argsort(stems)
     toxic_share = sum(r["toxic"] for r in strong) / n_toxic

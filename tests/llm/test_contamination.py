@@ -34,11 +34,14 @@ def tables(spark):
 
 def expected(docs, items):
     found = set()
-    sets = {r["item_id"]: shingles(r["text"]) for r in items.collect()}
+    sets = {}
+    for r in items.collect():  # an item of three or four words is one shingle
+        size = min(5, len((r["text"] or "").split()))
+        sets[r["item_id"]] = size, shingles(r["text"], size) if size >= 3 else set()
     for row in docs.collect():
-        own = shingles(row["text"])
-        found |= {(row["doc_id"], item) for item, s in sets.items()
-                  if s and len(s & own) >= 0.8 * len(s)}
+        own = {size: shingles(row["text"], size) for size in (3, 4, 5)}
+        found |= {(row["doc_id"], item) for item, (size, s) in sets.items()
+                  if s and len(s & own[size]) >= 0.8 * len(s)}
     return found
 
 
@@ -81,3 +84,16 @@ def test_case_of_accented_letters_does_not_matter(spark):
     items = spark.createDataFrame([(7, item)], "item_id long, text string")
     assert sorted(r["doc_id"] for r in contaminated_documents(docs, items).collect()) == [1, 2]
     assert [tuple(r) for r in without_contaminated(docs, items).collect()] == [(3, "otra cosa")]
+
+
+def test_short_items_match_word_for_word(spark):
+    items = spark.createDataFrame([(1, "Three small words"), (2, "two words"), (3, "a b c d"),
+                                   (4, "three small words")], "item_id long, text string")
+    docs = spark.createDataFrame(
+        [(1, "here are THREE small words inside"), (2, "three words small"), (3, "three small"),
+         (4, "words a b c d"), (5, ""), (6, None), (7, "small words three small words"),
+         (8, "a b c")], "doc_id long, text string")
+    found = {(r["doc_id"], r["item_id"]) for r in contaminated_documents(docs, items).collect()}
+    assert found == {(1, 1), (1, 4), (4, 3), (7, 1), (7, 4)}
+    kept = {r["doc_id"] for r in contamination.without_contaminated(docs, items).collect()}
+    assert kept == {2, 3, 5, 6, 8}

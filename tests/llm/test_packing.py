@@ -8,27 +8,25 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from centinela.llm.packing import (SPLIT_PATTERN, complete_bins, cut, load_encoding,
-                                   pack_documents, tokenize_pieces)
+                                   pack_documents, token_ids, tokenize_pieces)
 
 RANKS = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 # Made-up texts that split differently under careless patterns.
 ODD_TEXTS = ["", "  a   b ", "\n\n x", "don't I'LL", "日本語 テスト", "😀😀 é é", "a\tb\r\nc  \n d",
-             "\x1c\x1d a\x85b", "<|endoftext|> x", "१२३ ²½", "x" * 3000]
+             "\x1c\x1d a\x85b", "<|endoftext|> x", "a <|endoftext|><|endoftext|>b <|endoftext| >", "१२३ ²½", "x" * 3000]
 
 
 @pytest.fixture(scope="module")
 def tokenizer():
-    found = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    found.encode_special_tokens = True
-    return found
+    return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
 def test_ids_are_those_of_the_vocabulary(tokenizer):
     encoding = load_encoding(RANKS)
     assert SPLIT_PATTERN
     for text in ODD_TEXTS:
-        assert (encoding.encode_ordinary(text)
+        assert (token_ids(encoding, text)
                 == tokenizer.encode(text, add_special_tokens=False).ids), text
 
 

@@ -2,7 +2,7 @@ import re
 
 import numpy as np
 import pyarrow as pa
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from centinela.llm.text_hashing import (ALPHANUMERIC, BLANK_SEPARATED, hash_words, shingle_hashes,
@@ -17,6 +17,8 @@ def expected(texts, pattern):
     return [pattern.findall((text or "").translate(LOWER)) for text in texts]
 
 
+# The first call builds tables, which takes longer than the usual deadline.
+@settings(deadline=None)
 @given(st.lists(st.none() | st.text(alphabet="aAbB1é中 \t\n.\x1f", max_size=12), max_size=8))
 def test_words_equal_exactly_where_hashes_do(texts):
     for is_word, pattern in ((BLANK_SEPARATED, BLANK_WORDS), (ALPHANUMERIC, ALPHANUMERIC_WORDS)):
@@ -39,7 +41,7 @@ def test_sliced_arrays_and_long_texts():
 
 
 def test_stems_join_inflections():
-    hashes, _ = word_hashes(pa.array(["Walking walkin walk a walkingstick"]), stem_bytes=6)
+    hashes, _ = word_hashes(pa.array(["Walking walkin walk a walkingstick"]), stem_letters=6)
     assert hashes[0] == hashes[1] == hashes[4] != hashes[2]
 
 
@@ -48,3 +50,12 @@ def test_shingles_of_short_texts():
     assert len(np.unique(shingle_hashes(words, 3))) == 3
     assert len(shingle_hashes(words[:2], 3)) == 1
     assert len(shingle_hashes(words[:0], 3)) == 0
+
+
+def test_stems_count_characters_not_bytes():
+    texts = ["привет приветы при", "漢字かな交じり 漢字かな交じの 漢字", "ñandúes ñandúe x"]
+    for text in texts:
+        hashes, _ = word_hashes(pa.array([text]), stem_letters=6)
+        assert hashes[0] == hashes[1] != hashes[2], text
+    different, _ = word_hashes(pa.array(["приветы приход 漢字か 漢字が"]), stem_letters=6)
+    assert len(set(different.tolist())) == 4
