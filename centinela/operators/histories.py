@@ -34,6 +34,21 @@ def known_purchases(src: dict[str, DataFrame]) -> DataFrame:
                     .alias("es_fraude")))
 
 
+def categorised_purchases(src: dict[str, DataFrame]) -> DataFrame:
+    """customer_id, categoria and es_fraude for each distinct pair of transaction and category.
+
+    A transaction without a category row has a null category; repeated rows count once.
+    """
+    records, frauds = (src[name].dropDuplicates(["transactionid"])
+                       for name in ("records", "fraud_indicators"))
+    categories = src["category"].select("transactionid", "category").distinct()
+    return (records.select("transactionid", "customerid").join(categories, "transactionid", "left")
+            .join(frauds.select("transactionid", "fraudindicator"), "transactionid", "left")
+            .select(F.col("customerid").alias("customer_id"), F.col("category").alias("categoria"),
+                    F.coalesce(F.col("fraudindicator") == 1, F.lit(False)).cast("int")
+                    .alias("es_fraude")))
+
+
 def earlier_events(events: DataFrame, entity: str, ts: str, marked: Column, count_name: str,
                    marked_name: str, last_name: str) -> DataFrame:
     """Adds how many events of the same entity are strictly earlier, how many of these are marked

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from centinela.operators import approx as A
 from centinela.operators import dense_groups as DG
 from centinela.operators import dimensions as D
+from centinela.operators import estimates as ES
 from centinela.operators import graph as G
 from centinela.operators import histories as H
 from centinela.operators import models as M
@@ -252,6 +253,17 @@ def fraud_dense_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     return DG.fraud_dense_groups(H.known_purchases(sources(spark, source_dir)))
 
 
+def time_to_first_fraud(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The share of suspicious and other customers still free of fraud after n days."""
+    src = sources(spark, source_dir)
+    return ES.time_to_first_fraud(H.known_purchases(src), src["suspicious"])
+
+
+def fraud_rate_intervals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each category's fraud rate with a 95% interval; a transaction counts once per category."""
+    return ES.fraud_rate_intervals(H.categorised_purchases(sources(spark, source_dir)))
+
+
 def base_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """The base staged rows (copy 0) without generating the other copies."""
     return ST.stage_fact(sources(spark, source_dir), ST.BASE_ONLY)
