@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from centinela.functions import expressions as X
+from centinela.operators.sequences import previous_rows
 from centinela.session import written
 
 
@@ -98,3 +99,40 @@ def merchant_state_at_purchase(purchases: DataFrame) -> DataFrame:
                            "fraudes_previos", "ultimo_fraude")
     return found.select("transaction_id", "merchant_id", "fecha_completa", "compras_previas",
                         "fraudes_previos", "ultimo_fraude")
+
+
+def sessions(purchases: DataFrame, pause_minutes: int = 30) -> DataFrame:
+    """Each customer's purchases in runs without a pause above ``pause_minutes``.
+
+    ``purchases`` has customer_id, merchant_id, fecha_completa and monto. One row per run: inicio and
+    fin, the number of purchases, the different known merchants and the spend, in which reversals are
+    negative and missing amounts count as 0. Purchases without customer or time are in no session.
+
+    Rows are summed per instant first. Whether an instant begins a session follows from the one before
+    it, and each later instant belongs to the last beginning; both are looked up hour by hour.
+    """
+    known = purchases.where("customer_id IS NOT NULL AND fecha_completa IS NOT NULL")
+    rows = written(known.groupBy("customer_id", "fecha_completa", "merchant_id").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("monto").alias("monto")), "purchases")
+    instants = written(rows.select("customer_id", "fecha_completa").distinct().withColumn(
+        "_none", F.lit(0)), "instants")
+    gap = X.minutes_between("fecha_completa", "prev_fecha_completa")
+    begun = written(previous_rows(instants, "customer_id", "fecha_completa", "_none", []).select(
+        "customer_id", "fecha_completa", F.floor(X.epoch_micros("fecha_completa") / X.MICROS_PER_HOUR)
+        .alias("hour"), F.when(F.coalesce(gap > pause_minutes, F.lit(True)), F.col("fecha_completa"))
+        .alias("begin")), "begun")
+    within = Window.partitionBy("customer_id", "hour").orderBy("fecha_completa")
+    before = Window.partitionBy("customer_id").orderBy("hour").rowsBetween(
+        Window.unboundedPreceding, -1)
+    carried = begun.groupBy("customer_id", "hour").agg(F.max("begin").alias("last")).select(
+        "customer_id", "hour", F.max("last").over(before).alias("carried"))
+    placed = begun.withColumn("own", F.max("begin").over(within)).join(
+        carried, ["customer_id", "hour"]).select(
+        "customer_id", "fecha_completa", F.coalesce("own", "carried").alias("inicio"))
+    per_merchant = rows.join(placed, ["customer_id", "fecha_completa"]).groupBy(
+        "customer_id", "inicio", "merchant_id").agg(
+        F.max("fecha_completa").alias("fin"), F.sum("n").alias("n"), F.sum("monto").alias("monto"))
+    return per_merchant.groupBy("customer_id", "inicio").agg(
+        F.max("fin").alias("fin"), F.sum("n").alias("compras"),
+        F.count("merchant_id").alias("comercios"),
+        F.coalesce(F.sum("monto"), F.lit(0.0)).cast("double").alias("gasto"))

@@ -20,3 +20,20 @@ WHERE merchantid IS NOT NULL
 WINDOW earlier AS (PARTITION BY merchantid ORDER BY t
     RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING)
 """
+
+CARD_SESSIONS_SQL = _PURCHASES + """, spent AS (
+    SELECT p.customerid, p.merchantid, p.t, coalesce(a.transactionamount, 0) AS amount,
+        t - lag(t) OVER (PARTITION BY p.customerid ORDER BY t) > INTERVAL 30 MINUTE AS pause
+    FROM purchases p
+    LEFT JOIN (SELECT DISTINCT transactionid, transactionamount FROM amount_data) a
+        USING (transactionid)
+    WHERE p.customerid IS NOT NULL
+), numbered AS (
+    SELECT *, count(*) FILTER (WHERE pause) OVER (PARTITION BY customerid ORDER BY t) AS session
+    FROM spent
+)
+SELECT customerid AS customer_id, min(t) AS inicio, max(t) AS fin, count(*) AS compras,
+    count(DISTINCT merchantid) AS comercios, sum(amount) AS gasto
+FROM numbered
+GROUP BY customerid, session
+"""

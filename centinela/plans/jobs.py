@@ -339,7 +339,7 @@ def streaming_transaction_enrichment(spark: SparkSession, source_dir: str) -> Da
 def streaming_category_fraud_rate(spark: SparkSession, source_dir: str) -> DataFrame:
     records, sides = _stream_parts(spark, source_dir)
     work = scratch_path(spark, "stream-category")
-    SP.run_aggregate(SP.category_counts(SP.enrich(records, sides)), ["categoria"],
+    SP.run_aggregate(SP.category_counts(SP.enrich(records, sides)),
                      f"{work}/out", f"{work}/checkpoint")
     return SP.category_rates(spark, f"{work}/out")
 
@@ -347,7 +347,7 @@ def streaming_category_fraud_rate(spark: SparkSession, source_dir: str) -> DataF
 def streaming_merchant_loss(spark: SparkSession, source_dir: str) -> DataFrame:
     records, sides = _stream_parts(spark, source_dir)
     work = scratch_path(spark, "stream-merchant")
-    SP.run_aggregate(SP.merchant_counts(SP.enrich(records, sides)), ["merchant_id"],
+    SP.run_aggregate(SP.merchant_counts(SP.enrich(records, sides)),
                      f"{work}/out", f"{work}/checkpoint")
     return SP.merchant_losses(spark, f"{work}/out")
 
@@ -355,16 +355,40 @@ def streaming_merchant_loss(spark: SparkSession, source_dir: str) -> DataFrame:
 def streaming_hourly_fraud_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     records, sides = _stream_parts(spark, source_dir)
     work = scratch_path(spark, "stream-hourly")
-    SP.run_aggregate(SP.hourly_counts(SP.enrich(records, sides)), ["inicio"],
+    SP.run_aggregate(SP.hourly_counts(SP.enrich(records, sides)),
                      f"{work}/out", f"{work}/checkpoint")
     return SP.hourly_totals(spark, f"{work}/out")
 
 
+def card_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each customer's purchases in sessions without a pause above 30 minutes."""
+    src = sources(spark, source_dir)
+    amounts = src["amount"].dropDuplicates(["transactionid"])
+    purchases = H.known_purchases(src).join(
+        amounts.select(F.col("transactionid").alias("transaction_id"),
+                       F.col("transactionamount").alias("monto")), "transaction_id", "left")
+    return H.sessions(purchases)
+
+
+def streaming_card_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The same sessions, from the transactions' metadata read as a stream."""
+    src = sources(spark, source_dir)
+    metadata = SP.record_stream(spark, f"{source_dir}/{SOURCES['metadata'][0]}.[p]arquet",
+                                source="metadata")
+    amounts = src["amount"].select("transactionid", "transactionamount").dropDuplicates(
+        ["transactionid"])
+    purchases = src["records"].select("transactionid", "customerid").dropDuplicates(
+        ["transactionid"]).join(amounts, "transactionid", "left")
+    work = scratch_path(spark, "stream-sessions")
+    SP.run_aggregate(SP.purchase_groups(metadata, purchases), f"{work}/out", f"{work}/checkpoint")
+    return H.sessions(SP.arrived_purchases(spark, f"{work}/out"))
+
+
 def streaming_velocity_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Streams the transactions' metadata through the card-cloning rule and returns its alerts."""
     metadata = SP.record_stream(spark, f"{source_dir}/{SOURCES['metadata'][0]}.[p]arquet",
                                 source="metadata")
     work = scratch_path(spark, "stream-velocity")
     SP.run_aggregate(SP.velocity_groups(metadata, sources(spark, source_dir)["records"]),
-                     ["customer_id", "hora"], f"{work}/out", f"{work}/checkpoint")
+                     f"{work}/out", f"{work}/checkpoint")
     return SP.raised_alerts(spark, f"{work}/out")

@@ -3,10 +3,10 @@
 Records are enriched with stream-static left joins into base staged rows, the
 same rows the batch staging produces for copy 0. Enriched rows go to a file
 sink (exactly once through its commit log). Running aggregates keep their state
-in the checkpointed state store and emit changed groups each micro-batch; an
-upsert sink merges those into a versioned table keyed by the batch id, so a
-batch replayed after a restart rewrites its own version instead of adding to
-it. Readers take the newest committed version.
+in the checkpointed state store and emit changed groups each micro-batch; the
+sink writes only these, in a folder of the batch's own, so a batch replayed
+after a restart rewrites its folder instead of adding to it. Readers take each
+group's newest committed row.
 """
 
 from __future__ import annotations
@@ -61,47 +61,31 @@ def enrich_to_table(records: DataFrame, sides: dict[str, DataFrame], output: str
 # ----------------------------------------------------------------------------- upsert sink
 
 
-def upsert_sink(root: str, keys: list[str]):
-    """A ``foreachBatch`` function merging each batch's updated groups into ``root``.
+def upsert_sink(root: str):
+    """A ``foreachBatch`` function that adds each batch's changed groups to the table ``root``.
 
-    Version ``b`` = version of the previous committed batch, minus the updated
-    keys, plus the updated rows. It is written to ``v=<b>`` with overwrite, then
-    committed by appending ``b`` to the commit log, so replaying ``b`` is safe.
+    Batch ``b`` is written to ``v=<b>`` with overwrite, then committed by appending ``b`` to the
+    commit log, so replaying it is safe. No earlier row is read or rewritten.
     """
     def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        previous = latest_version(spark, root, before=batch_id)
-        updates = batch.select(*batch.columns)
-        if previous is not None:
-            old = spark.read.parquet(f"{root}/v={previous}")
-            kept = old.join(updates.select(*keys), [old[k].eqNullSafe(updates[k]) for k in keys],
-                            "left_anti")
-            merged = kept.unionByName(updates)
-        else:
-            merged = updates
-        merged.write.mode("overwrite").parquet(f"{root}/v={batch_id}")
-        spark.createDataFrame([(batch_id, _dt.datetime.now(_dt.timezone.utc).isoformat())],
-                              _COMMIT_SCHEMA).coalesce(1).write.mode("append").json(
-            f"{root}/{_COMMITS}")
+        batch.write.mode("overwrite").parquet(f"{root}/v={batch_id}")
+        batch.sparkSession.createDataFrame(
+            [(batch_id, _dt.datetime.now(_dt.timezone.utc).isoformat())],
+            _COMMIT_SCHEMA).coalesce(1).write.mode("append").json(f"{root}/{_COMMITS}")
     return merge
 
 
-def latest_version(spark: SparkSession, root: str, before: int | None = None) -> int | None:
+def read_upserted(spark: SparkSession, root: str, keys: list[str], schema: str) -> DataFrame:
+    """The newest committed row of every group (``keys``) that a stream has written to ``root``."""
     try:
         log = spark.read.schema(_COMMIT_SCHEMA).json(f"{root}/{_COMMITS}")
-    except AnalysisException:
-        return None
-    if before is not None:
-        log = log.where(F.col("batch") < before)
-    row = log.agg(F.max("batch").alias("b")).first()
-    return None if row is None or row["b"] is None else int(row["b"])
-
-
-def read_upserted(spark: SparkSession, root: str, schema: str) -> DataFrame:
-    version = latest_version(spark, root)
-    if version is None:
+        rows = spark.read.schema(f"{schema}, v long").parquet(root)
+    except AnalysisException:  # no batch has been written yet
         return spark.createDataFrame([], schema)
-    return spark.read.parquet(f"{root}/v={version}")
+    committed = rows.join(F.broadcast(log.select(F.col("batch").alias("v")).distinct()), "v")
+    columns = [c for c in rows.columns if c != "v"]
+    return committed.groupBy(*[F.col(k).alias(f"_{k}") for k in keys]).agg(
+        F.max_by(F.struct(*columns), "v").alias("newest")).select("newest.*")
 
 
 # ----------------------------------------------------------------------------- aggregates
@@ -188,26 +172,57 @@ def velocity_alerts(groups: DataFrame) -> DataFrame:
 
 def raised_alerts(spark: SparkSession, root: str) -> DataFrame:
     """The alerts that the stream writing to ``root`` has raised and not withdrawn."""
-    return velocity_alerts(read_upserted(spark, root, _VELOCITY_SCHEMA))
+    return velocity_alerts(read_upserted(spark, root, ["customer_id", "hora"], _VELOCITY_SCHEMA))
+
 
+def purchase_groups(metadata: DataFrame, purchases: DataFrame, lateness: str = "72 hours"
+                    ) -> DataFrame:
+    """Each customer's purchases by hour, as their metadata arrives.
 
-def run_aggregate(aggregated: DataFrame, keys: list[str], root: str, checkpoint: str) -> None:
+    ``purchases`` has transactionid, customerid and transactionamount. A late purchase changes its
+    hour, which is then given again as a whole; an hour's state goes once the watermark has passed it.
+    Repeated rows count once.
+    """
+    instant = F.timestamp_micros(X.epoch_micros("timestamp"))
+    purchase = F.struct("transactionid", "timestamp", "merchantid", "transactionamount")
+    return (metadata.where("timestamp IS NOT NULL").withColumn("_t", instant)
+            .withWatermark("_t", lateness)
+            .join(purchases.where("customerid IS NOT NULL"), "transactionid")
+            .groupBy(F.col("customerid").alias("customer_id"), F.window("_t", "1 hour").alias("w"))
+            .agg(F.collect_set(purchase).alias("compras"))
+            .select("customer_id", F.unix_micros("w.start").alias("hora"), "compras"))
+
+
+def arrived_purchases(spark: SparkSession, root: str) -> DataFrame:
+    """customer_id, merchant_id, fecha_completa and monto of the purchases written to ``root``."""
+    groups = read_upserted(
+        spark, root, ["customer_id", "hora"],
+        "customer_id long, hora long, compras array<struct<transactionid: long, "
+        "timestamp: timestamp_ntz, merchantid: long, transactionamount: double>>")
+    return groups.select("customer_id", F.explode("compras").alias("c")).select(
+        "customer_id", F.col("c.merchantid").alias("merchant_id"),
+        F.col("c.timestamp").alias("fecha_completa"), F.col("c.transactionamount").alias("monto"))
+
+
+def run_aggregate(aggregated: DataFrame, root: str, checkpoint: str) -> None:
     run_to_end(aggregated.writeStream.outputMode("update")
-               .foreachBatch(upsert_sink(root, keys)), checkpoint)
+               .foreachBatch(upsert_sink(root)), checkpoint)
 
 
 def category_rates(spark: SparkSession, root: str) -> DataFrame:
-    counts = read_upserted(spark, root, "categoria string, transacciones long, fraudes long")
+    counts = read_upserted(spark, root, ["categoria"],
+                           "categoria string, transacciones long, fraudes long")
     return counts.select("categoria", "transacciones", "fraudes",
                          X.exact_percentage("fraudes", "transacciones").alias("porcentaje"))
 
 
 def merchant_losses(spark: SparkSession, root: str) -> DataFrame:
-    counts = read_upserted(spark, root,
+    counts = read_upserted(spark, root, ["merchant_id"],
                            "merchant_id long, transacciones long, fraudes long, perdida double")
     return counts.select("merchant_id", "transacciones", "fraudes",
                          F.coalesce(F.col("perdida"), F.lit(0.0)).alias("perdida"))
 
 
 def hourly_totals(spark: SparkSession, root: str) -> DataFrame:
-    return read_upserted(spark, root, "inicio timestamp_ntz, transacciones long, fraudes long")
+    return read_upserted(spark, root, ["inicio"],
+                         "inicio timestamp_ntz, transacciones long, fraudes long")

@@ -22,6 +22,25 @@ def test_merchant_state_matches_reference_sql(spark, request, folder):
     assert not compare_rows(jobs.merchant_state_at_purchase(spark, folder).collect(), expected)
 
 
+@pytest.mark.parametrize("folder", ["sf_small", "sf_odd"])
+@pytest.mark.parametrize("job", [jobs.card_sessions, jobs.streaming_card_sessions])
+def test_sessions_match_reference_sql(spark, request, folder, job):
+    folder = request.getfixturevalue(folder)
+    expected = duckdb_over(folder).execute(history_sql.CARD_SESSIONS_SQL).fetchall()
+    assert not compare_rows(job(spark, folder).collect(), expected)
+
+
+def test_sessions_over_hours_and_exact_pauses(spark):
+    start = datetime(2024, 1, 1, 23, 10)
+    minutes = [0, 30, 60, 89, 120, 151, 151, 400]  # pauses of exactly 30, then 31 minutes
+    rows = [(1, m % 3 or None, start + timedelta(minutes=m), -1.5 if m else None) for m in minutes]
+    found = histories.sessions(spark.createDataFrame(
+        rows + [(None, 1, start, 1.0), (2, 1, None, 1.0)],
+        "customer_id long, merchant_id long, fecha_completa timestamp_ntz, monto double")).collect()
+    assert sorted(((r.inicio - start).seconds // 60, r.compras, r.gasto) for r in found) == [
+        (0, 4, -4.5), (120, 1, -1.5), (151, 2, -3.0), (400, 1, -1.5)]
+
+
 def test_earlier_events_with_ties_gaps_and_missing_values(spark):
     rng = random.Random(2)
     start = datetime(2024, 1, 1)

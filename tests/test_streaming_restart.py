@@ -7,6 +7,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from centinela.operators.histories import sessions
 from centinela.operators.staging import BASE_ONLY, stage_fact
 from centinela.sources.extracts import read_source_extracts
 from centinela.streaming import pipelines as SP
@@ -28,7 +29,7 @@ def test_restart_neither_loses_nor_repeats_rows(spark, sf_odd):
     def run():
         stream = SP.record_stream(spark, f"{work}/in/*")
         SP.enrich_to_table(stream, sides, f"{work}/out", f"{work}/ck-enrich")
-        SP.run_aggregate(SP.category_counts(SP.enrich(stream, sides)), ["categoria"],
+        SP.run_aggregate(SP.category_counts(SP.enrich(stream, sides)),
                          f"{work}/cat", f"{work}/ck-cat")
 
     run()
@@ -65,7 +66,7 @@ def test_late_purchases_and_a_restart_give_the_alerts_of_the_whole(spark, sf_sma
     def arrive_and_run(part, rows):
         rows.coalesce(1).write.parquet(f"{work}/in/part{part}")
         stream = SP.record_stream(spark, f"{work}/in/*", source="metadata")
-        SP.run_aggregate(SP.velocity_groups(stream, records), ["customer_id", "hora"],
+        SP.run_aggregate(SP.velocity_groups(stream, records),
                          f"{work}/out", f"{work}/checkpoint")
         return SP.raised_alerts(spark, f"{work}/out")
 
@@ -88,3 +89,27 @@ def test_late_purchases_and_a_restart_give_the_alerts_of_the_whole(spark, sf_sma
         last[r["customerid"]] = r
     assert len(want) > 1
     assert not compare_rows([tuple(r) for r in raised.collect()], want)
+
+
+def test_late_purchases_join_sessions_and_rewrite_only_their_hours(spark):
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    # Made-up purchases of two customers; the last one arrives late and closes a pause.
+    rows = spark.sql("""
+        SELECT id AS transactionid, timestamp_ntz'2024-03-01 10:00:00' + make_dt_interval(0, 0, m)
+            AS timestamp, 7L AS merchantid, who
+        FROM VALUES (1L, 0, 1L), (2L, 25, 1L), (3L, 75, 1L), (4L, 10, 2L), (5L, 300, 2L), (6L, 50, 1L)
+            AS x(id, m, who)""")
+    purchases = rows.selectExpr("transactionid", "who AS customerid", "2D AS transactionamount")
+
+    def arrive_and_run(part, ids):
+        rows.where(F.col("transactionid").isin(ids)).drop("who").coalesce(1).write.parquet(
+            f"{work}/in/part{part}")
+        stream = SP.record_stream(spark, f"{work}/in/*", source="metadata")
+        SP.run_aggregate(SP.purchase_groups(stream, purchases), f"{work}/out", f"{work}/checkpoint")
+        found = sessions(SP.arrived_purchases(spark, f"{work}/out")).collect()
+        return sorted((r.customer_id, r.compras, r.gasto) for r in found)
+
+    assert arrive_and_run(1, [1, 2, 3, 4, 5]) == [(1, 1, 2.0), (1, 2, 4.0), (2, 1, 2.0), (2, 1, 2.0)]
+    assert arrive_and_run(2, [6]) == [(1, 4, 8.0), (2, 1, 2.0), (2, 1, 2.0)]
+    written = spark.read.parquet(f"{work}/out").groupBy("v").count().orderBy("v").collect()
+    assert [r["count"] for r in written] == [4, 1]
