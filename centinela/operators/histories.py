@@ -101,19 +101,12 @@ def merchant_state_at_purchase(purchases: DataFrame) -> DataFrame:
                         "fraudes_previos", "ultimo_fraude")
 
 
-def sessions(purchases: DataFrame, pause_minutes: int = 30) -> DataFrame:
-    """Each customer's purchases in runs without a pause above ``pause_minutes``.
+def _runs(rows: DataFrame, pause_minutes: int) -> DataFrame:
+    """customer_id, fecha_completa, hour and inicio: where the run of each instant in ``rows`` begins.
 
-    ``purchases`` has customer_id, merchant_id, fecha_completa and monto. One row per run: inicio and
-    fin, the number of purchases, the different known merchants and the spend, in which reversals are
-    negative and missing amounts count as 0. Purchases without customer or time are in no session.
-
-    Rows are summed per instant first. Whether an instant begins a session follows from the one before
-    it, and each later instant belongs to the last beginning; both are looked up hour by hour.
+    A run ends with a pause above ``pause_minutes``. Whether an instant begins a run follows from the one
+    before it, and each later instant belongs to the last beginning; both are looked up hour by hour.
     """
-    known = purchases.where("customer_id IS NOT NULL AND fecha_completa IS NOT NULL")
-    rows = written(known.groupBy("customer_id", "fecha_completa", "merchant_id").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("monto").alias("monto")), "purchases")
     instants = written(rows.select("customer_id", "fecha_completa").distinct().withColumn(
         "_none", F.lit(0)), "instants")
     gap = X.minutes_between("fecha_completa", "prev_fecha_completa")
@@ -126,9 +119,22 @@ def sessions(purchases: DataFrame, pause_minutes: int = 30) -> DataFrame:
         Window.unboundedPreceding, -1)
     carried = begun.groupBy("customer_id", "hour").agg(F.max("begin").alias("last")).select(
         "customer_id", "hour", F.max("last").over(before).alias("carried"))
-    placed = begun.withColumn("own", F.max("begin").over(within)).join(
+    return begun.withColumn("own", F.max("begin").over(within)).join(
         carried, ["customer_id", "hour"]).select(
-        "customer_id", "fecha_completa", F.coalesce("own", "carried").alias("inicio"))
+        "customer_id", "fecha_completa", "hour", F.coalesce("own", "carried").alias("inicio"))
+
+
+def sessions(purchases: DataFrame, pause_minutes: int = 30) -> DataFrame:
+    """Each customer's purchases in runs without a pause above ``pause_minutes``.
+
+    ``purchases`` has customer_id, merchant_id, fecha_completa and monto. One row per run: inicio and
+    fin, the number of purchases, the different known merchants and the spend, in which reversals are
+    negative and missing amounts count as 0. Purchases without customer or time are in no session.
+    """
+    known = purchases.where("customer_id IS NOT NULL AND fecha_completa IS NOT NULL")
+    rows = written(known.groupBy("customer_id", "fecha_completa", "merchant_id").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("monto").alias("monto")), "purchases")
+    placed = _runs(rows, pause_minutes).drop("hour")
     per_merchant = rows.join(placed, ["customer_id", "fecha_completa"]).groupBy(
         "customer_id", "inicio", "merchant_id").agg(
         F.max("fecha_completa").alias("fin"), F.sum("n").alias("n"), F.sum("monto").alias("monto"))
@@ -136,3 +142,38 @@ def sessions(purchases: DataFrame, pause_minutes: int = 30) -> DataFrame:
         F.max("fin").alias("fin"), F.sum("n").alias("compras"),
         F.count("merchant_id").alias("comercios"),
         F.coalesce(F.sum("monto"), F.lit(0.0)).cast("double").alias("gasto"))
+
+
+def high_purchases(purchases: DataFrame, times: float = 5.0, at_least: int = 5,
+                   pause_days: int = 30) -> DataFrame:
+    """Purchases above ``times`` the mean of what the same customer spent before.
+
+    ``purchases`` has transaction_id (unique), customer_id, fecha_completa and monto; those without
+    customer or time, or with an amount that isn't positive, take no part. The mean covers the purchases
+    at strictly earlier times since the customer's last pause of more than ``pause_days``, of which there
+    must be ``at_least`` so many. compras_previas and media_previa are their number and mean.
+    """
+    known = written(purchases.where(
+        "customer_id IS NOT NULL AND fecha_completa IS NOT NULL AND monto > 0 AND NOT isnan(monto)")
+        .select("transaction_id", "customer_id", "fecha_completa", "monto"), "purchases")
+    instants = known.groupBy("customer_id", "fecha_completa").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("monto").alias("total"))
+    placed = written(instants.join(_runs(known, pause_days * 24 * 60),
+                                   ["customer_id", "fecha_completa"]), "placed")
+    run = ["customer_id", "inicio"]
+
+    def earlier(window, suffix: str) -> list[Column]:
+        over = window.rowsBetween(Window.unboundedPreceding, -1)
+        return [F.coalesce(F.sum(c).over(over), F.lit(0)).alias(c + suffix) for c in ("n", "total")]
+
+    within = placed.select(*run, "hour", "fecha_completa", *earlier(
+        Window.partitionBy(*run, "hour").orderBy("fecha_completa"), "_own"))
+    carried = placed.groupBy(*run, "hour").agg(F.sum("n").alias("n"), F.sum("total").alias("total")).select(
+        *run, "hour", *earlier(Window.partitionBy(*run).orderBy("hour"), "_before"))
+    count = F.col("n_own") + F.col("n_before")
+    usual = within.join(carried, [*run, "hour"]).where(count >= at_least).select(
+        "customer_id", "fecha_completa", count.alias("compras_previas"),
+        F.try_divide(F.col("total_own") + F.col("total_before"), count).alias("media_previa"))
+    return known.join(usual, ["customer_id", "fecha_completa"]).where(
+        F.col("monto") > times * F.col("media_previa")).select(
+        "transaction_id", "customer_id", "fecha_completa", "monto", "compras_previas", "media_previa")

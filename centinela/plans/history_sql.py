@@ -37,3 +37,24 @@ SELECT customerid AS customer_id, min(t) AS inicio, max(t) AS fin, count(*) AS c
 FROM numbered
 GROUP BY customerid, session
 """
+
+HIGH_PURCHASES_SQL = _PURCHASES + """, spent AS (
+    SELECT p.transactionid, p.customerid, p.t, a.transactionamount AS amount,
+        p.t - lag(p.t) OVER (PARTITION BY p.customerid ORDER BY p.t) > INTERVAL 30 DAY AS pause
+    FROM purchases p
+    JOIN (SELECT DISTINCT transactionid, transactionamount FROM amount_data) a USING (transactionid)
+    WHERE p.customerid IS NOT NULL AND a.transactionamount > 0
+), numbered AS (
+    SELECT *, count(*) FILTER (WHERE pause) OVER (PARTITION BY customerid ORDER BY t) AS run
+    FROM spent
+), compared AS (
+    SELECT *, count(*) OVER earlier AS n, avg(amount) OVER earlier AS mean
+    FROM numbered
+    WINDOW earlier AS (PARTITION BY customerid, run ORDER BY t
+        RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING)
+)
+SELECT transactionid AS transaction_id, customerid AS customer_id, t AS fecha_completa,
+    amount AS monto, n AS compras_previas, mean AS media_previa
+FROM compared
+WHERE n >= 5 AND amount > 5 * mean
+"""

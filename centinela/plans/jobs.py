@@ -370,8 +370,8 @@ def card_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
     return H.sessions(purchases)
 
 
-def streaming_card_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The same sessions, from the transactions' metadata read as a stream."""
+def _arriving_purchases(spark: SparkSession, source_dir: str, label: str) -> DataFrame:
+    """All purchases with amount, from the transactions' metadata read as a stream."""
     src = sources(spark, source_dir)
     metadata = SP.record_stream(spark, f"{source_dir}/{SOURCES['metadata'][0]}.[p]arquet",
                                 source="metadata")
@@ -379,9 +379,19 @@ def streaming_card_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
         ["transactionid"])
     purchases = src["records"].select("transactionid", "customerid").dropDuplicates(
         ["transactionid"]).join(amounts, "transactionid", "left")
-    work = scratch_path(spark, "stream-sessions")
+    work = scratch_path(spark, label)
     SP.run_aggregate(SP.purchase_groups(metadata, purchases), f"{work}/out", f"{work}/checkpoint")
-    return H.sessions(SP.arrived_purchases(spark, f"{work}/out"))
+    return SP.arrived_purchases(spark, f"{work}/out")
+
+
+def streaming_card_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The same sessions, from the transactions' metadata read as a stream."""
+    return H.sessions(_arriving_purchases(spark, source_dir, "stream-sessions"))
+
+
+def streaming_customer_baseline(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Purchases far above what their customer usually spends, from metadata read as a stream."""
+    return H.high_purchases(_arriving_purchases(spark, source_dir, "stream-baseline"))
 
 
 def streaming_velocity_alerts(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -194,13 +194,15 @@ def purchase_groups(metadata: DataFrame, purchases: DataFrame, lateness: str = "
 
 
 def arrived_purchases(spark: SparkSession, root: str) -> DataFrame:
-    """customer_id, merchant_id, fecha_completa and monto of the purchases written to ``root``."""
+    """The purchases written to ``root``: transaction_id, customer_id, merchant_id, fecha_completa and
+    monto."""
     groups = read_upserted(
         spark, root, ["customer_id", "hora"],
         "customer_id long, hora long, compras array<struct<transactionid: long, "
         "timestamp: timestamp_ntz, merchantid: long, transactionamount: double>>")
     return groups.select("customer_id", F.explode("compras").alias("c")).select(
-        "customer_id", F.col("c.merchantid").alias("merchant_id"),
+        F.col("c.transactionid").alias("transaction_id"), "customer_id",
+        F.col("c.merchantid").alias("merchant_id"),
         F.col("c.timestamp").alias("fecha_completa"), F.col("c.transactionamount").alias("monto"))
 
 

@@ -30,6 +30,29 @@ def test_sessions_match_reference_sql(spark, request, folder, job):
     assert not compare_rows(job(spark, folder).collect(), expected)
 
 
+@pytest.mark.parametrize("folder", ["sf_small", "sf_odd"])
+def test_high_purchases_match_reference_sql(spark, request, folder):
+    folder = request.getfixturevalue(folder)
+    expected = duckdb_over(folder).execute(history_sql.HIGH_PURCHASES_SQL).fetchall()
+    assert expected
+    assert not compare_rows(jobs.streaming_customer_baseline(spark, folder).collect(), expected)
+
+
+def test_high_purchases_forget_what_a_long_pause_precedes(spark):
+    start, days = datetime(2024, 1, 1, 12), [0, 1, 2, 3, 3, 33, 33, 64, 65, 66, 67, 68, 69]
+    amounts = [10, 10, 10, 10, 10, 51, 50, 10, 10, 10, 10, 10, 50.5]  # pauses of exactly 30, then 31 days
+    rows = [(i, 7, start + timedelta(days=d), float(a)) for i, (d, a) in enumerate(zip(days, amounts))]
+    odd = [(90, None, start, 900.0), (91, 7, None, 900.0), (92, 7, start, -900.0), (93, 7, start, None),
+           (94, 8, start, 900.0)]
+    found = histories.high_purchases(spark.createDataFrame(
+        rows + odd, "transaction_id long, customer_id long, fecha_completa timestamp_ntz, monto double"))
+    assert sorted((r.transaction_id, r.compras_previas, r.media_previa) for r in found.collect()) == [
+        (5, 5, 10.0), (12, 5, 10.0)]
+    assert histories.high_purchases(spark.createDataFrame(
+        odd[:4], "transaction_id long, customer_id long, fecha_completa timestamp_ntz, monto double")
+        ).collect() == []
+
+
 def test_sessions_over_hours_and_exact_pauses(spark):
     start = datetime(2024, 1, 1, 23, 10)
     minutes = [0, 30, 60, 89, 120, 151, 151, 400]  # pauses of exactly 30, then 31 minutes
