@@ -2,16 +2,19 @@
 
 Every curve is a Hilbert ordering of a random projection of the vectors. Spark range-partitions
 the vectors along each curve, so close vectors mostly lie close together, and every query is
-compared with the windows around its own place; the answers of all curves are merged. That gives
-each query an upper bound on the distance of its k-th neighbour. In a second pass along one curve
-a query visits just the windows that can hold something nearer than its bound. On vectors with
-structure those are few; on vectors without any they are nearly all, and the answer is still right.
+compared with the windows around its own place; the answers of all curves are merged. On vectors
+with structure nearly all neighbours are found so, at a cost in proportion to the table.
+
+An exact search goes on from there: the k-th distance found is an upper bound, and in a second pass
+along one curve a query visits just the windows that can hold something nearer. On vectors without
+any structure those are nearly all, and the answer is still right.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import reduce
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -59,21 +62,16 @@ def _matrix(vectors: pa.Array, dim: int) -> np.ndarray:
     return np.asarray(vectors.flatten(), dtype=np.float64).reshape(-1, dim)
 
 
-def usable_vectors(vectors: DataFrame) -> tuple[DataFrame, int]:
-    """(vec_id, embedding) of the rows that can be compared, and their dimension.
+def usable_vectors(vectors: DataFrame) -> DataFrame:
+    """(vec_id, embedding) of the rows that can be compared.
 
-    Left out: null vectors, zero vectors, those with a null or non-finite component, and those
-    whose dimension is not the most common one (of equally common ones, the largest).
+    Left out: null vectors, zero vectors and those with a null or non-finite component.
     """
-    kept = vectors.select(F.col("vec_id").cast("long"),
+    return vectors.select(F.col("vec_id").cast("long"),
                           F.col("embedding").cast("array<double>").alias("embedding")).where(
         F.col("vec_id").isNotNull()
         & F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
         & F.exists("embedding", lambda x: x != 0))
-    size = (kept.groupBy(F.size("embedding").alias("dim")).count()
-            .orderBy(F.desc("count"), F.desc("dim")).first())
-    dim = size["dim"] if size else 0
-    return kept.where(F.size("embedding") == dim), dim
 
 
 def _along_curves(vectors: DataFrame, dim: int, curves: int, seed: int) -> DataFrame:
@@ -139,15 +137,22 @@ def _best(found: DataFrame, k: int) -> DataFrame:
 def _window_search(curves: DataFrame, dim: int, is_query: Column, k: int) -> DataFrame:
     """For each query and curve, the nearest vectors in its own and the two next windows."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows, ids = _matrix(batch.column("embedding"), dim), batch.column("vec_id").to_numpy()
-            asks = batch.column("asks").to_numpy(zero_copy_only=False)
+        rows, ids, asks = np.empty((0, dim)), np.empty(0, np.int64), np.empty(0, bool)
+        first = 0
+        for batch in chain(batches, [None]):  # a window waits for the one after it
             parts = []
-            for first in range(0, len(rows), WINDOW):
+            if batch is not None:
+                rows = np.concatenate([rows, _matrix(batch.column("embedding"), dim)])
+                ids = np.concatenate([ids, batch.column("vec_id").to_numpy()])
+                asks = np.concatenate([asks, batch.column("asks").to_numpy(zero_copy_only=False)])
+            while first + 2 * WINDOW <= len(rows) or batch is None and first < len(rows):
                 own = first + np.flatnonzero(asks[first:first + WINDOW])
                 around = slice(max(0, first - WINDOW), first + 2 * WINDOW)
                 if len(own):
                     parts += _nearest(rows[own], ids[own], rows[around], ids[around], k)
+                first += WINDOW
+            passed = max(0, first - WINDOW)
+            rows, ids, asks, first = rows[passed:], ids[passed:], asks[passed:], first - passed
             yield from _found(parts)
 
     return curves.select("vec_id", "embedding", is_query.alias("asks")).mapInArrow(run, _FOUND)
@@ -179,29 +184,44 @@ def _bounded_search(curve: DataFrame, dim: int, queries: list, k: int) -> DataFr
     return curve.select("vec_id", "embedding").mapInArrow(run, _FOUND)
 
 
+def _exact(along: DataFrame, found: DataFrame, dim: int, is_query: Column, k: int) -> DataFrame:
+    """The k nearest of all vectors, with the distances ``found`` as bounds.
+
+    Queries are sent to the tasks in hashed groups, each of which is answered and written before the
+    next one, so the driver never holds more than one group.
+    """
+    curve = along.where("curve = 0")
+    bounds = found.where(F.col("rank") == k).select(
+        F.col("query_id").alias("vec_id"), F.col("score").alias("bound"))
+    queries = written(curve.where(is_query).select("vec_id", "embedding").join(
+        bounds, "vec_id", "left").fillna(float("inf"), ["bound"]), "queries")
+    groups = -(-queries.count() // (QUERIES_AT_ONCE // 2))  # of half the limit on average
+    passes = [along.sparkSession.createDataFrame([], _FOUND)]
+    for group in range(groups):
+        own = queries.where(F.pmod(F.xxhash64("vec_id"), F.lit(groups)) == group)
+        passes.append(written(
+            _bounded_search(curve, dim, own.orderBy("vec_id").collect(), k), "neighbours"))
+    return _best(reduce(DataFrame.union, passes), k)
+
+
 def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 10, curves: int = CURVES,
-                       seed: int = 7) -> DataFrame:
+                       seed: int = 7, exact: bool = True) -> DataFrame:
     """query_id, rank (from 1), vec_id and Euclidean distance of each query's k nearest others.
 
     ``vectors`` has vec_id (unique) and embedding; ``is_query`` picks the queries by vec_id.
-    Ties go to the smaller vec_id. A query with fewer than k other vectors gets all of them.
-    See usable_vectors for rows that take no part.
+    Ties go to the smaller vec_id. A query with fewer than k other vectors gets all of them. Vectors
+    are compared with those of the same dimension; see usable_vectors for rows that take no part.
+
+    Without ``exact`` the answer is what the curves' windows hold, which can miss neighbours.
     """
     spark = vectors.sparkSession
-    usable, dim = usable_vectors(vectors)
-    if not dim:
-        return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    along = _along_curves(usable, dim, curves, seed)
-    first_curve = along.where("curve = 0")
-    bounds = (_best(_window_search(along, dim, is_query, k), k).where(F.col("rank") == k)
-              .select(F.col("query_id").alias("vec_id"), F.col("score").alias("bound")))
-    queries = written(
-        first_curve.where(is_query).select("vec_id", "embedding").join(bounds, "vec_id", "left")
-        .fillna(float("inf"), ["bound"]), "queries")
-    groups = -(-queries.count() // (QUERIES_AT_ONCE // 2))
-    passes = []
-    for group in range(groups):  # hashed groups of half the limit on average
-        own = queries.where(F.pmod(F.xxhash64("vec_id"), F.lit(groups)) == group)
-        passes.append(_bounded_search(first_curve, dim, own.orderBy("vec_id").collect(), k))
-    found = reduce(DataFrame.union, passes) if passes else spark.createDataFrame([], _FOUND)
-    return _best(found, k).select("query_id", "rank", "vec_id", "score")
+    usable = usable_vectors(vectors)
+    answers = spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+    for row in usable.select(F.size("embedding").alias("dim")).distinct().orderBy("dim").collect():
+        dim = row["dim"]
+        along = _along_curves(usable.where(F.size("embedding") == dim), dim, curves, seed)
+        found = _best(_window_search(along, dim, is_query, k), k)
+        if exact:
+            found = _exact(along, found, dim, is_query, k)
+        answers = answers.union(found.select("query_id", "rank", "vec_id", "score"))
+    return answers

@@ -1,4 +1,5 @@
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,13 +10,14 @@ from centinela.llm.neighbours import AXES, hilbert_keys, nearest_neighbours
 def expected(rows, k, every):
     """query -> [(vec_id, distance)] by measuring all pairs."""
     usable = {i: np.array(v, dtype=float) for i, v in rows
-              if v and len(v) == 3 and all(x is not None and np.isfinite(x) for x in v) and any(v)}
+              if v and all(x is not None and np.isfinite(x) for x in v) and any(v)}
     found = {}
     for query, own in usable.items():
         if query % every == 0:
             near = sorted((float(np.sqrt(((v - own) ** 2).sum())), i)
-                          for i, v in usable.items() if i != query)
-            found[query] = [(i, d) for d, i in near[:k]]
+                          for i, v in usable.items() if i != query and len(v) == len(own))
+            if near:
+                found[query] = [(i, d) for d, i in near[:k]]
     return found
 
 
@@ -61,10 +63,29 @@ def test_few_or_no_vectors(spark, rows):
     assert ({q: [i for i, _ in own] for q, own in answers(
         nearest_neighbours(frame(spark, few), F.col("vec_id") % 2 == 0)).items()}
         == {q: [i for i, _ in own] for q, own in expected(few, 10, 2).items()})
-    for none in (rows[:0], rows[:1], rows[-7:]):
+    for none in (rows[:0], rows[:1], rows[-7:]):  # the last has one vector, of two components
         assert answers(nearest_neighbours(frame(spark, none), F.col("vec_id") % 1 == 0)) == {}
 
 
+def test_windows_alone_find_nine_tenths_of_the_neighbours(spark):
+    """Made-up vectors: 200,000 in 2,000 groups, far more than the windows of a query hold."""
+    rng = np.random.default_rng(8)
+    centres = rng.standard_normal((2000, 32))
+    vectors = centres[rng.integers(0, 2000, 200_000)] + 0.2 * rng.standard_normal((200_000, 32))
+    table = pa.table({"vec_id": np.arange(len(vectors)), "embedding": pa.FixedSizeListArray.from_arrays(
+        vectors.ravel(), 32).cast(pa.list_(pa.float64()))})
+    found = answers(nearest_neighbours(
+        spark.createDataFrame(table), F.col("vec_id") % 1000 == 0, exact=False))
+    hits = 0
+    for query in range(0, len(vectors), 1000):
+        distance = ((vectors - vectors[query]) ** 2).sum(axis=1)
+        distance[query] = np.inf
+        hits += len({i for i, _ in found[query]} & set(np.argpartition(distance, 10)[:10].tolist()))
+    recall = hits / 2000
+    print(f"recall {recall:.3f}")
+    assert recall >= 0.9
+
+
 def test_the_curve_visits_every_cell_once_and_next_to_the_last():
     side = np.arange(4)
     cells = np.stack(np.meshgrid(side, side, side, indexing="ij"), axis=-1).reshape(-1, 3)
