@@ -22,6 +22,7 @@ from centinela.operators import profiling as P
 from centinela.operators import quality as Q
 from centinela.operators import staging as ST
 from centinela.plans import analytical_statements as AS
+from centinela.plans import prevention as PV
 from centinela.plans import reports as R
 from centinela.plans import warehouse as W
 from centinela.schemas import SOURCES
@@ -264,6 +265,18 @@ def fraud_rate_intervals(spark: SparkSession, source_dir: str) -> DataFrame:
     return ES.fraud_rate_intervals(H.categorised_purchases(sources(spark, source_dir)))
 
 
+def prevention_rule_backtest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many frauds the automatic prevention rules would have caught, and what only one catches."""
+    return PV.rule_backtest(PV.purchase_evidence(sources(spark, source_dir)))
+
+
+def pending_fraud_cases(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publishes one case per customer with purchases that await a fraud verdict, and reads them."""
+    root = scratch_path(spark, "cases")
+    PV.publish_cases(PV.pending_cases(PV.purchase_evidence(sources(spark, source_dir))), root)
+    return PV.open_cases(spark, root)
+
+
 def base_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """The base staged rows (copy 0) without generating the other copies."""
     return ST.stage_fact(sources(spark, source_dir), ST.BASE_ONLY)
