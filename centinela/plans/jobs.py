@@ -23,6 +23,7 @@ from centinela.operators import quality as Q
 from centinela.operators import staging as ST
 from centinela.plans import analytical_statements as AS
 from centinela.plans import prevention as PV
+from centinela.plans import reconciliation as RC
 from centinela.plans import reports as R
 from centinela.plans import warehouse as W
 from centinela.schemas import SOURCES
@@ -161,6 +162,11 @@ def rejected_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
     return warehouse_for(spark, source_dir).rechazos
 
 
+def load_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per day, whether the loaded and rejected rows add up to the sources', in rows and money."""
+    return RC.reconcile_load(sources(spark, source_dir), warehouse_for(spark, source_dir))
+
+
 def read_dimension_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     return W.dimension_keys(warehouse_for(spark, source_dir))
 

@@ -128,6 +128,25 @@ REJECTED_TRANSACTIONS_SQL = _with(STAGED_CTE, """
   FROM staged)
 SELECT * FROM flagged WHERE sin_cliente OR sin_comercio OR sin_tiempo""")
 
+LOAD_RECONCILIATION_SQL = _with(ASSEMBLED_CTE, """
+, base AS (
+  SELECT CAST("timestamp" AS DATE) AS dia, coalesce(""" + _MONEY.format(x="transactionamount") + """, 0)
+           AS monto,
+         row_number() OVER (PARTITION BY transactionid) > 1 AS repetida,
+         coalesce(customerid IN (SELECT customerid FROM customer_data)
+                  AND merchantid IN (SELECT merchantid FROM merchant_data), false)
+           AND "timestamp" IS NOT NULL AS cargada
+  FROM assembled)
+SELECT dia, count(*) FILTER (NOT repetida) AS transacciones,
+       coalesce(sum(monto) FILTER (NOT repetida), 0) AS monto,
+       count(*) FILTER (repetida) AS filas_repetidas,
+       coalesce(sum(monto) FILTER (repetida), 0) AS monto_repetido,
+       count(*) FILTER (NOT cargada) AS filas_rechazadas,
+       coalesce(sum(monto) FILTER (NOT cargada), 0) AS monto_rechazado,
+       count(*) FILTER (cargada) AS filas_cargadas,
+       coalesce(sum(monto) FILTER (cargada), 0) AS monto_cargado
+FROM base GROUP BY dia""")
+
 BUILD_CUSTOMER_DIMENSION_SQL = _with(CUSTOMERS_CTE, """
 SELECT row_number() OVER (ORDER BY customerid, nombre, edad, direccion, saldo_cuenta,
                           ultimo_login, es_sospechoso) AS cliente_key,

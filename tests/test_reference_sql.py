@@ -31,6 +31,7 @@ CASES = {
     "load_warehouse_tables": (ref.LOAD_WAREHOUSE_TABLES_SQL, False),
     "wide_transaction_view": (ref.WIDE_TRANSACTION_VIEW_SQL, False),
     "rejected_transactions": (ref.REJECTED_TRANSACTIONS_SQL, False),
+    "load_reconciliation": (ref.LOAD_RECONCILIATION_SQL, False),
     "read_dimension_keys": (ref.READ_DIMENSION_KEYS_SQL, False),
     "validate_warehouse": (ref.VALIDATE_WAREHOUSE_SQL, False),
     "category_fraud_rate": (ref.CATEGORY_FRAUD_RATE_SQL, True),
