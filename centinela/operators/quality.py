@@ -40,13 +40,31 @@ def check_not_null(tables: dict[str, DataFrame]) -> DataFrame:
     return _union(parts, "not_null")
 
 
+def _near_repeats(rows: DataFrame, key: str) -> DataFrame:
+    """The rows whose long ``key`` lies in a block of 64 values that holds some value twice.
+
+    A block keeps its row count and one bit per value seen, so unique keys cost about a bit each
+    when they are combined, not a row. Runs one action.
+    """
+    block = F.shiftright(key, 6)
+    full = rows.groupBy(block.alias("_block")).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.expr(f"bit_or(shiftleft(1L, CAST({key} & 63 AS INT)))").alias("_seen")).where(
+        F.bit_count("_seen") < F.col("_n")).select("_block")
+    if full.isEmpty():
+        return rows.where(F.lit(False))
+    return rows.withColumn("_block", block).join(full, "_block", "left_semi")
+
+
 def check_unique(tables: dict[str, DataFrame]) -> DataFrame:
     """Values of unique columns that occur more than once: ``tabla, columna, valor, veces``."""
     parts = []
     for table, cols in UNIQUE_COLUMNS.items():
         for c in cols:
-            dup = (tables[table].where(F.col(c).isNotNull())
-                   .groupBy(F.col(c).alias("_v")).agg(F.count(F.lit(1)).alias("veces"))
+            rows = tables[table].select(c).where(F.col(c).isNotNull())
+            if table == "fact_transacciones":  # by far the largest table
+                rows = _near_repeats(rows, c)
+            dup = (rows.groupBy(F.col(c).alias("_v")).agg(F.count(F.lit(1)).alias("veces"))
                    .where(F.col("veces") > 1))
             parts.append(dup.select(F.lit(table).alias("tabla"), F.lit(c).alias("columna"),
                                     F.col("_v").cast("string").alias("valor"), "veces"))
@@ -54,15 +72,19 @@ def check_unique(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def check_foreign_keys(tables: dict[str, DataFrame]) -> DataFrame:
-    """Fact key values with no dimension row: ``columna, valor, filas``."""
+    """Fact key values with no dimension row: ``columna, valor, filas``.
+
+    The keys of both tables are counted together, so no dimension is ever gathered in one place.
+    """
     fact = tables["fact_transacciones"]
     parts = []
     for key, dim in FOREIGN_KEYS:
-        used = (fact.where(F.col(key).isNotNull())
-                .groupBy(key).agg(F.count(F.lit(1)).alias("filas")))
-        missing = used.join(tables[dim].select(key), key, "left_anti")
-        parts.append(missing.select(F.lit(key).alias("columna"),
-                                    F.col(key).cast("long").alias("valor"), "filas"))
+        valor = F.col(key).cast("long").alias("valor")
+        both = fact.select(valor, F.lit(False).alias("_known")).unionByName(
+            tables[dim].select(valor, F.lit(True).alias("_known")))
+        missing = both.where(F.col("valor").isNotNull()).groupBy("valor").agg(
+            F.count(F.lit(1)).alias("filas"), F.max("_known").alias("_known")).where(~F.col("_known"))
+        parts.append(missing.select(F.lit(key).alias("columna"), "valor", "filas"))
     return _union(parts, "foreign_keys")
 
 
@@ -73,8 +95,10 @@ def check_bounds(tables: dict[str, DataFrame]) -> DataFrame:
     magnitude after rounding to the column's scale reaches the limit.
     """
     broken: dict[str, list[Column]] = {}
+    any_broken: dict[str, Column] = {}
 
     def rule(table: str, column: str, too_big: Column, reason: str) -> None:
+        any_broken[table] = any_broken.get(table, F.lit(False)) | too_big
         broken.setdefault(table, []).append(F.when(too_big, F.struct(
             F.lit(column).alias("columna"), F.col(column).cast("string").alias("valor"),
             F.lit(reason).alias("motivo"))))
@@ -92,7 +116,8 @@ def check_bounds(tables: dict[str, DataFrame]) -> DataFrame:
                 F.abs(F.round(value, scale).cast("double")) >= float(limit))
             rule(table, column, too_big, "desborde")
     return _union([
-        tables[table].select(F.explode(F.array_compact(F.array(*rules))).alias("b"))
+        tables[table].where(any_broken[table])
+        .select(F.explode(F.array_compact(F.array(*rules))).alias("b"))
         .select(F.lit(table).alias("tabla"), "b.columna", "b.valor", "b.motivo")
         for table, rules in broken.items()], "bounds")
 

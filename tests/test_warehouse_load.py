@@ -87,6 +87,15 @@ def test_every_check_reports_its_violation(spark):
         ("dim_clientes", "nombre", "x" * 101, "longitud")]
 
 
+def test_keys_are_checked_without_gathering_or_moving_the_fact(spark, loaded):
+    tables = store.read_version(spark, loaded[0]).tables()
+    plan = Q.check_foreign_keys(tables)._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and "Broadcast" not in plan
+    twice = tables["fact_transacciones"].unionByName(tables["fact_transacciones"].limit(1))
+    found = Q.check_unique({**tables, "fact_transacciones": twice}).collect()
+    assert [(r["columna"], r["veces"]) for r in found] == [("transaccion_key", 2)]
+
+
 def test_a_load_begun_on_an_older_version_is_refused(spark, loaded):
     with pytest.raises(store.StaleVersionError):
         store.publish(spark, loaded[0], store.new_version_id(), parent="an older version")
