@@ -106,8 +106,8 @@ def calendar_parts(ts_rows: DataFrame) -> DataFrame:
 
 
 def build_time_dimension(src: dict[str, DataFrame], aug: Augmentation = Augmentation()) -> DataFrame:
-    """``dim_tiempo``: one row per distinct staged timestamp, with calendar parts."""
-    keyed = assign_surrogate_keys(staged_timestamps(src, aug), ["fecha_completa"], "tiempo_key")
+    """``dim_tiempo``: one row per distinct staged timestamp, keyed by it, with calendar parts."""
+    keyed = staged_timestamps(src, aug).withColumn("tiempo_key", X.time_key("fecha_completa"))
     return calendar_parts(keyed).select(*TIME_COLUMNS)
 
 

@@ -165,8 +165,11 @@ times AS (
   FROM (SELECT "timestamp", unnest(range(15)) AS i FROM assembled
         WHERE "timestamp" IS NOT NULL))"""
 
-BUILD_TIME_DIMENSION_SQL = _with(_TIMES_CTE, """
-SELECT row_number() OVER (ORDER BY fecha_completa) AS tiempo_key, fecha_completa,
+# The key of a timestamp: microseconds from the year 1, plus 1.
+_TIME_KEY = "epoch_us(fecha_completa) - epoch_us(TIMESTAMP '0001-01-01 00:00:00') + 1"
+
+BUILD_TIME_DIMENSION_SQL = _with(_TIMES_CTE, f"""
+SELECT {_TIME_KEY} AS tiempo_key, fecha_completa,
        year(fecha_completa) AS anio, month(fecha_completa) AS mes, day(fecha_completa) AS dia,
        hour(fecha_completa) AS hora, minute(fecha_completa) AS minuto,
        isodow(fecha_completa) AS dia_semana, isodow(fecha_completa) IN (6, 7) AS es_fin_de_semana
@@ -488,7 +491,7 @@ UNION ALL
 SELECT 'dim_comercios', row_number() OVER (ORDER BY merchantid), CAST(merchantid AS VARCHAR)
 FROM merchant_data
 UNION ALL
-SELECT 'dim_tiempo', row_number() OVER (ORDER BY fecha_completa),
+SELECT 'dim_tiempo', """ + _TIME_KEY + """,
        strftime(fecha_completa, '%Y-%m-%d %H:%M:%S') FROM times""")
 
 _BASE_ROWS = "\n, base AS (SELECT * FROM staged WHERE copia = 0)"

@@ -61,7 +61,9 @@ def staged_with_keys(src: dict[str, DataFrame], aug: Augmentation, customers: Da
     """The staged rows with their customer and merchant keys (NULL when unresolved).
 
     Neither key depends on the copy, so both are looked up before the copies are made, and those
-    rows are written once: the checks, the fact and the rejected rows all start from them. Joins
+    rows are written once: the checks, the fact and the rejected rows all start from them, without
+    moving a copy again. Rows of one hour are written together, which keeps later sums over time and
+    over keys small. The time key follows from the timestamp. Joins
     are left to the planner: a dimension that proves small at run time is broadcast, a large one is
     sort-merge joined and adaptive execution splits the partitions of hot customers or merchants.
     """
@@ -71,12 +73,10 @@ def staged_with_keys(src: dict[str, DataFrame], aug: Augmentation, customers: Da
                              .alias("merchantid")))
     base = (assemble_transactions(src).join(keys[0], "customerid", "left")
             .join(keys[1], "merchantid", "left"))
-    return stage_fact(src, aug, assembled=written(base, "keyed"))
-
-
-def with_time_keys(staged: DataFrame, times: DataFrame) -> DataFrame:
-    """Adds the key of each row's timestamp."""
-    return staged.join(times.select("tiempo_key", "fecha_completa"), "fecha_completa", "left")
+    hour = F.floor(X.epoch_micros("timestamp") / F.lit(X.MICROS_PER_HOUR))
+    by_time = base.repartition(F.coalesce(hour, F.col("transactionid")))
+    return stage_fact(src, aug, assembled=written(by_time, "keyed")).withColumn(
+        "tiempo_key", X.time_key("fecha_completa"))
 
 
 _UNRESOLVED = "cliente_key IS NULL OR comercio_key IS NULL OR fecha_completa IS NULL"
@@ -120,9 +120,9 @@ def prepare_load(src: dict[str, DataFrame], aug: Augmentation = Augmentation())
     check_stride(src["records"], aug)
     customers = D.keyed_customers(src)
     merchants = D.build_merchant_dimension(src)
-    times = D.build_time_dimension(src, aug)
-    staged = staged_with_keys(src, aug, customers, merchants)
-    return PreparedLoad(customers, merchants, times, with_time_keys(staged, times))
+    times = written(D.build_time_dimension(src, aug), "times")
+    return PreparedLoad(customers, merchants, times,
+                        staged_with_keys(src, aug, customers, merchants))
 
 
 _WRITTEN_CHECKS = ("not_null", "unique", "foreign_keys")
@@ -160,7 +160,7 @@ def load_warehouse(spark: SparkSession, src: dict[str, DataFrame], root: str,
         store.write_table(df, root, version, name)
         note(f"wrote {name}")
 
-    fact = fact_rows(with_time_keys(staged, store.read_table(spark, root, version, "dim_tiempo")))
+    fact = fact_rows(staged)
     fact_obs, rej_obs = Observation("fact"), Observation("rejects")
     store.write_table(fact.observe(fact_obs, F.count(F.lit(1)).alias("n")),
                       root, version, "fact_transacciones")
@@ -202,7 +202,7 @@ def loaded_rows(wh: store.Warehouse) -> DataFrame:
     f = wh.fact_transacciones
     return (f.join(wh.dim_clientes.select("cliente_key", "customer_id"), "cliente_key")
             .join(wh.dim_comercios.select("comercio_key", "merchant_id"), "comercio_key")
-            .join(wh.dim_tiempo.select("tiempo_key", "fecha_completa"), "tiempo_key")
+            .withColumn("fecha_completa", X.key_time("tiempo_key"))
             .select(*LOADED_COLUMNS))
 
 
@@ -311,9 +311,8 @@ def merge_warehouse_batch(spark: SparkSession, src: dict[str, DataFrame], root:
     new_merchants = _new_members(
         D.build_merchant_dimension(src), current.dim_comercios, "merchant_id", "comercio_key",
         ["merchant_id"])
-    times = D.calendar_parts(D.staged_timestamps(src, aug)).withColumn("tiempo_key", F.lit(None))
-    new_times = _new_members(times, current.dim_tiempo, "fecha_completa", "tiempo_key",
-                             ["fecha_completa"])
+    new_times = D.build_time_dimension(src, aug).join(
+        current.dim_tiempo.select("tiempo_key"), "tiempo_key", "left_anti")
     staged = staged_with_keys(
         src, aug,
         *(old.select(*pair).unionByName(new.select(*pair)) for old, new, pair in (
@@ -325,11 +324,9 @@ def merge_warehouse_batch(spark: SparkSession, src: dict[str, DataFrame], root:
         store.write_table(df, root, version, name)
         note(f"wrote {name}")
 
-    all_times = current.dim_tiempo.unionByName(
-        store.read_table(spark, root, version, "dim_tiempo"))
     top = current.fact_transacciones.agg(
         F.coalesce(F.max("transaccion_key"), F.lit(0)).alias("m")).first()["m"]
-    fact = fact_rows(with_time_keys(staged, all_times)).withColumn(
+    fact = fact_rows(staged).withColumn(
         "transaccion_key", F.col("transaccion_key") + F.lit(int(top)))
     store.write_table(fact, root, version, "fact_transacciones")
     store.write_table(reject_rows(staged), root, version, store.REJECTS_TABLE)
