@@ -36,8 +36,9 @@ def reconcile_load(src: dict[str, DataFrame], wh: Warehouse) -> DataFrame:
     def part(rows: DataFrame, name: str, count: Column, amount: str | Column) -> DataFrame:
         return rows.groupBy("dia").agg(F.sum(count).alias(name), F.sum(amount).alias(_PARTS[name]))
 
-    loaded = wh.fact_transacciones.where(F.col("transaction_id").cast("long") <= F.lit(last)).join(
-        wh.dim_tiempo.select("tiempo_key", F.to_date("fecha_completa").alias("dia")), "tiempo_key")
+    loaded = wh.fact_transacciones.where(
+        F.col("transaction_id").cast("long") <= F.lit(last)).withColumn(
+        "dia", F.to_date(X.key_time("tiempo_key")))
     rejected = wh.rechazos.where(F.col("transaction_id") <= F.lit(last)).select(
         F.col("transaction_id").alias("id"), F.to_date("fecha_completa").alias("dia")).join(
         known.select("transaction_id", F.col("dia").alias("known_dia"), "monto"),
