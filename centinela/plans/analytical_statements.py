@@ -11,10 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from centinela.sources.catalog import SCHEMA
 
 PURCHASE_VELOCITY = """
-WITH compras AS (
+WITH compradores AS (  -- each has a purchase, so the first 100 customers hold the first 100 purchases
+    SELECT cliente_key, customer_id
+    FROM (SELECT cliente_key, count(*) AS n FROM {schema}.fact_transacciones GROUP BY cliente_key)
+    JOIN {schema}.dim_clientes USING (cliente_key)
+    ORDER BY customer_id LIMIT 100
+), compras AS (
     SELECT f.transaction_id, c.customer_id, m.nombre_comercio, t.fecha_completa, f.monto
     FROM {schema}.fact_transacciones f
-    JOIN {schema}.dim_clientes c USING (cliente_key)
+    JOIN compradores c USING (cliente_key)
     JOIN {schema}.dim_comercios m USING (comercio_key)
     JOIN {schema}.dim_tiempo t USING (tiempo_key)
 ), con_anterior AS (
