@@ -10,10 +10,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from centinela.session import shuffle_partitions, written
+
 
 def distinct_customers_per_merchant(rows: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct customers per merchant (relative standard deviation ``rsd``)."""
-    kept = rows.where(F.col("merchant_id").isNotNull() & F.col("customer_id").isNotNull())
+    """Estimated distinct customers per merchant (relative standard deviation ``rsd``).
+
+    A sketch takes 13 kilobytes, and rows as they come would need one for nearly every merchant in every
+    task. So rows are first moved to their merchant, about 10,000 merchants to a task.
+    """
+    kept = written(rows.where(F.col("merchant_id").isNotNull() & F.col("customer_id").isNotNull())
+                   .select("merchant_id", "customer_id"), "visits")
+    merchants = kept.agg(F.approx_count_distinct("merchant_id")).first()[0]
+    kept = kept.repartition(
+        max(shuffle_partitions(rows.sparkSession), merchants // 10_000), "merchant_id")
     return kept.groupBy("merchant_id").agg(
         F.approx_count_distinct("customer_id", rsd).cast("double").alias("clientes"))
 
