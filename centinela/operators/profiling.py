@@ -79,15 +79,24 @@ REFERENCES = (
 
 
 def orphan_references(sources: dict[str, DataFrame]) -> DataFrame:
-    """Non-null referencing values absent from the referenced extract, with their row counts."""
+    """Non-null referencing values absent from the referenced extract, with their row counts.
+
+    The ids of a referenced extract and of all that refer to it are counted together, once.
+    """
     parts = []
-    for label, src, col, target, target_col in REFERENCES:
-        used = (sources[src].where(F.col(col).isNotNull())
-                .groupBy(F.col(col).alias("clave")).agg(F.count(F.lit(1)).alias("filas")))
-        known = sources[target].select(F.col(target_col).alias("clave"))
-        parts.append(used.join(known, "clave", "left_anti").select(
-            F.lit(label).alias("relacion"), F.col("clave").cast("long").alias("clave"),
-            F.col("filas").cast("long").alias("filas")))
+    for target, target_col in dict.fromkeys(reference[3:] for reference in REFERENCES):
+        labels = {label: (src, col) for label, src, col, *to in REFERENCES if to == [target, target_col]}
+        rows = [sources[src].select(F.lit(label).alias("relacion"), F.col(col).alias("clave"))
+                for label, (src, col) in labels.items()]
+        known = sources[target].select(F.lit(None).cast("string").alias("relacion"),
+                                       F.col(target_col).alias("clave"))
+        counts = reduce(DataFrame.unionByName, rows, known).where(F.col("clave").isNotNull()).groupBy(
+            "clave").agg(F.count_if(F.col("relacion").isNull()).alias("_known"), *[
+                F.count_if(F.col("relacion") == label).alias(f"_{i}") for i, label in enumerate(labels)])
+        parts.append(counts.where(F.col("_known") == 0).select("clave", F.inline(F.array(*[
+            F.struct(F.lit(label).alias("relacion"), F.col(f"_{i}").alias("filas"))
+            for i, label in enumerate(labels)]))).where(F.col("filas") > 0).select(
+            "relacion", F.col("clave").cast("long").alias("clave"), "filas"))
     return reduce(DataFrame.unionByName, parts)
 
 
