@@ -9,10 +9,11 @@ earlier iterations.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from centinela.session import checkpoint_dir, written
+from centinela.session import checkpoint_dir, shuffle_partitions, written
 
 
 def fraud_edges(rows: DataFrame) -> DataFrame:
@@ -94,18 +95,23 @@ def risk_propagation(rows: DataFrame, iterations: int = 10, restart: float = 0.3
     m_deg = edges.groupBy("merchant_id").agg(F.sum("w").alias("m_deg"), F.sum("f").alias("m_f"))
     total_f = edges.agg(F.sum("f").alias("t")).first()["t"] or 0
     norm = float(total_f) if total_f else 1.0
-    edges = (edges.join(c_deg, "customer_id").join(m_deg, "merchant_id")
-             .select("customer_id", "merchant_id", (F.col("w") / F.col("c_deg")).alias("to_m"),
-                     (F.col("w") / F.col("m_deg")).alias("to_c"))).checkpoint(eager=True)
+    edges = written(
+        edges.join(c_deg, "customer_id").join(m_deg, "merchant_id")
+        .select("customer_id", "merchant_id", (F.col("w") / F.col("c_deg")).alias("to_m"),
+                (F.col("w") / F.col("m_deg")).alias("to_c")), "edges")
+    # Kept once by each end, the edges stay where they are while the iterations move the risks to them.
+    n = shuffle_partitions(rows.sparkSession)
+    by_customer = edges.drop("to_c").repartition(n, "customer_id").persist(StorageLevel.DISK_ONLY)
+    by_merchant = edges.drop("to_m").repartition(n, "merchant_id").persist(StorageLevel.DISK_ONLY)
     c_seed = c_deg.select("customer_id", (F.col("c_f") / F.lit(norm)).alias("seed"), "c_f")
     m_seed = m_deg.select("merchant_id", (F.col("m_f") / F.lit(norm)).alias("seed"), "m_f")
     c_risk = c_seed.select("customer_id", F.col("seed").alias("r")).checkpoint(eager=True)
     m_risk = m_seed.select("merchant_id", F.col("seed").alias("r")).checkpoint(eager=True)
     a = F.lit(restart)
     for _ in range(iterations):
-        to_m = (edges.join(c_risk, "customer_id")
+        to_m = (by_customer.join(c_risk, "customer_id")
                 .groupBy("merchant_id").agg(F.sum(F.col("r") * F.col("to_m")).alias("inflow")))
-        to_c = (edges.join(m_risk, "merchant_id")
+        to_c = (by_merchant.join(m_risk, "merchant_id")
                 .groupBy("customer_id").agg(F.sum(F.col("r") * F.col("to_c")).alias("inflow")))
         m_risk = (m_seed.join(to_m, "merchant_id", "left")
                   .select("merchant_id", (a * F.col("seed") + (F.lit(1.0) - a)
@@ -115,6 +121,8 @@ def risk_propagation(rows: DataFrame, iterations: int = 10, restart: float = 0.3
                   .select("customer_id", (a * F.col("seed") + (F.lit(1.0) - a)
                                           * F.coalesce("inflow", F.lit(0.0))).alias("r"))
                   ).checkpoint(eager=True)
+    by_customer.unpersist()
+    by_merchant.unpersist()
     customers = c_risk.join(c_seed, "customer_id").select(
         F.lit("cliente").alias("tipo"), F.col("customer_id").alias("id"),
         F.col("c_f").cast("long").alias("fraudes"), F.col("r").alias("riesgo"))
