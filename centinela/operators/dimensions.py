@@ -79,16 +79,18 @@ def staged_timestamps(src: dict[str, DataFrame], aug: Augmentation = Augmentatio
     Only metadata rows whose id has a record count, orphans included. Distinct
     base timestamps are found first (a left-semi join with the records, then an
     aggregate), so the copies are generated from a set bounded by the clock's
-    resolution rather than by the number of transactions.
+    resolution rather than by the number of transactions. Copies are whole days apart, so equal ones
+    have the same time of day: the base timestamps are dealt out by it, and no copy moves afterwards.
     """
+    clock = F.pmod(X.epoch_micros("timestamp"), F.lit(X.MICROS_PER_DAY))
     base = (src["metadata"].select("transactionid", "timestamp")
             .join(src["records"].select("transactionid"), "transactionid", "left_semi")
             .where(F.col("timestamp").isNotNull())
-            .select("timestamp").distinct())
+            .select("timestamp", clock.alias("_clock")).repartition("_clock").distinct())
     shifts = base.withColumn("copia", F.explode(F.sequence(F.lit(0), F.lit(aug.copies - 1))))
     return shifts.select(
-        X.shift_days("timestamp", F.col("copia") * F.lit(aug.day_step)).alias("fecha_completa")
-    ).distinct()
+        X.shift_days("timestamp", F.col("copia") * F.lit(aug.day_step)).alias("fecha_completa"),
+        "_clock").distinct().drop("_clock")
 
 
 def calendar_parts(ts_rows: DataFrame) -> DataFrame:

@@ -62,8 +62,8 @@ def staged_with_keys(src: dict[str, DataFrame], aug: Augmentation, customers: Da
 
     Neither key depends on the copy, so both are looked up before the copies are made, and those
     rows are written once: the checks, the fact and the rejected rows all start from them, without
-    moving a copy again. Rows of one hour are written together, which keeps later sums over time and
-    over keys small. The time key follows from the timestamp. Joins
+    moving a copy again. Rows of one customer are written together, which keeps the files and later sums
+    over customers small; a customer with very many rows is split. The time key follows from the timestamp. Joins
     are left to the planner: a dimension that proves small at run time is broadcast, a large one is
     sort-merge joined and adaptive execution splits the partitions of hot customers or merchants.
     """
@@ -73,9 +73,8 @@ def staged_with_keys(src: dict[str, DataFrame], aug: Augmentation, customers: Da
                              .alias("merchantid")))
     base = (assemble_transactions(src).join(keys[0], "customerid", "left")
             .join(keys[1], "merchantid", "left"))
-    hour = F.floor(X.epoch_micros("timestamp") / F.lit(X.MICROS_PER_HOUR))
-    by_time = base.repartition(F.coalesce(hour, F.col("transactionid")))
-    return stage_fact(src, aug, assembled=written(by_time, "keyed")).withColumn(
+    by_customer = base.hint("rebalance", F.col("customerid"))
+    return stage_fact(src, aug, assembled=written(by_customer, "keyed")).withColumn(
         "tiempo_key", X.time_key("fecha_completa"))
 
 

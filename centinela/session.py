@@ -56,13 +56,18 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_dir(spark)}/centinela-{label}-{uuid.uuid4().hex[:12]}"
 
 
+# Parquet that stores numbers and texts as what differs from the row before, then compresses them.
+# Rows that resemble their neighbours, such as the copies of one transaction, take a few bytes each.
+COMPACT_PARQUET = {"compression": "zstd", "parquet.writer.version": "PARQUET_2_0"}
+
+
 def written(df: DataFrame, label: str) -> DataFrame:
     """Writes ``df`` once below the checkpoint folder and reads it back.
 
     Cuts the lineage like a checkpoint, but keeps columns prunable and compressed.
     """
     path = scratch_path(df.sparkSession, label)
-    df.write.parquet(path)
+    df.write.options(**COMPACT_PARQUET).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -31,6 +31,7 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from centinela.schemas import REJECTS, WAREHOUSE_TABLES
+from centinela.session import COMPACT_PARQUET
 
 VERSION_LOG = "_versions"
 REJECTS_TABLE = "rechazos"
@@ -79,7 +80,8 @@ def table_path(root: str, version: str, table: str) -> str:
 
 def write_table(df: DataFrame, root: str, version: str, table: str) -> None:
     """Writes one table of an unpublished version; the folder must not exist yet."""
-    df.write.mode("errorifexists").parquet(table_path(root, version, table))
+    df.write.mode("errorifexists").options(**COMPACT_PARQUET).parquet(
+        table_path(root, version, table))
 
 
 def own_parts(version: str, tables: list[str]) -> dict[str, list[str]]:

@@ -5,8 +5,11 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from centinela.operators import dimensions as D
 from centinela.operators import quality as Q
 from centinela.plans import reports as R
 from centinela.plans import warehouse as W
@@ -96,6 +99,15 @@ def test_keys_are_checked_without_gathering_or_moving_the_fact(spark, loaded):
     assert [(r["columna"], r["veces"]) for r in found] == [("transaccion_key", 2)]
 
 
+def test_copies_are_stored_compactly_and_their_times_do_not_move(spark, loaded):
+    files = store.read_version(spark, loaded[0]).fact_transacciones.inputFiles()
+    part = pq.ParquetFile(files[0].removeprefix("file://")).metadata.row_group(0).column(0)
+    assert part.compression == "ZSTD"
+    plan = D.staged_timestamps(_extracts(spark))._jdf.queryExecution().executedPlan().toString()
+    copied = plan.split("== Initial Plan ==")[-1].split("Generate")[0]
+    assert "Exchange" not in copied
+
+
 def test_a_load_begun_on_an_older_version_is_refused(spark, loaded):
     with pytest.raises(store.StaleVersionError):
         store.publish(spark, loaded[0], store.new_version_id(), parent="an older version")
