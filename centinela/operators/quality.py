@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from centinela.functions import expressions as X
 from centinela.schemas import (FOREIGN_KEYS, NUMERIC_LIMITS, REQUIRED_COLUMNS, TEXT_LIMITS,
                                UNIQUE_COLUMNS)
 
@@ -40,20 +41,33 @@ def check_not_null(tables: dict[str, DataFrame]) -> DataFrame:
     return _union(parts, "not_null")
 
 
+def _in_blocks(rows: DataFrame, value: Column, step: int) -> DataFrame:
+    """Adds ``_block`` and ``_rest``, which name a block of 64 values ``step`` apart, and the value's ``_bit``."""
+    place = F.floor(value / F.lit(step)) if step > 1 else value
+    return rows.withColumns({"_rest": F.pmod(value, F.lit(step)), "_place": place}).withColumns({
+        "_block": F.shiftright("_place", 6),
+        "_bit": F.expr("shiftleft(1L, CAST(_place & 63 AS INT))")}).drop("_place")
+
+
+def _step(column: str) -> int:
+    """Keys that lie side by side form a block; of timestamps, those of one time of day."""
+    return X.MICROS_PER_DAY if column in ("tiempo_key", "fecha_completa") else 1
+
+
 def _near_repeats(rows: DataFrame, key: str) -> DataFrame:
-    """The rows whose long ``key`` lies in a block of 64 values that holds some value twice.
+    """The rows whose long or timestamp ``key`` lies in a block of 64 values that holds some value twice.
 
     A block keeps its row count and one bit per value seen, so unique keys cost about a bit each
     when they are combined, not a row. Runs one action.
     """
-    block = F.shiftright(key, 6)
-    full = rows.groupBy(block.alias("_block")).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.expr(f"bit_or(shiftleft(1L, CAST({key} & 63 AS INT)))").alias("_seen")).where(
-        F.bit_count("_seen") < F.col("_n")).select("_block")
+    value = X.time_key(key) if key == "fecha_completa" else F.col(key)
+    blocks = _in_blocks(rows, value, _step(key))
+    full = blocks.groupBy("_block", "_rest").agg(
+        F.count(F.lit(1)).alias("_n"), F.bit_or("_bit").alias("_seen")).where(
+        F.bit_count("_seen") < F.col("_n")).select("_block", "_rest")
     if full.isEmpty():
         return rows.where(F.lit(False))
-    return rows.withColumn("_block", block).join(full, "_block", "left_semi")
+    return blocks.join(full, ["_block", "_rest"], "left_semi")
 
 
 def check_unique(tables: dict[str, DataFrame]) -> DataFrame:
@@ -62,7 +76,7 @@ def check_unique(tables: dict[str, DataFrame]) -> DataFrame:
     for table, cols in UNIQUE_COLUMNS.items():
         for c in cols:
             rows = tables[table].select(c).where(F.col(c).isNotNull())
-            if table == "fact_transacciones":  # by far the largest table
+            if table in ("fact_transacciones", "dim_tiempo"):  # by far the largest tables
                 rows = _near_repeats(rows, c)
             dup = (rows.groupBy(F.col(c).alias("_v")).agg(F.count(F.lit(1)).alias("veces"))
                    .where(F.col("veces") > 1))
@@ -71,20 +85,39 @@ def check_unique(tables: dict[str, DataFrame]) -> DataFrame:
     return _union(parts, "unique")
 
 
+def _near_missing(fact: DataFrame, dim: DataFrame, key: str) -> DataFrame | None:
+    """``valor`` and ``_known`` of the keys of both tables in blocks where ``fact`` has one that ``dim`` lacks.
+
+    A block keeps one bit for each of 64 keys and table: neighbouring keys, or for time keys those of the
+    same time of day. None if no block lacks a key. Runs one action.
+    """
+    valor = F.col(key).cast("long").alias("valor")
+    both = fact.select(valor, F.lit(False).alias("_known")).unionByName(
+        dim.select(valor, F.lit(True).alias("_known"))).where(F.col("valor").isNotNull())
+    blocks = _in_blocks(both, F.col("valor"), _step(key))
+    used, there = F.col("_used"), F.col("_there")
+    short = blocks.groupBy("_block", "_rest").agg(
+        F.bit_or("_bit").alias("_used"),
+        F.coalesce(F.bit_or(F.when(F.col("_known"), F.col("_bit"))), F.lit(0)).alias("_there")).where(
+        used != there).select("_block", "_rest")
+    if short.isEmpty():
+        return None
+    return blocks.join(short, ["_block", "_rest"], "left_semi").select("valor", "_known")
+
+
 def check_foreign_keys(tables: dict[str, DataFrame]) -> DataFrame:
     """Fact key values with no dimension row: ``columna, valor, filas``.
 
     The keys of both tables are counted together, so no dimension is ever gathered in one place.
     """
     fact = tables["fact_transacciones"]
-    parts = []
+    parts = [fact.sparkSession.createDataFrame([], "columna string, valor long, filas long")]
     for key, dim in FOREIGN_KEYS:
-        valor = F.col(key).cast("long").alias("valor")
-        both = fact.select(valor, F.lit(False).alias("_known")).unionByName(
-            tables[dim].select(valor, F.lit(True).alias("_known")))
-        missing = both.where(F.col("valor").isNotNull()).groupBy("valor").agg(
-            F.count(F.lit(1)).alias("filas"), F.max("_known").alias("_known")).where(~F.col("_known"))
-        parts.append(missing.select(F.lit(key).alias("columna"), "valor", "filas"))
+        both = _near_missing(fact, tables[dim], key)
+        if both is not None:
+            missing = both.groupBy("valor").agg(F.count(F.lit(1)).alias("filas"),
+                                                F.max("_known").alias("_known")).where(~F.col("_known"))
+            parts.append(missing.select(F.lit(key).alias("columna"), "valor", "filas"))
     return _union(parts, "foreign_keys")
 
 

@@ -117,8 +117,8 @@ def reject_rows(staged: DataFrame) -> DataFrame:
 def prepare_load(src: dict[str, DataFrame], aug: Augmentation = Augmentation()) -> PreparedLoad:
     """Builds the keyed dimensions (materialised once each) and the lazy resolved rows."""
     check_stride(src["records"], aug)
-    customers = D.keyed_customers(src)
-    merchants = D.build_merchant_dimension(src)
+    customers = written(D.keyed_customers(src), "customers")
+    merchants = written(D.build_merchant_dimension(src), "merchants")
     times = written(D.build_time_dimension(src, aug), "times")
     return PreparedLoad(customers, merchants, times,
                         staged_with_keys(src, aug, customers, merchants))

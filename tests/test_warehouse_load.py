@@ -99,6 +99,19 @@ def test_keys_are_checked_without_gathering_or_moving_the_fact(spark, loaded):
     assert [(r["columna"], r["veces"]) for r in found] == [("transaccion_key", 2)]
 
 
+def test_clean_keys_are_checked_by_bits_and_a_missing_or_repeated_time_is_found(spark, loaded):
+    tables = store.read_version(spark, loaded[0]).tables()
+    plan = Q.check_foreign_keys(tables)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan
+    times = tables["dim_tiempo"]
+    first = times.orderBy("tiempo_key").first()
+    missing = Q.check_foreign_keys({**tables, "dim_tiempo": times.where(F.col("tiempo_key") != first[0])})
+    assert [tuple(r) for r in missing.collect()] == [("tiempo_key", first[0], 1)]
+    twice = times.unionByName(times.where(F.col("tiempo_key") == first[0]))
+    found = Q.check_unique({**tables, "dim_tiempo": twice}).collect()
+    assert {(r["columna"], r["veces"]) for r in found} == {("tiempo_key", 2), ("fecha_completa", 2)}
+
+
 def test_copies_are_stored_compactly_and_their_times_do_not_move(spark, loaded):
     files = store.read_version(spark, loaded[0]).fact_transacciones.inputFiles()
     part = pq.ParquetFile(files[0].removeprefix("file://")).metadata.row_group(0).column(0)
