@@ -49,3 +49,11 @@ def test_a_time_key_stands_for_its_timestamp(spark):
         "t", X.time_key("t").alias("k")).withColumn("back", X.key_time("k")).orderBy("k").collect()
     assert [r["t"] for r in rows] == [r["back"] for r in rows] == times
     assert rows[0]["k"] == 1
+
+
+def test_what_is_known_of_a_customer_is_added_where_the_purchases_lie(spark):
+    names = spark.createDataFrame([(1, "one"), (2, "two"), (3, "three")], "c long, name string")
+    for many in (10, 100):
+        found = S.previous_rows(_purchases(spark), "c", "t", "i", [], many=many, known=names)
+        assert {(r["c"], r["name"]) for r in found.collect()} == {(1, "one"), (2, "two")}
+        assert found.count() == 46 and found.where("prev_t IS NULL").count() == 2
