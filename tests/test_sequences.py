@@ -51,6 +51,19 @@ def test_a_time_key_stands_for_its_timestamp(spark):
     assert rows[0]["k"] == 1
 
 
+def _times(spark, *minutes):
+    return spark.createDataFrame([(1, START + dt.timedelta(minutes=m), str(m)) for m in minutes]
+                                 + [(None, START, "x"), (2, None, "y")], "c long, t timestamp_ntz, i string")
+
+
+def test_dormant_rows_are_those_around_long_pauses(spark):
+    day = 24 * 60
+    rows = _times(spark, 10, day, day + 5, 31 * day + 1, 32 * day, 100 * day)
+    found = {(r["i"], r["_woke"]) for r in S.dormant_rows(rows, "c", "t", 30).collect()}
+    assert found == {(str(day), False), (str(day + 5), False), (str(31 * day + 1), True),
+                     (str(32 * day), False), (str(100 * day), True)}
+
+
 def test_what_is_known_of_a_customer_is_added_where_the_purchases_lie(spark):
     names = spark.createDataFrame([(1, "one"), (2, "two"), (3, "three")], "c long, name string")
     for many in (10, 100):
