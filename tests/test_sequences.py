@@ -56,6 +56,14 @@ def _times(spark, *minutes):
                                  + [(None, START, "x"), (2, None, "y")], "c long, t timestamp_ntz, i string")
 
 
+def test_close_rows_keep_every_pair_and_leave_out_lone_rows(spark):
+    day = 24 * 60
+    rows = _times(spark, 0, 60, 5 * 60, day - 1, day + 9 * 60, 70 * day - 20, 70 * day + 40, 200 * day + 12 * 60)
+    found = {r["i"] for r in S.close_rows(rows, "c", "t", X.MICROS_PER_HOUR).collect()}
+    assert found >= {"0", "60", str(70 * day - 20), str(70 * day + 40)}  # up to an hour apart, over midnight too
+    assert not found & {"x", "y", str(5 * 60), str(day + 9 * 60), str(200 * day + 12 * 60)}
+
+
 def test_dormant_rows_are_those_around_long_pauses(spark):
     day = 24 * 60
     rows = _times(spark, 10, day, day + 5, 31 * day + 1, 32 * day, 100 * day)
