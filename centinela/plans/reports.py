@@ -488,6 +488,9 @@ def customer_rolling_spend(wh: Warehouse, hours: int = 24) -> DataFrame:
 def purchase_bursts(wh: Warehouse, minutes: int = 10, min_count: int = 5) -> DataFrame:
     """Customers with at least ``min_count`` purchases in some closed ``minutes`` span."""
     rows = timed(wh.fact_transacciones).select("cliente_key", "fecha_completa")
+    span = next((m for m in SPANS if m >= minutes), None)
+    if span and min_count > 1:  # a customer without two purchases so near has no burst
+        rows = S.close_rows(rows, "cliente_key", "fecha_completa", span * X.MICROS_PER_MINUTE)
     best = S.densest_span(rows, "cliente_key", "fecha_completa", minutes * X.MICROS_PER_MINUTE,
                           X.MICROS_PER_HOUR, "max_compras_10min", "inicio", min_count)
     return with_customer(best, wh).select("customer_id", "max_compras_10min", "inicio")
