@@ -10,6 +10,7 @@ from centinela.session import written
 from centinela.sources import warehouse_store as store
 
 FACT = "fact_transacciones"
+MOST_BROADCAST = 1_000_000  # changed transactions; the fact stays in place up to here
 
 
 def merge_fraud_labels(spark: SparkSession, labels: DataFrame, root: str,
@@ -30,7 +31,12 @@ def merge_fraud_labels(spark: SparkSession, labels: DataFrame, root: str,
     original = own - F.floor((own - F.lit(lowest)) / F.lit(aug.stride)).cast("long") * F.lit(aug.stride)
     verdicts = labels.groupBy(F.col("transactionid").alias("_id")).agg(
         (F.max("fraudindicator") == 1).cast("int").alias("_verdict")).fillna(0, ["_verdict"])
-    labelled = fact.withColumn("_id", original).join(verdicts, "_id", "left")
+    # The copies of a transaction lie together, so its present labels are found without moving each copy.
+    present = fact.select(original.alias("_id"), "es_fraude").distinct()
+    new = written(present.join(verdicts, "_id").where(~F.col("_verdict").eqNullSafe(F.col("es_fraude")))
+                  .select("_id", "_verdict").distinct(), "new-labels")
+    labelled = fact.withColumn("_id", original).join(
+        F.broadcast(new) if new.count() <= MOST_BROADCAST else new, "_id", "left")
     changed = written(
         labelled.where(F.col("_verdict") != F.col("es_fraude"))
         .groupBy("transaction_id", F.col("_verdict").alias("es_fraude"))
