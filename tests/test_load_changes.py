@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from centinela.plans.load_changes import table_changes
 from centinela.plans.warehouse import multiset_comparison
 
@@ -31,6 +33,16 @@ def test_changes_match_a_plain_comparison(spark):
     assert table_changes(same, same.repartition(3), "id").collect() == []
 
 
+def test_rows_that_resemble_each_other_are_moved_together_and_compared_by_sums(spark):
+    older = spark.range(40).selectExpr("id", "CAST(id AS string) AS name", "id % 3 AS n")
+    newer = older.where("id > 1").selectExpr("id", "name", "IF(id % 10 = 5, null, n) AS n")
+    found = table_changes(older, newer, "id", F.pmod("id", F.lit(10)))
+    assert {tuple(r) for r in found.collect()} == {("baja", 2), ("n", 4)}
+    plan = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[-1]
+    assert plan.count("hashpartitioning") == 1 and "hashpartitioning(_near" in plan
+    assert "collect_list" not in plan
+
+
 def test_loads_are_compared_with_repeats_and_nulls_without_moving_rows(spark):
     rows = [(1, "a", None), (1, "a", None), (2, None, "b"), (3, None, None)]
 
