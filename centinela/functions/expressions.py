@@ -130,14 +130,12 @@ def round_score(x: str | Column) -> Column:
 
 
 def _checked_decimal(x: str | Column, precision: int, scale: int, name: str) -> Column:
-    c = col(x)
-    wide = c.cast(T.DecimalType(38, scale))
-    limit = F.lit(Decimal(10) ** (precision - scale)).cast(T.DecimalType(38, 0))
-    return F.when(
-        F.abs(wide) >= limit,
-        F.raise_error(F.concat(F.lit(f"{name} overflows decimal({precision},{scale}): "),
-                               c.cast("string"))),
-    ).otherwise(wide).cast(T.DecimalType(precision, scale))
+    """Converts a number once; only where nothing comes out is it asked whether it was too large."""
+    c, typed = col(x), T.DecimalType(precision, scale)
+    too_large = F.raise_error(F.concat(F.lit(f"{name} overflows decimal({precision},{scale}): "),
+                                       c.cast("string"))).cast(typed)
+    return F.coalesce(c.try_cast(typed),
+                      F.when(c.cast(T.DecimalType(38, scale)).isNotNull(), too_large))
 
 
 def exact_percentage(part: str | Column, whole: str | Column) -> Column:

@@ -145,7 +145,8 @@ def check_bounds(tables: dict[str, DataFrame]) -> DataFrame:
             value = F.col(column)
             if not isinstance(tables[table].schema[column].dataType, T.DoubleType):
                 value = value.cast(T.DecimalType(38, 10))
-            too_big = ~F.isnan(value.cast("double")) & (
+            size = F.abs(value.cast("double"))  # rounding is slow, so only values near the limit are rounded
+            too_big = (size >= float(limit - 1)) & ~F.isnan(size) & (
                 F.abs(F.round(value, scale).cast("double")) >= float(limit))
             rule(table, column, too_big, "desborde")
     return _union([

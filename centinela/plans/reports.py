@@ -56,11 +56,16 @@ def _rate_report(grouped: DataFrame, keys: list[str], with_loss: bool = True) ->
 # ----------------------------------------------------------------------------- views
 
 
-def wide_transaction_view(wh: Warehouse) -> DataFrame:
-    """Every fact row with its merchant's name and location and its timestamp."""
+def wide_transaction_view(wh: Warehouse, few: int = 500_000) -> DataFrame:
+    """Every fact row with its merchant's name and location and its timestamp.
+
+    Up to ``few`` merchants are broadcast, and no fact row moves. More are looked up in one hash table
+    per partition: the fact moves once, the copies of a transaction together, and is never sorted.
+    """
+    merchants = wh.dim_comercios.select("comercio_key", "nombre_comercio", "ubicacion")
+    lookup = "broadcast" if merchants.count() <= few else "shuffle_hash"
     return (timed(wh.fact_transacciones)
-            .join(wh.dim_comercios.select("comercio_key", "nombre_comercio", "ubicacion"),
-                  "comercio_key")
+            .join(merchants.hint(lookup), "comercio_key")
             .select("transaction_id", "monto", "anomaly_score", "categoria", "es_fraude",
                     "tarjeta_simulada_hash", "nombre_comercio", "ubicacion", "fecha_completa"))
 

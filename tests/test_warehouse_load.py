@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from centinela.functions import expressions as X
 from centinela.operators import dimensions as D
 from centinela.operators import quality as Q
 from centinela.plans import reports as R
@@ -121,6 +122,23 @@ def test_copies_are_stored_compactly_and_their_times_do_not_move(spark, loaded):
     assert "Exchange" not in copied
 
 
+def test_the_wide_view_never_sorts_the_fact(spark, loaded):
+    wh = store.read_version(spark, loaded[0])
+    many = R.wide_transaction_view(wh, few=1)
+    plan = many._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan and "Sort" not in plan
+    assert sorted(many.collect()) == sorted(R.wide_transaction_view(wh).collect())
+
+
+def test_money_is_rounded_half_away_from_zero_and_an_overflow_fails(spark):
+    amounts = [0.125, -0.005, 2.675, 9999999999.994, None, float("nan")]
+    rows = spark.createDataFrame([(x,) for x in amounts], "x double")
+    assert [r["x"] for r in rows.select(X.round_money("x").alias("x")).collect()] == [
+        Decimal("0.13"), Decimal("-0.01"), Decimal("2.68"), Decimal("9999999999.99"), None, None]
+    with pytest.raises(Exception, match="monto overflows"):
+        spark.createDataFrame([(9999999999.995,)], "x double").select(X.round_money("x")).collect()
+
+
 def test_a_load_begun_on_an_older_version_is_refused(spark, loaded):
     with pytest.raises(store.StaleVersionError):
         store.publish(spark, loaded[0], store.new_version_id(), parent="an older version")
