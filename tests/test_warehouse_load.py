@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from centinela.functions import expressions as X
 from centinela.operators import dimensions as D
 from centinela.operators import quality as Q
+from centinela.operators import staging
 from centinela.plans import reports as R
 from centinela.plans import warehouse as W
 from centinela.schemas import SOURCES, WAREHOUSE_TABLES
@@ -149,6 +150,40 @@ def test_ids_of_a_batch_lie_within_one_stride_of_all_loaded_ones(spark, loaded):
         W.merge_warehouse_batch(spark, _extracts(spark, first_id=10**13 + 1), loaded[0])
 
 
+def test_a_later_batch_adds_only_new_members_and_moves_its_keyed_rows_once(spark, monkeypatch):
+    root, plans, write = scratch_path(spark, "batches"), {}, W.written
+    W.load_warehouse(spark, _extracts(spark), root)
+
+    def recorded(df, label):
+        plans[label] = df._jdf.queryExecution().executedPlan().toString()
+        return write(df, label)
+
+    monkeypatch.setattr(W, "written", recorded)
+    later = _extracts(spark, first_id=4)
+    for name, row in (("customer", (3, "n3", 40, "Lugo")), ("activity", (3, 7.5, NOON)),
+                      ("merchant", (9, "Pub", "Lugo"))):
+        later[name] = later[name].unionByName(spark.createDataFrame([row], SOURCES[name][1]))
+    W.merge_warehouse_batch(spark, later, root)
+    merged = store.read_version(spark, root)
+    assert sorted(map(tuple, merged.dim_clientes.select(
+        "cliente_key", "customer_id", "saldo_cuenta", "es_sospechoso").collect()), key=str) == [
+        (1, "1", Decimal("5.00"), 0), (2, "2", None, 1), (3, "3", Decimal("7.50"), 0)]
+    assert sorted(map(tuple, merged.dim_comercios.select("comercio_key", "merchant_id").collect())) == [
+        (1, "7"), (2, "8"), (3, "9")]
+    assert (merged.fact_transacciones.count(), merged.dim_tiempo.count()) == (90, 45)
+    assert "SortMergeJoin [customerid" in plans["keyed"] and "REBALANCE" not in plans["keyed"]
+
+
+def test_assembled_rows_have_the_staged_timestamps(spark):
+    src = _extracts(spark)
+    src["records"] = src["records"].where("transactionid > 1")  # the first timestamp has no record
+    alone, reused = D.staged_timestamps(src), D.staged_timestamps(
+        src, assembled=staging.assemble_transactions(src))
+    assert reused.count() == 30 and sorted(alone.collect()) == sorted(reused.collect())
+    assert "Join" not in D.staged_timestamps(
+        src, assembled=src["metadata"])._jdf.queryExecution().executedPlan().toString()
+
+
 def test_tables_answer_sql_by_name(spark, loaded):
     for _ in range(2):  # naming them again replaces the names
         catalog.register_tables(spark, loaded[0])
